@@ -1,0 +1,19 @@
+"""Each batch job with a DuckDB statement returns exactly what the statement returns."""
+
+import pytest
+
+from ridewise.plans import batch
+from tests.compare import assert_same
+
+PAIRS = sorted(name for name in dir(batch)
+               if callable(getattr(batch, name)) and hasattr(batch, name.upper() + "_SQL"))
+
+
+def test_pairs_found():
+    assert len(PAIRS) >= 35
+
+
+@pytest.mark.parametrize("name", PAIRS)
+def test_batch_job_matches_sql(spark, sf001, name):
+    df = getattr(batch, name)(spark, sf001)
+    assert_same(df, getattr(batch, name.upper() + "_SQL"), sf001)
