@@ -68,9 +68,19 @@ def write_trip_csv(df: DataFrame, path: str) -> None:
      .csv(path))
 
 
+# The parser hands an unquoted empty field to Spark as this marker, which then
+# reads it as null, while a quoted empty field stays an empty string.
+_UNQUOTED_EMPTY = "\u0000"
+
+
 def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an exported trip CSV dataset back with every column as text."""
+    """Read an exported trip CSV dataset back with every column as text.
+
+    Empty fields are nulls and quoted empty fields are empty strings, which is
+    how the writer tells the two apart.
+    """
     raw = (spark.read.option("header", True).schema(_TEXT_SCHEMA).option("enforceSchema", False)
+           .option("nullValue", _UNQUOTED_EMPTY)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))
     return raw.select(*[F.col(f"`{h}`").alias(n) for n, _, h in TRIP_FIELDS])

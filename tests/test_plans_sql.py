@@ -1,11 +1,13 @@
 """Each job with a DuckDB statement returns exactly what the statement returns."""
 
+import os
+
 import pytest
 
-from ridewise.plans import batch, windows
+from ridewise.plans import batch, files, messages, windows
 from tests.compare import assert_same
 
-MODULES = {"batch": batch, "windows": windows}
+MODULES = {"batch": batch, "windows": windows, "messages": messages, "files": files}
 
 PAIRS = sorted((m, name) for m, mod in MODULES.items() for name in dir(mod)
                if callable(getattr(mod, name)) and hasattr(mod, name.upper() + "_SQL"))
@@ -15,8 +17,10 @@ def test_pairs_found():
     assert len(PAIRS) >= 45
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,name", PAIRS)
-def test_job_matches_sql(spark, sf001, module, name):
+def test_job_matches_sql(spark, data_root, folder, module, name):
+    data_dir = os.path.join(data_root, folder)
     mod = MODULES[module]
-    df = getattr(mod, name)(spark, sf001)
-    assert_same(df, getattr(mod, name.upper() + "_SQL"), sf001)
+    df = getattr(mod, name)(spark, data_dir)
+    assert_same(df, getattr(mod, name.upper() + "_SQL"), data_dir)
