@@ -2,16 +2,17 @@
 
 A training row is a trip with a duration in the 500 to 2500 s band and a
 start time.  Its ten features are the six parts of the start time and the
-frequency indexes of four category columns.  The indexes come from Spark ML's
-``StringIndexer`` (most frequent value first, ties in ascending text order,
-null and unseen values on the next free index), so the fitted stages apply
-unchanged to tables and to streams.
+frequency indexes of four category columns.  The indexes are counted with one
+distributed aggregate (most frequent value first, ties in ascending code-point
+order) and packed into a Spark ML ``StringIndexerModel`` whose null and unseen
+values take the next free index, so the fitted stages apply unchanged to
+tables and to streams.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,20 +46,6 @@ def model_features(trips: DataFrame) -> DataFrame:
     return training_rows(trips).select(*time_part_columns(), *CATEGORIES, F.col(LABEL).cast("int"))
 
 
-def indexer() -> StringIndexer:
-    return StringIndexer(inputCols=CATEGORIES, outputCols=INDEXED,
-                         stringOrderType="frequencyDesc", handleInvalid="keep")
-
-
-def assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features")
-
-
-def fit_feature_stages(rows: DataFrame) -> PipelineModel:
-    """Fit the category indexes on ``rows`` (output of ``model_features``)."""
-    return Pipeline(stages=[indexer(), assembler()]).fit(rows)
-
-
 def category_indexes(rows: DataFrame) -> DataFrame:
     """Per category column and value, its frequency index and count.
 
@@ -85,3 +72,30 @@ def as_arrays(df: DataFrame, vector: str = "features", name: str | None = None)
     """Replace a vector column by an ``array<double>`` column."""
     cols = [vector_to_array(F.col(c)).alias(name or c) if c == vector else F.col(c) for c in df.columns]
     return df.select(*cols)
+
+
+# Most distinct values a category column may have before fitting refuses: the
+# fitted labels live in the model, which the driver holds and ships to tasks.
+MAX_LABELS = 2_000_000
+
+
+def fit_feature_stages(rows: DataFrame, max_labels: int = MAX_LABELS) -> PipelineModel:
+    """Fit the category indexes on ``rows`` (output of ``model_features``).
+
+    The counting and ordering run on the executors; only the ordered label
+    lists reach the driver, after their total length has been checked.
+    """
+    indexes = category_indexes(rows)
+    sizes = {r["feature"]: r["n"] for r in indexes.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if sum(sizes.values()) > max_labels:
+        raise ValueError(f"category columns hold {sum(sizes.values())} distinct values, over {max_labels}")
+    labels = {c: [] for c in CATEGORIES}
+    for r in indexes.select("feature", "value", "index").collect():
+        labels[r["feature"]].append((r["index"], r["value"]))
+    # One indexer per column: a multi-column model pads shorter label lists,
+    # which would move the free index of null and unseen values.
+    indexers = [StringIndexerModel.from_labels([v for _, v in sorted(labels[c])], inputCol=c,
+                                               outputCol=f"{c}_index", handleInvalid="keep")
+                for c in CATEGORIES]
+    assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features", handleInvalid="keep")
+    return PipelineModel(stages=[*indexers, assembler])

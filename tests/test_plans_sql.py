@@ -4,10 +4,11 @@ import os
 
 import pytest
 
-from ridewise.plans import batch, files, messages, report, windows
+from ridewise.plans import batch, files, messages, model, report, windows
 from tests.compare import assert_same
 
-MODULES = {"batch": batch, "windows": windows, "messages": messages, "files": files, "report": report}
+MODULES = {"batch": batch, "windows": windows, "messages": messages, "files": files, "report": report,
+           "model": model}
 
 PAIRS = sorted((m, name) for m, mod in MODULES.items() for name in dir(mod)
                if callable(getattr(mod, name)) and hasattr(mod, name.upper() + "_SQL"))
