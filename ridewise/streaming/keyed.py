@@ -1,0 +1,49 @@
+"""A keyed result table that streaming jobs upsert into.
+
+Each micro-batch writes its rows to its own ``batch=<id>`` folder with
+overwrite, so a batch replayed after a failure replaces its own output and
+nothing else: together with the query checkpoint this gives exactly-once
+upserts on plain Parquet.  Readers see the latest row per key, the one from
+the highest batch, with one aggregate that shuffles by key.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BATCH = "batch"
+
+
+class KeyedTable:
+    """Rows upserted by ``keys``; the last write of a key wins."""
+
+    def __init__(self, path: str, keys: list[str], schema: T.StructType):
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.schema = schema
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one micro-batch, replacing an earlier attempt of it."""
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
+
+    def history(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Every stored row with its batch id, optionally only of batches before ``before``."""
+        stored = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
+        try:
+            df = spark.read.schema(stored).parquet(self.path)
+        except AnalysisException:
+            df = spark.createDataFrame([], stored)
+        return df if before is None else df.where(F.col(BATCH) < before)
+
+    def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The latest row per key (null keys form their own key)."""
+        values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        rows = self.history(spark, before)
+        if not values:
+            return rows.select(*self.keys).distinct()
+        last = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
+        return last.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(
+            *self.schema.fieldNames())
