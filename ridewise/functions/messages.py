@@ -114,11 +114,13 @@ def encode_trip_json(sent_at: Column) -> Column:
     Null fields are written as JSON null instead of being left out, so strict
     decoding of the value gives back the input row.
     """
+    # Names are given as literals: struct fields named by alias lose their
+    # names when a generator (such as the topic explode) shares the projection.
     fields = []
     for name, dtype, header in TRIP_FIELDS:
         c = F.col(name)
         if isinstance(dtype, T.TimestampType):
             c = F.date_format(c, DATE_FORMAT)
-        fields.append(c.alias(header))
-    fields.append(F.unix_seconds(sent_at).alias("ts"))
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+        fields += [F.lit(header), c]
+    fields += [F.lit("ts"), F.unix_seconds(sent_at)]
+    return F.to_json(F.named_struct(*fields), {"ignoreNullFields": "false"})
