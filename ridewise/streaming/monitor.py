@@ -26,7 +26,8 @@ from ridewise.plans.messages import DECODE_MESSAGES_PERMISSIVE_SQL, DECODE_MESSA
 from ridewise.sources.tables import read_watchlist
 from ridewise.sources.watchlist import watchlist_trips
 from ridewise.streaming.keyed import KeyedTable
-from ridewise.streaming.runner import job_dir, run_to_end, start
+from ridewise.streaming.runner import (emit_final, emit_updates, job_dir, run_to_end, start, with_arrival_time,
+                                      with_lateness)
 from ridewise.streaming.topic import topic_records
 
 TIME = "timestamp"
@@ -36,7 +37,7 @@ BOARD_KEYS = ["window_start", "window_end"]
 
 
 def _watermarked(records: DataFrame, lateness: str | None) -> DataFrame:
-    return records.withWatermark(TIME, lateness) if lateness else records
+    return with_lateness(records, TIME, lateness)
 
 
 def _upsert_into(table: KeyedTable):
@@ -52,7 +53,7 @@ def station_stats_query(records: DataFrame, folder: str, length: str = "60 secon
     """Start the station window statistics of permissively decoded records."""
     stats = W.station_window_stats(_watermarked(decode_permissive(records), lateness), TIME, length, slide)
     table = KeyedTable(f"{folder}/table", STATS_KEYS, stats.schema)
-    writer = stats.writeStream.outputMode("update").foreachBatch(_upsert_into(table))
+    writer = emit_updates(stats).foreachBatch(_upsert_into(table))
     return start(writer, f"{folder}/checkpoint", trigger), table
 
 
@@ -86,7 +87,7 @@ def top_windows_query(records: DataFrame, folder: str, n: int = 10, length: str
         current = candidates.groupBy(*STATS_KEYS).agg(F.max("popularity_count").alias("popularity_count"))
         table.write(current.orderBy(*_board_order()).limit(n), batch_id)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(merge)
+    writer = emit_updates(counts).foreachBatch(merge)
     return start(writer, f"{folder}/checkpoint", trigger), table
 
 
@@ -126,7 +127,7 @@ def watchlist_stats_query(records: DataFrame, watchlist: DataFrame, folder: str,
     trips = watchlist_trips(_watermarked(decode_strict(records), lateness), watchlist)
     stats = W.watchlist_window_stats(trips, TIME, length, slide, count_type="int")
     table = KeyedTable(f"{folder}/table", WATCHLIST_KEYS, stats.schema)
-    writer = stats.writeStream.outputMode("update").foreachBatch(_upsert_into(table))
+    writer = emit_updates(stats).foreachBatch(_upsert_into(table))
     return start(writer, f"{folder}/checkpoint", trigger), table
 
 
@@ -169,7 +170,7 @@ def leaderboard_query(records: DataFrame, folder: str, n: int = 5, length: str =
             Window.partitionBy(*BOARD_KEYS).orderBy(F.col("trips").desc(), F.col("start_station").asc_nulls_last())))
         table.write(W.leaderboard_from_counts(ranked.where(F.col("r") <= n).drop("r"), n), batch_id)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(merge)
+    writer = emit_updates(counts).foreachBatch(merge)
     return start(writer, f"{folder}/checkpoint", trigger), table
 
 
@@ -196,8 +197,8 @@ def closed_window_stats(spark: SparkSession, data_dir: str, output: str | None =
     """
     folder = output or job_dir(spark, data_dir, "closed-window-stats")
     records = topic_records(spark, data_dir, files_per_trigger=files_per_trigger)
-    stats = W.station_window_stats(decode_permissive(records).withWatermark(TIME, lateness), TIME)
-    writer = stats.writeStream.outputMode("append").format("parquet").option("path", f"{folder}/table")
+    stats = W.station_window_stats(with_lateness(decode_permissive(records), TIME, lateness), TIME)
+    writer = emit_final(stats).format("parquet").option("path", f"{folder}/table")
     run_to_end(start(writer, f"{folder}/checkpoint"))
     return spark.read.schema(stats.schema).parquet(f"{folder}/table")
 
@@ -210,9 +211,9 @@ def watermarked_window_counts(spark: SparkSession, data_dir: str, output: str |
     behind the watermark is dropped."""
     folder = output or job_dir(spark, data_dir, "watermarked-window-counts")
     records = decode_permissive(topic_records(spark, data_dir, files_per_trigger=files_per_trigger))
-    counts = W.station_window_counts(records.withWatermark(TIME, lateness), TIME, length, slide)
+    counts = W.station_window_counts(with_lateness(records, TIME, lateness), TIME, length, slide)
     table = KeyedTable(f"{folder}/table", STATS_KEYS, counts.schema)
-    writer = counts.writeStream.outputMode("update").foreachBatch(_upsert_into(table))
+    writer = emit_updates(counts).foreachBatch(_upsert_into(table))
     run_to_end(start(writer, f"{folder}/checkpoint"))
     return table.latest(spark)
 
@@ -223,10 +224,10 @@ def processing_time_window_counts(spark: SparkSession, data_dir: str, output: st
     wall-clock time each record is processed."""
     folder = output or job_dir(spark, data_dir, "processing-time-window-counts")
     records = decode_permissive(topic_records(spark, data_dir, files_per_trigger=files_per_trigger))
-    stamped = records.withColumn("processed_at", F.current_timestamp())
+    stamped = with_arrival_time(records, "processed_at")
     counts = W.station_window_counts(stamped, "processed_at", "20 seconds", "10 seconds")
     table = KeyedTable(f"{folder}/table", STATS_KEYS, counts.schema)
-    writer = counts.writeStream.outputMode("update").foreachBatch(_upsert_into(table))
+    writer = emit_updates(counts).foreachBatch(_upsert_into(table))
     run_to_end(start(writer, f"{folder}/checkpoint"))
     return table.latest(spark)
 

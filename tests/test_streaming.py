@@ -6,9 +6,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ridewise.functions.messages import decode_permissive
 from ridewise.sources.tables import read_trip_messages, read_watchlist
 from ridewise.streaming import monitor as M
-from ridewise.streaming.runner import run_to_end
+from ridewise.streaming.runner import console_sink, emit_snapshot, run_to_end, start
 from ridewise.streaming.topic import replay_stream
 from tests.compare import assert_same
 
@@ -109,3 +110,12 @@ def test_processing_time_windows_are_twenty_seconds_long(spark, data_root, tmp_p
     counts = M.processing_time_window_counts(spark, data_dir, output=str(tmp_path / "p"))
     assert counts.columns == ["start_station", "start_date", "end_date", "popularity_count"]
     assert counts.where(F.col("end_date") != F.col("start_date") + F.expr("INTERVAL 20 SECONDS")).count() == 0
+
+
+def test_console_snapshot_runs_to_the_end(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "odd")
+    counts = decode_permissive(replay_stream(spark, f"{data_dir}/trip_messages.parquet")).groupBy(
+        "member_type").count()
+    query = start(console_sink(emit_snapshot(counts), rows=5), str(tmp_path / "c"))
+    run_to_end(query)
+    assert sum(p["numInputRows"] for p in query.recentProgress) > 0
