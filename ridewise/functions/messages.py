@@ -43,7 +43,11 @@ def _date(text: Column) -> Column:
 
 def decode_permissive_fields(text: Column) -> list[Column]:
     """The nine typed trip columns of a message, nulls for whatever cannot be read."""
-    parsed = F.from_json(text, _PERMISSIVE_SCHEMA)
+    return permissive_fields_of(F.from_json(text, _PERMISSIVE_SCHEMA))
+
+
+def permissive_fields_of(parsed: Column) -> list[Column]:
+    """The nine typed trip columns of a message parsed with the permissive schema."""
     out = []
     for name, _, header in TRIP_FIELDS:
         field = parsed.getField(header)
@@ -55,7 +59,11 @@ def decode_permissive_fields(text: Column) -> list[Column]:
 
 def decode_strict_fields(text: Column) -> list[Column]:
     """The nine typed trip columns under strict decoding (whole-number text converts)."""
-    parsed = F.from_json(text, _TEXT_SCHEMA)
+    return strict_fields_of(F.from_json(text, _TEXT_SCHEMA))
+
+
+def strict_fields_of(parsed: Column) -> list[Column]:
+    """The nine typed trip columns of a message parsed with the all-text schema."""
     out = []
     for name, _, header in TRIP_FIELDS:
         field = parsed.getField(header)
@@ -73,12 +81,13 @@ def message_keys(text: Column) -> Column:
 
 
 def has_all_trip_keys(keys: Column) -> Column:
-    """True when an object's key list holds all nine trip headers."""
-    checks = [F.array_contains(keys, F.lit(h)) for h in TRIP_HEADERS]
-    cond = checks[0]
-    for c in checks[1:]:
-        cond = cond & c
-    return F.coalesce(cond, F.lit(False))
+    """True when an object's key list holds all nine trip headers.
+
+    ``keys`` appears once in the expression, so a filter pushed below the
+    projection that computes it still reads each message's keys once.
+    """
+    missing = F.array_except(F.array(*[F.lit(h) for h in TRIP_HEADERS]), keys)
+    return F.coalesce(F.size(missing) == 0, F.lit(False))
 
 
 def rejection_reason(text: Column) -> Column:
@@ -88,17 +97,22 @@ def rejection_reason(text: Column) -> Column:
             .when(~has_all_trip_keys(keys), F.lit("missing_key")))
 
 
+# Decoding parses each message once into a struct column and reads the fields
+# from it in the next projection.  Reading fields straight off ``from_json``
+# lets the optimizer split it into one parse per field.
+
 def decode_permissive(messages: DataFrame) -> DataFrame:
     """One row per record, bad ones included, with its partition, offset and timestamp."""
-    text = value_text("value")
-    return messages.select(*RECORD_COLUMNS, *decode_permissive_fields(text))
+    parsed = messages.select(*RECORD_COLUMNS, F.from_json(value_text("value"), _PERMISSIVE_SCHEMA).alias("_m"))
+    return parsed.select(*RECORD_COLUMNS, *permissive_fields_of(F.col("_m")))
 
 
 def decode_strict(messages: DataFrame) -> DataFrame:
     """One row per record whose value is a JSON object holding all nine trip keys."""
     staged = messages.select(*RECORD_COLUMNS, value_text("value").alias("_text"))
     kept = staged.where(has_all_trip_keys(message_keys(F.col("_text"))))
-    return kept.select(*RECORD_COLUMNS, *decode_strict_fields(F.col("_text")))
+    parsed = kept.select(*RECORD_COLUMNS, F.from_json(F.col("_text"), _TEXT_SCHEMA).alias("_m"))
+    return parsed.select(*RECORD_COLUMNS, *strict_fields_of(F.col("_m")))
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
