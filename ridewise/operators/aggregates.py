@@ -143,3 +143,49 @@ def duration_quantiles_approx(df: DataFrame, accuracy: int = 10000) -> DataFrame
         F.count(F.lit(1)).alias("trips"),
         F.percentile_approx("duration", 0.5, accuracy).cast("int").alias("p50"),
         F.percentile_approx("duration", 0.9, accuracy).cast("int").alias("p90"))
+
+
+def hourly_ride_profile_by_weekday(df: DataFrame) -> DataFrame:
+    """Trips per weekday and start hour, to set weekday commuting peaks against
+    weekend leisure peaks; trips without a start time are left out."""
+    rows = df.where(F.col("start_date").isNotNull())
+    return rows.groupBy(F.dayofweek("start_date").cast("int").alias("weekday_number"),
+                        weekday_name("start_date").alias("weekday"),
+                        F.hour("start_date").cast("int").alias("hour")).agg(F.count(F.lit(1)).alias("trips"))
+
+
+def station_flow_balance(df: DataFrame) -> DataFrame:
+    """Per station name and calendar day: departures, arrivals and their
+    difference, the bikes a dock gains or loses in a day.
+
+    Each trip becomes two events, its departure and its arrival, in one
+    explode; a single aggregate then counts both sides, so no join of two
+    aggregates is needed and a busy station still aggregates partially.
+    Sides with no station or no date are left out.
+    """
+    side = [
+        F.struct(F.col("start_station").alias("station"), F.to_date("start_date").alias("day"),
+                 F.lit(1).alias("departure"), F.lit(0).alias("arrival")),
+        F.struct(F.col("end_station").alias("station"), F.to_date("end_date").alias("day"),
+                 F.lit(0).alias("departure"), F.lit(1).alias("arrival")),
+    ]
+    events = df.select(F.explode(F.array(*side)).alias("e")).select("e.*")
+    events = events.where(F.col("station").isNotNull() & F.col("day").isNotNull())
+    out = events.groupBy("station", "day").agg(F.sum("departure").cast("long").alias("departures"),
+                                               F.sum("arrival").cast("long").alias("arrivals"))
+    return out.withColumn("net_departures", F.col("departures") - F.col("arrivals"))
+
+
+def route_duration_percentiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate median and 90th percentile of duration per route of start
+    and end station name, with the route's trip count.
+
+    As in ``duration_quantiles_approx`` the sketch merges partially, so a
+    route holding a third of the trips is still spread over all tasks.
+    """
+    rows = df.where(F.col("start_station").isNotNull() & F.col("end_station").isNotNull()
+                    & F.col("duration").isNotNull())
+    return rows.groupBy("start_station", "end_station").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.percentile_approx("duration", 0.5, accuracy).cast("int").alias("p50"),
+        F.percentile_approx("duration", 0.9, accuracy).cast("int").alias("p90"))

@@ -518,3 +518,38 @@ SELECT count(*) AS total, count(*) FILTER (WHERE duration > 50000) AS above_limi
   count(*) FILTER (WHERE duration BETWEEN 500 AND 2500) AS in_band
 FROM trip_history, s
 """
+
+
+# ------------------------------------------------------- planning reports
+
+def hourly_ride_profile_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.hourly_ride_profile_by_weekday(_trips(spark, data_dir))
+
+
+HOURLY_RIDE_PROFILE_BY_WEEKDAY_SQL = """
+SELECT CAST(dayofweek(start_date AT TIME ZONE 'UTC') + 1 AS INTEGER) AS weekday_number,
+  strftime(start_date AT TIME ZONE 'UTC', '%A') AS weekday,
+  CAST(hour(start_date AT TIME ZONE 'UTC') AS INTEGER) AS hour, count(*) AS trips
+FROM trip_history WHERE start_date IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
+def station_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.station_flow_balance(_trips(spark, data_dir))
+
+
+STATION_FLOW_BALANCE_SQL = """
+WITH e AS (
+  SELECT start_station AS station, CAST(start_date AT TIME ZONE 'UTC' AS DATE) AS day, 1 AS d, 0 AS a
+  FROM trip_history
+  UNION ALL
+  SELECT end_station, CAST(end_date AT TIME ZONE 'UTC' AS DATE), 0, 1 FROM trip_history
+)
+SELECT station, day, CAST(sum(d) AS BIGINT) AS departures, CAST(sum(a) AS BIGINT) AS arrivals,
+  CAST(sum(d) - sum(a) AS BIGINT) AS net_departures
+FROM e WHERE station IS NOT NULL AND day IS NOT NULL GROUP BY station, day
+"""
+
+
+def route_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.route_duration_percentiles(_trips(spark, data_dir))

@@ -210,3 +210,14 @@ SCALED_TRIP_FEATURES_SQL = f"WITH {_FEATURE_CTES},\nsd AS (SELECT " + ", ".join(
     f"stddev_samp(f{i}) AS s{i}" for i in range(1, 11)) + " FROM fv)\nSELECT [" + ", ".join(
     f"CASE WHEN s{i} = 0 OR s{i} IS NULL THEN 0 ELSE f{i} / s{i} END" for i in range(1, 11)) + \
     "]::DOUBLE[] AS scaled, duration FROM fv, sd"
+
+
+def model_feature_importances(spark: SparkSession, data_dir: str, directory: str | None = None) -> DataFrame:
+    """The saved forest's importance of each of the ten features (they sum to
+    one), to explain what the duration model relies on."""
+    _, forest = saved_duration_model(spark, data_dir, directory)
+    shares = forest.featureImportances.toArray()
+    rows = [(i + 1, name, float(shares[i])) for i, name in enumerate(FE.FEATURE_COLUMNS)]
+    schema = T.StructType([T.StructField("position", T.IntegerType()), T.StructField("feature", T.StringType()),
+                           T.StructField("importance", T.DoubleType())])
+    return spark.createDataFrame(rows, schema)
