@@ -5,6 +5,13 @@ overwrite, so a batch replayed after a failure replaces its own output and
 nothing else: together with the query checkpoint this gives exactly-once
 upserts on plain Parquet.  Readers see the latest row per key, the one from
 the highest batch, with one aggregate that shuffles by key.
+
+So that reads do not grow with the age of a stream, every ``compact_every``
+batches the latest rows are written once more as a snapshot, and a marker
+row is appended after the snapshot has committed.  Readers start from the
+newest marked snapshot and add only later batches; partition pruning skips
+the older batch folders, which stay on disk untouched until a retention job
+removes them.
 """
 
 from __future__ import annotations
@@ -16,32 +23,71 @@ from pyspark.sql import types as T
 
 BATCH = "batch"
 
+# Batches between two snapshots of a keyed table.
+COMPACT_EVERY = 50
+
 
 class KeyedTable:
     """Rows upserted by ``keys``; the last write of a key wins."""
 
-    def __init__(self, path: str, keys: list[str], schema: T.StructType):
+    def __init__(self, path: str, keys: list[str], schema: T.StructType, compact_every: int = COMPACT_EVERY):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
+        self.compact_every = compact_every
+        self.snapshots = f"{self.path}_snapshots"
+        self.markers = f"{self.path}_snapshot_markers"
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one micro-batch, replacing an earlier attempt of it."""
+        """Store the rows of one micro-batch, replacing an earlier attempt of
+        it, and compact when the batch closes a compaction period."""
         rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
+        if self.compact_every and batch_id > 0 and (batch_id + 1) % self.compact_every == 0:
+            self.compact(rows.sparkSession, batch_id)
+
+    def snapshot_upto(self, spark: SparkSession, before: int | None = None) -> int | None:
+        """The last batch folded into the newest committed snapshot (below ``before``)."""
+        try:
+            marks = spark.read.schema(T.StructType([T.StructField("upto", T.LongType())])).parquet(self.markers)
+        except AnalysisException:
+            return None
+        if before is not None:
+            marks = marks.where(F.col("upto") < before)
+        return marks.agg(F.max("upto")).first()[0]
+
+    def compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Write the latest rows of batches up to ``batch_id`` as one snapshot.
+
+        The snapshot is built from older snapshots only, so a replayed batch
+        rewrites its own snapshot without reading it.
+        """
+        rows = self.latest(spark, before=batch_id + 1, snapshot_before=batch_id)
+        rows.write.mode("overwrite").parquet(f"{self.snapshots}/upto={batch_id}")
+        spark.createDataFrame([(batch_id,)], "upto long").write.mode("append").parquet(self.markers)
 
-    def history(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """Every stored row with its batch id, optionally only of batches before ``before``."""
+    def history(self, spark: SparkSession, before: int | None = None,
+                snapshot_before: int | None = None) -> DataFrame:
+        """Stored rows with their batch id: the newest usable snapshot (its rows
+        carry the snapshot's last batch) and the batches after it, optionally
+        only up to, not including, batch ``before``."""
         stored = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
         try:
             df = spark.read.schema(stored).parquet(self.path)
         except AnalysisException:
             df = spark.createDataFrame([], stored)
-        return df if before is None else df.where(F.col(BATCH) < before)
+        if before is not None:
+            df = df.where(F.col(BATCH) < before)
+        upto = self.snapshot_upto(spark, before if snapshot_before is None else snapshot_before)
+        if upto is None:
+            return df
+        base = spark.read.schema(self.schema).parquet(f"{self.snapshots}/upto={upto}")
+        return base.withColumn(BATCH, F.lit(upto).cast("long")).unionByName(df.where(F.col(BATCH) > upto))
 
-    def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+    def latest(self, spark: SparkSession, before: int | None = None,
+               snapshot_before: int | None = None) -> DataFrame:
         """The latest row per key (null keys form their own key)."""
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        rows = self.history(spark, before)
+        rows = self.history(spark, before, snapshot_before)
         if not values:
             return rows.select(*self.keys).distinct()
         last = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))

@@ -25,7 +25,7 @@ from ridewise.operators import windows as W
 from ridewise.plans.messages import DECODE_MESSAGES_PERMISSIVE_SQL, DECODE_MESSAGES_STRICT_SQL
 from ridewise.sources.tables import read_watchlist
 from ridewise.sources.watchlist import watchlist_trips
-from ridewise.streaming.keyed import KeyedTable
+from ridewise.streaming.keyed import COMPACT_EVERY, KeyedTable
 from ridewise.streaming.runner import (emit_final, emit_updates, job_dir, run_to_end, start, with_arrival_time,
                                       with_lateness)
 from ridewise.streaming.topic import topic_records
@@ -49,10 +49,11 @@ def _upsert_into(table: KeyedTable):
 # ------------------------------------------------- station window statistics
 
 def station_stats_query(records: DataFrame, folder: str, length: str = "60 seconds", slide: str = "20 seconds",
-                        lateness: str | None = None, trigger: dict | None = None):
+                        lateness: str | None = None, trigger: dict | None = None,
+                        compact_every: int = COMPACT_EVERY):
     """Start the station window statistics of permissively decoded records."""
     stats = W.station_window_stats(_watermarked(decode_permissive(records), lateness), TIME, length, slide)
-    table = KeyedTable(f"{folder}/table", STATS_KEYS, stats.schema)
+    table = KeyedTable(f"{folder}/table", STATS_KEYS, stats.schema, compact_every)
     writer = emit_updates(stats).foreachBatch(_upsert_into(table))
     return start(writer, f"{folder}/checkpoint", trigger), table
 
@@ -74,12 +75,13 @@ def _board_order() -> list[Column]:
 
 
 def top_windows_query(records: DataFrame, folder: str, n: int = 10, length: str = "60 seconds",
-                      slide: str = "20 seconds", lateness: str | None = None, trigger: dict | None = None):
+                      slide: str = "20 seconds", lateness: str | None = None, trigger: dict | None = None,
+                      compact_every: int = COMPACT_EVERY):
     """Start the running top ``n`` station-window counts (``n`` of 0 means 5)."""
     n = n or 5
     counts = W.station_window_counts(_watermarked(decode_permissive(records), lateness), TIME, length, slide)
     counts = counts.select("start_station", "popularity_count", "start_date", "end_date")
-    table = KeyedTable(f"{folder}/table", STATS_KEYS, counts.schema)
+    table = KeyedTable(f"{folder}/table", STATS_KEYS, counts.schema, compact_every)
 
     def merge(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
@@ -122,11 +124,12 @@ def station_monitor_stream(spark: SparkSession, data_dir: str, output: str | Non
 # ------------------------------------------------------ watchlisted stations
 
 def watchlist_stats_query(records: DataFrame, watchlist: DataFrame, folder: str, length: str = "20 seconds",
-                          slide: str = "10 seconds", lateness: str | None = None, trigger: dict | None = None):
+                          slide: str = "10 seconds", lateness: str | None = None, trigger: dict | None = None,
+                          compact_every: int = COMPACT_EVERY):
     """Start the watchlist window statistics of strictly decoded records."""
     trips = watchlist_trips(_watermarked(decode_strict(records), lateness), watchlist)
     stats = W.watchlist_window_stats(trips, TIME, length, slide, count_type="int")
-    table = KeyedTable(f"{folder}/table", WATCHLIST_KEYS, stats.schema)
+    table = KeyedTable(f"{folder}/table", WATCHLIST_KEYS, stats.schema, compact_every)
     writer = emit_updates(stats).foreachBatch(_upsert_into(table))
     return start(writer, f"{folder}/checkpoint", trigger), table
 
@@ -145,7 +148,8 @@ def watchlist_window_stats_stream(spark: SparkSession, data_dir: str, output: st
 # ------------------------------------------------------ window leaderboards
 
 def leaderboard_query(records: DataFrame, folder: str, n: int = 5, length: str = "20 seconds",
-                      slide: str = "10 seconds", lateness: str | None = None, trigger: dict | None = None):
+                      slide: str = "10 seconds", lateness: str | None = None, trigger: dict | None = None,
+                      compact_every: int = COMPACT_EVERY):
     """Start the per-window leaderboard of start stations by record count."""
     if n < 1:
         raise ValueError("n must be at least 1")
@@ -156,7 +160,7 @@ def leaderboard_query(records: DataFrame, folder: str, n: int = 5, length: str =
                       "start_station", "trips"))
     spark = records.sparkSession
     board_schema = W.leaderboard_from_counts(spark.createDataFrame([], counts.schema), n).schema
-    table = KeyedTable(f"{folder}/table", BOARD_KEYS, board_schema)
+    table = KeyedTable(f"{folder}/table", BOARD_KEYS, board_schema, compact_every)
 
     def merge(changed: DataFrame, batch_id: int) -> None:
         touched = changed.select(*BOARD_KEYS).distinct()

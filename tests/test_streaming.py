@@ -119,3 +119,43 @@ def test_console_snapshot_runs_to_the_end(spark, data_root, tmp_path):
     query = start(console_sink(emit_snapshot(counts), rows=5), str(tmp_path / "c"))
     run_to_end(query)
     assert sum(p["numInputRows"] for p in query.recentProgress) > 0
+
+
+def test_compacted_monitors_match_uncompacted(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "odd")
+    topic_dir = str(tmp_path / "topic")
+    read_trip_messages(spark, data_dir).repartition(7).write.parquet(topic_dir)
+    watchlist = read_watchlist(spark, data_dir)
+    def stream():
+        return replay_stream(spark, topic_dir, files_per_trigger=1)
+
+    q1, stats = M.station_stats_query(stream(), str(tmp_path / "s"), compact_every=2)
+    q2, top = M.top_windows_query(stream(), str(tmp_path / "t"), 10, compact_every=2)
+    q3, board = M.leaderboard_query(stream(), str(tmp_path / "b"), 5, compact_every=3)
+    q4, watch = M.watchlist_stats_query(stream(), watchlist, str(tmp_path / "w"), compact_every=2)
+    run_to_end(q1, q2, q3, q4)
+    assert stats.snapshot_upto(spark) is not None
+    assert board.snapshot_upto(spark) is not None
+    assert_same(stats.latest(spark), M.STATION_WINDOW_STATS_STREAM_SQL, data_dir)
+    top_rows = top.latest(spark).orderBy(F.col("popularity_count").desc(), F.col("start_station").asc_nulls_last(),
+                                         "start_date").limit(10)
+    assert_same(top_rows, M.TOP_STATION_WINDOWS_STREAM_SQL, data_dir)
+    assert_same(board.latest(spark), M.WINDOW_LEADERBOARD_STREAM_SQL, data_dir)
+    assert_same(watch.latest(spark), M.WATCHLIST_WINDOW_STATS_STREAM_SQL, data_dir)
+
+
+def test_replayed_batch_rewrites_its_snapshot(spark, tmp_path):
+    from pyspark.sql import types as T
+    from ridewise.streaming.keyed import KeyedTable
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    table = KeyedTable(str(tmp_path / "kt"), ["k"], schema, compact_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 3), (None, 1)], [("b", 4)], [("a", 5)]]
+    for i, rows in enumerate(batches):
+        table.write(spark.createDataFrame(rows, schema), i)
+    table.write(spark.createDataFrame(batches[3], schema), 3)  # a retried batch writes again
+    expected = {}
+    for rows in batches:
+        expected.update(dict(rows))
+    assert {r["k"]: r["v"] for r in table.latest(spark).collect()} == expected
+    assert table.snapshot_upto(spark) == 3
+    assert {r["k"]: r["v"] for r in table.latest(spark, before=2).collect()} == {"a": 2, "b": 1}
