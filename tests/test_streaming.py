@@ -126,6 +126,7 @@ def test_compacted_monitors_match_uncompacted(spark, data_root, tmp_path):
     topic_dir = str(tmp_path / "topic")
     read_trip_messages(spark, data_dir).repartition(7).write.parquet(topic_dir)
     watchlist = read_watchlist(spark, data_dir)
+
     def stream():
         return replay_stream(spark, topic_dir, files_per_trigger=1)
 
