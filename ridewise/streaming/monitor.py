@@ -225,10 +225,15 @@ def watermarked_window_counts(spark: SparkSession, data_dir: str, output: str |
 def processing_time_window_counts(spark: SparkSession, data_dir: str, output: str | None = None,
                                   files_per_trigger: int | None = None) -> DataFrame:
     """Records per start station and 20 s window sliding 10 s of the
-    wall-clock time each record is processed."""
+    wall-clock time each record is processed.
+
+    Arrival stamps only grow, so no record is ever late for its window: a
+    zero-delay watermark on the stamp lets Spark free the state of finished
+    windows without changing any count.
+    """
     folder = output or job_dir(spark, data_dir, "processing-time-window-counts")
     records = decode_permissive(topic_records(spark, data_dir, files_per_trigger=files_per_trigger))
-    stamped = with_arrival_time(records, "processed_at")
+    stamped = with_lateness(with_arrival_time(records, "processed_at"), "processed_at", "0 seconds")
     counts = W.station_window_counts(stamped, "processed_at", "20 seconds", "10 seconds")
     table = KeyedTable(f"{folder}/table", STATS_KEYS, counts.schema)
     writer = emit_updates(counts).foreachBatch(_upsert_into(table))
