@@ -5,8 +5,10 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from ridewise.operators import training as TR
 from ridewise.plans import model
 
 
@@ -67,3 +69,18 @@ def test_pca_components_are_orthonormal(spark, data_dir):
     assert abs(sum(shares) - 1) < 1e-9
     v = np.array([r["vector"] for r in rows])
     assert np.allclose(v @ v.T, np.eye(10), atol=1e-8)
+
+
+@pytest.mark.parametrize("learner", ["forest", "decision_tree", "linear"])
+def test_learners_recover_a_learnable_rule(spark, learner):
+    # Made-up rows with a known rule: duration grows with the start hour, and
+    # casual riders (every fifth row) ride 800 s longer.
+    rows = spark.range(2400).select(
+        F.col("id"), (F.col("id") % 24).cast("double").alias("hour"),
+        F.when(F.col("id") % 5 == 0, 1.0).otherwise(0.0).alias("casual"))
+    rows = rows.withColumn("duration", (F.lit(600) + F.col("hour") * 30 + F.col("casual") * 800).cast("int"))
+    vectors = VectorAssembler(inputCols=["hour", "casual"], outputCol="features").transform(rows)
+    train, hold_out = vectors.where(F.col("id") < 1920), vectors.where(F.col("id") >= 1920)
+    fitted = getattr(TR, learner)().fit(train)
+    r2 = TR.regression_metrics(fitted.transform(hold_out)).first()["r2"]
+    assert r2 > 0.85
