@@ -23,16 +23,35 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Partition sizes for large inputs: scan splits and the size adaptive
+# execution aims at when it coalesces or splits shuffle partitions.  Applied
+# only where the launch configuration leaves them unset.
+SIZING_CONF = {
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+}
+
 
 def build_session(app_name: str = "ridewise", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with UTC time and adaptive execution on."""
+    """Create or reuse a session with UTC time and adaptive execution on.
+
+    ``spark.sql.shuffle.partitions`` is left to the caller: set it to about
+    the largest shuffle of a job divided by 256 MB, and adaptive execution
+    coalesces the stages that shuffle less.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    launched = spark.sparkContext.getConf()
+    for key, value in SIZING_CONF.items():
+        if not launched.contains(key) and key not in (conf or {}):
+            spark.conf.set(key, value)
+    return spark
 
 
 def _configured_dir(spark: SparkSession) -> str | None:
