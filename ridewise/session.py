@@ -23,13 +23,19 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
-# Partition sizes for large inputs: scan splits and the size adaptive
-# execution aims at when it coalesces or splits shuffle partitions.  Applied
-# only where the launch configuration leaves them unset.
+# Settings for large inputs and long-running streams: scan splits, the size
+# adaptive execution aims at when it coalesces or splits shuffle partitions,
+# and the state store.  Applied only where the launch configuration leaves
+# them unset.
 SIZING_CONF = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    # Monitors that count every late record keep state for every window they
+    # have seen; RocksDB keeps it off the executor heap and checkpoints it
+    # incrementally.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -6,8 +6,8 @@ store.  Monitors whose result must cover every record, late ones included,
 run without a watermark and emit changed groups each micro-batch (update
 mode) into a keyed table; the optional ``lateness`` bound lets Spark drop
 state of windows older than it, at the price of ignoring records that arrive
-later.  For very large state set
-``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
+later.  Sessions from ``build_session`` keep that state in the RocksDB
+state store, off the executor heap.
 
 Leaderboards keep no list of trips: they merge the groups a micro-batch
 changed with the previous leaders, which is exact because counts only grow,
