@@ -10,6 +10,7 @@ a fresh folder under the system temp directory, which is what tests do.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -90,3 +91,20 @@ def run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python functions on the executors import ridewise, once per application.
+
+    Needed where the package is only on the machine that starts the job.
+    """
+    context = spark.sparkContext
+    if context.applicationId not in _shipped:
+        package = os.path.dirname(os.path.abspath(__file__))
+        archive = os.path.join(tempfile.mkdtemp(prefix="ridewise-"), "ridewise")
+        context.addPyFile(shutil.make_archive(
+            archive, "zip", os.path.dirname(package), os.path.basename(package)))
+        _shipped.add(context.applicationId)
