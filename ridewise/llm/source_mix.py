@@ -31,7 +31,7 @@ BLOCK_WORDS = 64
 SHARD_BLOCKS = 8192
 SEED = 20
 
-_PERMUTATION_ROUNDS = 40
+_PERMUTATION_ROUNDS = 24
 _SLOT_CHUNK = 4096
 
 
