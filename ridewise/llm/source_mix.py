@@ -111,7 +111,9 @@ def drawn_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int =
             .filter("slots > 0"))
     chunks = plan.withColumn("chunk", F.explode(F.sequence(
         F.lit(0).cast("long"), F.col("slots") - 1, F.lit(_SLOT_CHUNK).cast("long"))))
-    slots = chunks.repartition("source", "chunk").withColumn("slot", F.explode(F.sequence(
+    # A stated number of partitions: few rows come in, many go out.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = chunks.repartition(tasks, "source", "chunk").withColumn("slot", F.explode(F.sequence(
         "chunk", F.least(F.col("chunk") + _SLOT_CHUNK, F.col("slots")) - 1)))
     place = permuted(F.col("first") + F.col("slot"), F.col("all"), F.lit(seed))
     turn = F.floor(F.col("slot") / F.col("blocks"))
