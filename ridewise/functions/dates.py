@@ -8,36 +8,27 @@ from pyspark.sql import functions as F
 # Pattern of an English full weekday name (Monday ... Sunday).
 WEEKDAY_PATTERN = "EEEE"
 
-# Names of the six start-time parts, in feature order.
-TIME_PARTS = ["start_year", "start_month", "start_day", "start_hour", "start_minute", "start_second"]
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def weekday_name(ts: Column | str) -> Column:
-    """English full weekday name of a timestamp; null stays null."""
-    return F.date_format(_col(ts), WEEKDAY_PATTERN)
-
-
-def time_parts(ts: Column | str) -> list[Column]:
-    """Year, month, day of month, hour, minute and whole second, as ints."""
-    c = _col(ts)
-    parts = [F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.second(c)]
-    return [p.cast("int").alias(n) for p, n in zip(parts, TIME_PARTS)]
+def utc_day(ts: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    days = F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
 
 
-def iso_from_parts(year: Column, month: Column, day: Column,
-                   hour: Column, minute: Column, second: Column) -> Column:
-    """Rebuild a timestamp from its parts and write it as ``yyyy-MM-ddTHH:mm:ss``."""
-    ts = F.try_make_timestamp(year, month, day, hour, minute, second.cast("decimal(16,6)"))
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
+def utc_time(ts: Column | str) -> list[Column]:
+    """UTC hour, minute and second of a timestamp, whatever the session's time zone."""
+    seconds = F.pmod(F.unix_seconds(_col(ts)), F.lit(86400))
+    return [F.floor(seconds / 3600).cast("int"), F.floor(seconds % 3600 / 60).cast("int"),
+            (seconds % 60).cast("int")]
 
 
-def iso_seconds(ts: Column | str) -> Column:
-    """A timestamp as ``yyyy-MM-ddTHH:mm:ss`` text."""
-    return F.date_format(_col(ts), "yyyy-MM-dd'T'HH:mm:ss")
+def weekday_name(ts: Column | str) -> Column:
+    """English full name of a timestamp's UTC weekday; null stays null."""
+    return F.date_format(utc_day(ts), WEEKDAY_PATTERN)
 
 
 def window_label(ts: Column | str) -> Column:
@@ -53,8 +44,3 @@ def parse_day_first(text: Column | str) -> Column:
     with_fraction = F.try_to_timestamp(cleaned, F.lit("d/M/yyyy H:m:s.SSSSSS"))
     without = F.try_to_timestamp(cleaned, F.lit("d/M/yyyy H:m:s"))
     return F.coalesce(with_fraction, without)
-
-
-def epoch_seconds(ts: Column | str) -> Column:
-    """Whole epoch seconds of a timestamp, as bigint."""
-    return F.unix_seconds(_col(ts))

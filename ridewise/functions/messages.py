@@ -41,10 +41,6 @@ def _date(text: Column) -> Column:
     return F.try_to_timestamp(text, F.lit(DATE_FORMAT))
 
 
-def decode_permissive_fields(text: Column) -> list[Column]:
-    """The nine typed trip columns of a message, nulls for whatever cannot be read."""
-    return permissive_fields_of(F.from_json(text, _PERMISSIVE_SCHEMA))
-
 
 def permissive_fields_of(parsed: Column) -> list[Column]:
     """The nine typed trip columns of a message parsed with the permissive schema."""
@@ -57,10 +53,6 @@ def permissive_fields_of(parsed: Column) -> list[Column]:
     return out
 
 
-def decode_strict_fields(text: Column) -> list[Column]:
-    """The nine typed trip columns under strict decoding (whole-number text converts)."""
-    return strict_fields_of(F.from_json(text, _TEXT_SCHEMA))
-
 
 def strict_fields_of(parsed: Column) -> list[Column]:
     """The nine typed trip columns of a message parsed with the all-text schema."""
@@ -75,6 +67,24 @@ def strict_fields_of(parsed: Column) -> list[Column]:
     return out
 
 
+def _object_of(text: Column, schema: T.StructType) -> Column:
+    """A message parsed with ``schema``; null unless the whole text is one JSON object.
+
+    A parser stops after the first complete value, so the text is read as the first of
+    two elements, which text after the object would break or add to.
+    """
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(schema))
+    whole = F.filter(F.array(both), lambda b: (F.size(b) == 2) & F.get(b, F.lit(1)).isNull())
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
+
+
+def _parsed(messages: DataFrame, schema: T.StructType, *kept: str) -> DataFrame:
+    """``messages`` with the object ``_m``.  The generator keeps Spark from parsing a message
+    again for every filter and field that uses it."""
+    return messages.select(*kept, F.explode(F.array(
+        _object_of(value_text("value"), schema))).alias("_m"))
+
+
 def message_keys(text: Column) -> Column:
     """Keys of a JSON object value; null when the value is not a JSON object."""
     return F.json_object_keys(text)
@@ -93,25 +103,21 @@ def has_all_trip_keys(keys: Column) -> Column:
 def rejection_reason(text: Column) -> Column:
     """Why strict decoding drops a record: ``not_object``, ``missing_key`` or null if kept."""
     keys = message_keys(text)
-    return (F.when(keys.isNull(), F.lit("not_object"))
+    whole = _object_of(text, _TEXT_SCHEMA)
+    return (F.when(keys.isNull() | whole.isNull(), F.lit("not_object"))
             .when(~has_all_trip_keys(keys), F.lit("missing_key")))
 
 
-# Decoding parses each message once into a struct column and reads the fields
-# from it in the next projection.  Reading fields straight off ``from_json``
-# lets the optimizer split it into one parse per field.
-
 def decode_permissive(messages: DataFrame) -> DataFrame:
     """One row per record, bad ones included, with its partition, offset and timestamp."""
-    parsed = messages.select(*RECORD_COLUMNS, F.from_json(value_text("value"), _PERMISSIVE_SCHEMA).alias("_m"))
+    parsed = _parsed(messages, _PERMISSIVE_SCHEMA, *RECORD_COLUMNS)
     return parsed.select(*RECORD_COLUMNS, *permissive_fields_of(F.col("_m")))
 
 
 def decode_strict(messages: DataFrame) -> DataFrame:
     """One row per record whose value is a JSON object holding all nine trip keys."""
-    staged = messages.select(*RECORD_COLUMNS, value_text("value").alias("_text"))
-    kept = staged.where(has_all_trip_keys(message_keys(F.col("_text"))))
-    parsed = kept.select(*RECORD_COLUMNS, F.from_json(F.col("_text"), _TEXT_SCHEMA).alias("_m"))
+    kept = messages.where(has_all_trip_keys(message_keys(value_text("value"))))
+    parsed = _parsed(kept, _TEXT_SCHEMA, *RECORD_COLUMNS).where(F.col("_m").isNotNull())
     return parsed.select(*RECORD_COLUMNS, *strict_fields_of(F.col("_m")))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridewise.functions.arrays import rounded_ratio
-from ridewise.functions.dates import weekday_name
+from ridewise.functions.dates import utc_day, utc_time, weekday_name
 from ridewise.operators.filters import Moment, station_trips_in_period
 
 ROUTE_KEYS = ["bike_number", "start_station", "end_station"]
@@ -70,7 +70,7 @@ def trips_by_bike(df: DataFrame) -> DataFrame:
 
 def hourly_ride_profile(df: DataFrame, divisor: float = 24) -> DataFrame:
     """Trips per start hour divided by ``divisor`` (not the number of days), rounded half up."""
-    return (df.groupBy(F.hour("start_date").cast("int").alias("hour"))
+    return (df.groupBy(utc_time("start_date")[0].alias("hour"))
             .agg(rounded_ratio(F.count(F.lit(1)), divisor, 2).cast("double").alias("avg_rides")))
 
 
@@ -149,9 +149,9 @@ def hourly_ride_profile_by_weekday(df: DataFrame) -> DataFrame:
     """Trips per weekday and start hour, to set weekday commuting peaks against
     weekend leisure peaks; trips without a start time are left out."""
     rows = df.where(F.col("start_date").isNotNull())
-    return rows.groupBy(F.dayofweek("start_date").cast("int").alias("weekday_number"),
+    return rows.groupBy(F.dayofweek(utc_day("start_date")).cast("int").alias("weekday_number"),
                         weekday_name("start_date").alias("weekday"),
-                        F.hour("start_date").cast("int").alias("hour")).agg(F.count(F.lit(1)).alias("trips"))
+                        utc_time("start_date")[0].alias("hour")).agg(F.count(F.lit(1)).alias("trips"))
 
 
 def station_flow_balance(df: DataFrame) -> DataFrame:
@@ -164,9 +164,9 @@ def station_flow_balance(df: DataFrame) -> DataFrame:
     Sides with no station or no date are left out.
     """
     side = [
-        F.struct(F.col("start_station").alias("station"), F.to_date("start_date").alias("day"),
+        F.struct(F.col("start_station").alias("station"), utc_day("start_date").alias("day"),
                  F.lit(1).alias("departure"), F.lit(0).alias("arrival")),
-        F.struct(F.col("end_station").alias("station"), F.to_date("end_date").alias("day"),
+        F.struct(F.col("end_station").alias("station"), utc_day("end_date").alias("day"),
                  F.lit(0).alias("departure"), F.lit(1).alias("arrival")),
     ]
     events = df.select(F.explode(F.array(*side)).alias("e")).select("e.*")

@@ -4,19 +4,18 @@ A training row is a trip with a duration in the 500 to 2500 s band and a
 start time.  Its ten features are the six parts of the start time and the
 frequency indexes of four category columns.  The indexes are counted with one
 distributed aggregate (most frequent value first, ties in ascending code-point
-order) and packed into a Spark ML ``StringIndexerModel`` whose null and unseen
-values take the next free index, so the fitted stages apply unchanged to
-tables and to streams.
+order), kept as a table and applied with left joins, in which null and unseen
+values take the next free index.  They apply unchanged to tables and to streams.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridewise.functions.dates import utc_day, utc_time
 from ridewise.operators.filters import duration_band_condition
 
 # Training band of trip durations in seconds, both ends included.
@@ -31,8 +30,8 @@ LABEL = "duration"
 
 def time_part_columns(ts: str = "start_date") -> list[Column]:
     """Year, month, day of month, hour, minute and second of a UTC timestamp."""
-    c = F.col(ts)
-    parts = [F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.second(c)]
+    day = utc_day(ts)
+    parts = [F.year(day), F.month(day), F.dayofmonth(day), *utc_time(ts)]
     return [p.cast("int").alias(n) for p, n in zip(parts, TIME_PARTS)]
 
 
@@ -63,7 +62,7 @@ def category_indexes(rows: DataFrame) -> DataFrame:
                          "trips")
 
 
-def feature_vectors(stages: PipelineModel, rows: DataFrame) -> DataFrame:
+def feature_vectors(stages: CategoryIndexes, rows: DataFrame) -> DataFrame:
     """The ten features as a vector column ``features`` beside the label."""
     return stages.transform(rows).select("features", LABEL)
 
@@ -74,28 +73,39 @@ def as_arrays(df: DataFrame, vector: str = "features", name: str | None = None)
     return df.select(*cols)
 
 
-# Most distinct values a category column may have before fitting refuses: the
-# fitted labels live in the model, which the driver holds and ships to tasks.
-MAX_LABELS = 2_000_000
+class CategoryIndexes:
+    """Fitted category indexes: a table of (feature, value, index).
 
-
-def fit_feature_stages(rows: DataFrame, max_labels: int = MAX_LABELS) -> PipelineModel:
-    """Fit the category indexes on ``rows`` (output of ``model_features``).
-
-    The counting and ordering run on the executors; only the ordered label
-    lists reach the driver, after their total length has been checked.
+    The values never reach the driver, which reads only their number per column.
     """
-    indexes = category_indexes(rows)
-    sizes = {r["feature"]: r["n"] for r in indexes.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if sum(sizes.values()) > max_labels:
-        raise ValueError(f"category columns hold {sum(sizes.values())} distinct values, over {max_labels}")
-    labels = {c: [] for c in CATEGORIES}
-    for r in indexes.select("feature", "value", "index").collect():
-        labels[r["feature"]].append((r["index"], r["value"]))
-    # One indexer per column: a multi-column model pads shorter label lists,
-    # which would move the free index of null and unseen values.
-    indexers = [StringIndexerModel.from_labels([v for _, v in sorted(labels[c])], inputCol=c,
-                                               outputCol=f"{c}_index", handleInvalid="keep")
-                for c in CATEGORIES]
-    assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features", handleInvalid="keep")
-    return PipelineModel(stages=[*indexers, assembler])
+
+    def __init__(self, table: DataFrame):
+        self.table = table
+        counts = table.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()
+        self.free = {row["feature"]: row["n"] for row in counts}
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add an index per category column, and all ten features as a vector.
+
+        The indexes carry no category metadata, so trees split them as numbers and
+        need no bin per value.
+        """
+        for c in CATEGORIES:
+            listed = self.table.where(F.col("feature") == c).select(
+                F.col("value").alias("_value"), F.col("index").cast("double").alias("_index"))
+            rows = (rows.join(listed, rows[c] == listed["_value"], "left")
+                    .withColumn(f"{c}_index", F.coalesce("_index", F.lit(float(self.free.get(c, 0)))))
+                    .drop("_value", "_index"))
+        assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features", handleInvalid="keep")
+        return assembler.transform(rows)
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> CategoryIndexes:
+        return CategoryIndexes(spark.read.parquet(path))
+
+
+def fit_feature_stages(rows: DataFrame, path: str) -> CategoryIndexes:
+    """Fit the category indexes on ``rows`` (output of ``model_features``) into a new
+    table at ``path``."""
+    category_indexes(rows).select("feature", "value", "index").write.parquet(path)
+    return CategoryIndexes.load(rows.sparkSession, path)

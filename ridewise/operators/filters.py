@@ -13,18 +13,21 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridewise.schema import TRIP_COLUMNS
-
 Moment = dt.datetime | dt.date | str
 
 
 def as_timestamp(value: Moment) -> Column:
-    """A typed timestamp literal; a bare date means midnight of that day."""
-    if isinstance(value, dt.datetime):
-        return F.lit(value).cast("timestamp")
-    if isinstance(value, dt.date):
-        return F.lit(dt.datetime(value.year, value.month, value.day)).cast("timestamp")
-    return F.to_timestamp(F.lit(value))
+    """A typed timestamp literal; a bare date means midnight of that day.
+
+    A value without a zone is UTC, whatever the zone of the session or machine.
+    """
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    elif not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return F.lit(value.isoformat()).cast("timestamp")
 
 
 def in_period(col: str, start: Moment, end: Moment) -> Column:
@@ -71,41 +74,6 @@ def duration_band(df: DataFrame, lo: int = 500, hi: int = 2500) -> DataFrame:
     return df.where(duration_band_condition(lo, hi))
 
 
-def watchlist_filter(df: DataFrame, stations: list[str] | None) -> DataFrame:
-    """Keep trips whose start station is listed; ``None`` keeps all, an empty list none."""
-    if stations is None:
-        return df
-    names = sorted({s for s in stations if s is not None})
-    if not names:
-        return df.where(F.lit(False))
-    return df.where(F.col("start_station").isin(names))
-
-
-def select_columns(df: DataFrame, *cols: str) -> DataFrame:
-    return df.select(*cols)
-
-
-def drop_columns(df: DataFrame, *cols: str) -> DataFrame:
-    return df.drop(*cols)
-
-
-def move_column(df: DataFrame, name: str, position: int) -> DataFrame:
-    """Put ``name`` at ``position`` (0 is first, -1 is last)."""
-    rest = [c for c in df.columns if c != name]
-    if position < 0:
-        position = len(rest) + 1 + position
-    order = rest[:position] + [name] + rest[position:]
-    return df.select(*order)
-
-
-def flatten_struct(df: DataFrame, column: str, renames: dict[str, str] | None = None) -> DataFrame:
-    """Expand a struct column; with ``renames``, extract only those fields under new names."""
-    others = [c for c in df.columns if c != column]
-    if renames is None:
-        return df.select(*others, f"{column}.*")
-    return df.select(*others, *[F.col(column).getField(k).alias(v) for k, v in renames.items()])
-
-
 def with_row_id(df: DataFrame) -> DataFrame:
     """Add a unique, not necessarily consecutive, 64-bit ``row_id``."""
     return df.withColumn("row_id", F.monotonically_increasing_id())
@@ -119,7 +87,3 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
 def drop_duplicates(df: DataFrame) -> DataFrame:
     """Whole-row distinct; nulls equal nulls."""
     return df.dropDuplicates()
-
-
-def trip_columns(df: DataFrame) -> DataFrame:
-    return df.select(*TRIP_COLUMNS)

@@ -8,7 +8,6 @@ pass per metric.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import PCA, StandardScaler, StandardScalerModel
 from pyspark.ml.regression import (DecisionTreeRegressionModel, DecisionTreeRegressor, LinearRegression,
                                    LinearRegressionModel, RandomForestRegressionModel, RandomForestRegressor)
@@ -22,8 +21,8 @@ TRAIN_SHARE = 0.8
 MODEL_SEED = 42
 
 # Learner settings of the duration models.
-FOREST = {"numTrees": 10, "maxDepth": 5, "maxBins": 10000}
-TREE = {"maxDepth": 5, "maxBins": 5000}
+FOREST = {"numTrees": 10, "maxDepth": 5, "maxBins": 256}
+TREE = {"maxDepth": 5, "maxBins": 256}
 LINEAR = {"maxIter": 5}
 
 
@@ -74,10 +73,6 @@ def save(model, path: str) -> None:
     model.write().overwrite().save(path)
 
 
-def load_stages(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
-
-
 def load_learner(kind: str, path: str):
     return LOADERS[kind].load(path)
 

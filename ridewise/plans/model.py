@@ -11,7 +11,10 @@ jobs, batch and streaming, load those saved models.
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +24,7 @@ from ridewise.operators import features as FE
 from ridewise.operators import filters as FP
 from ridewise.operators import training as TR
 from ridewise.plans.trip_sql import TRIP_SELECT
-from ridewise.session import shared_dir
+from ridewise.session import run_dir, shared_dir
 from ridewise.sources.tables import read_trip_history
 
 
@@ -107,7 +110,7 @@ _FEATURE_LIST = ", ".join(f"f{i}" for i in range(1, 11))
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _rows(spark, data_dir)
-    stages = FE.fit_feature_stages(rows)
+    stages = FE.fit_feature_stages(rows, _index_dir(spark))
     return FE.as_arrays(FE.feature_vectors(stages, rows))
 
 
@@ -120,17 +123,46 @@ def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- training
 
+def _index_dir(spark: SparkSession) -> str:
+    return f"{run_dir(spark, 'category-indexes')}/table"
+
+
+def _deploy(spark: SparkSession, directory: str, version: str) -> None:
+    """Switch to a saved version by appending one row, which readers see whole or not at
+    all.  Earlier versions stay, so jobs that run on them aren't disturbed."""
+    row = [(version, time.time_ns())]
+    spark.createDataFrame(row, "version string, at long").coalesce(1).write.mode("append").parquet(
+        f"{directory}/versions")
+
+
+def _deployed(spark: SparkSession, directory: str) -> str | None:
+    """The current version; None only if none was ever saved."""
+    try:
+        versions = spark.read.schema("version string, at long").parquet(f"{directory}/versions")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return versions.orderBy(F.desc("at")).first()["version"]
+
+
+def _load(spark: SparkSession, directory: str, version: str, kind: str):
+    return (FE.CategoryIndexes.load(spark, f"{directory}/{version}/indexes"),
+            TR.load_learner(kind, f"{directory}/{version}/{kind}"))
+
+
 def _train(spark: SparkSession, data_dir: str, kind: str, estimator, directory: str | None) -> DataFrame:
-    """Fit indexes on all training rows, fit ``estimator`` on the 80 % side,
-    save both, reload both and report hold-out errors of the reloaded pair."""
+    """Fit indexes on all training rows, fit ``estimator`` on the 80 % side, save both
+    as one version, reload it and report its hold-out errors."""
     directory = directory or model_dir(spark, data_dir, kind)
+    version = uuid.uuid4().hex
     rows = _rows(spark, data_dir)
-    stages = FE.fit_feature_stages(rows)
-    TR.save(stages, f"{directory}/indexes")
+    stages = FE.fit_feature_stages(rows, f"{directory}/{version}/indexes")
     train, _ = TR.split(rows)
-    TR.save(estimator.fit(stages.transform(train)), f"{directory}/{kind}")
+    TR.save(estimator.fit(stages.transform(train)), f"{directory}/{version}/{kind}")
+    _deploy(spark, directory, version)
 
-    stages, learner = TR.load_stages(f"{directory}/indexes"), TR.load_learner(kind, f"{directory}/{kind}")
+    stages, learner = _load(spark, directory, version, kind)
     scored = learner.transform(stages.transform(TR.with_side(rows)))
     is_train = F.col("is_train")
     counts = scored.agg(F.count(F.when(is_train, 1)).alias("n_train"),
@@ -157,13 +189,14 @@ def train_tree_duration_model(spark: SparkSession, data_dir: str, directory: str
 
 
 def saved_duration_model(spark: SparkSession, data_dir: str, directory: str | None = None):
-    """The saved indexes and forest for ``data_dir``, training them if none are saved yet."""
+    """The saved indexes and forest for ``data_dir``, training them if none are saved yet.
+
+    A saved model that can't be read is an error and stays as it is.
+    """
     directory = directory or model_dir(spark, data_dir, "forest")
-    try:
-        return TR.load_stages(f"{directory}/indexes"), TR.load_learner("forest", f"{directory}/forest")
-    except Exception:
+    if _deployed(spark, directory) is None:
         train_duration_model(spark, data_dir, directory)
-        return TR.load_stages(f"{directory}/indexes"), TR.load_learner("forest", f"{directory}/forest")
+    return _load(spark, directory, _deployed(spark, directory), "forest")
 
 
 def score_trips(stages, forest, rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -186,7 +219,7 @@ def pca_trip_features(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     the k components, built from the fitted model.
     """
     rows = _rows(spark, data_dir)
-    vectors = FE.feature_vectors(FE.fit_feature_stages(rows), rows)
+    vectors = FE.feature_vectors(FE.fit_feature_stages(rows, _index_dir(spark)), rows)
     model = TR.fit_pca(vectors, k)
     pc = model.pc.toArray()
     shares = model.explainedVariance.toArray()
@@ -200,7 +233,7 @@ def pca_trip_features(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 def scaled_trip_features(spark: SparkSession, data_dir: str, directory: str | None = None) -> DataFrame:
     """Feature vectors divided by each feature's sample deviation; the scaler is saved for streams."""
     rows = _rows(spark, data_dir)
-    vectors = FE.feature_vectors(FE.fit_feature_stages(rows), rows)
+    vectors = FE.feature_vectors(FE.fit_feature_stages(rows, _index_dir(spark)), rows)
     scaler = TR.fit_scaler(vectors)
     TR.save(scaler, f"{directory or model_dir(spark, data_dir, 'scaler')}/scaler")
     return scaler.transform(vectors).select(vector_to_array("scaled").alias("scaled"), FE.LABEL)

@@ -58,12 +58,15 @@ def trip_report(trips: DataFrame, key: str, value: str, start: Moment, end: Mome
     def whole(c: str) -> Column:
         return F.max(F.when(F.col("_gid") == _ALL, F.col(c))).alias(c)
 
+    def count(c: str) -> Column:
+        return F.coalesce(whole(c), F.lit(0).cast("long"))
+
     weekdays = sets.where((F.col("_gid") != _BY_WEEKDAY) | F.col("weekday").isNotNull())
     return weekdays.agg(
-        F.max(F.when(F.col("_gid") == _ALL, F.col("_n"))).alias("rows"),
+        count("_n").alias("rows"),
         F.lit(len(TRIP_COLUMNS)).cast("int").alias("columns"),
         whole("min_duration"), whole("max_duration"), whole("mean_duration"), whole("stddev_duration"),
-        whole(key_rows), whole("period_rows"), whole("long_other_rows"),
+        *[count(c).alias(c) for c in (key_rows, "period_rows", "long_other_rows")],
         _busiest("weekday", _BY_WEEKDAY).alias("busiest_weekday"),
         _busiest("start_station", _BY_STATION).alias("busiest_start_station"))
 

@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 
 from ridewise.schema import DATE_FORMAT, HEADER_TO_COLUMN, TRIP_FIELDS, TRIP_HEADERS
 
+MAX_FILE_ROWS = 1_000_000
+
 # Headers are read as text first, then cast, so a bad field is null instead of failing the read.
 _TEXT_SCHEMA = T.StructType([T.StructField(h, T.StringType(), True) for h in TRIP_HEADERS])
 
@@ -37,7 +39,8 @@ def read_trip_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFr
     With ``infer=True`` Spark infers the column types first (an extra pass over
     the files); the headers are still mapped to table column names.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    reader = (spark.read.option("header", True).option("mode", "PERMISSIVE")
+              .option("multiLine", True))
     if infer:
         raw = reader.option("inferSchema", True).option("timestampFormat", DATE_FORMAT).csv(path)
         renamed = raw.select(*[F.col(f"`{c}`").alias(HEADER_TO_COLUMN.get(c, c)) for c in raw.columns])
@@ -61,9 +64,13 @@ def trips_as_csv_text(df: DataFrame) -> DataFrame:
 
 
 def write_trip_csv(df: DataFrame, path: str) -> None:
-    """Write trips as a headed CSV dataset, replacing any earlier one."""
+    """Write trips as a headed CSV dataset, replacing any earlier one.
+
+    Names may hold line breaks, so a reader can't split a file; files stay small instead.
+    """
     (trips_as_csv_text(df).write.mode("overwrite")
      .option("header", True).option("escapeQuotes", True)
+     .option("maxRecordsPerFile", MAX_FILE_ROWS)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
@@ -79,7 +86,7 @@ def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
     Empty fields are nulls and quoted empty fields are empty strings, which is
     how the writer tells the two apart.
     """
-    raw = (spark.read.option("header", True).schema(_TEXT_SCHEMA).option("enforceSchema", False)
+    raw = (spark.read.option("header", True).option("multiLine", True).schema(_TEXT_SCHEMA).option("enforceSchema", False)
            .option("nullValue", _UNQUOTED_EMPTY)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))

@@ -1,35 +1,15 @@
-"""The station watchlist and the semi-join that applies it.
-
-A watchlist is a short operator-given list, but nothing in its table bounds
-its size.  It is counted first: up to ``inline_limit`` distinct names become
-an ``IN`` list that Spark pushes into the Parquet scan; a longer list is
-applied as a left-semi join, which Spark may broadcast under its own size
-threshold or else shuffle.
-"""
+"""The semi-join that applies the station watchlist."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-INLINE_LIMIT = 10000
-
-
-def watchlist_names(watchlist: DataFrame, inline_limit: int = INLINE_LIMIT) -> list[str] | None:
-    """The distinct listed names, or ``None`` when there are more than ``inline_limit``."""
-    names = watchlist.where(F.col("station_name").isNotNull()).select("station_name").distinct()
-    head = names.limit(inline_limit + 1).collect()
-    if len(head) > inline_limit:
-        return None
-    return sorted(r["station_name"] for r in head)
 
+def watchlist_trips(trips: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Trips whose start station equals a listed name exactly; listing twice changes nothing.
 
-def watchlist_trips(trips: DataFrame, watchlist: DataFrame, inline_limit: int = INLINE_LIMIT) -> DataFrame:
-    """Trips whose start station equals a listed name exactly; listing twice changes nothing."""
-    names = watchlist_names(watchlist, inline_limit)
-    if names is not None:
-        if not names:
-            return trips.where(F.lit(False))
-        return trips.where(F.col("start_station").isin(names))
+    Spark broadcasts the list where it is small enough and else shuffles both sides.
+    """
     listed = watchlist.select(F.col("station_name").alias("_listed")).distinct()
     return trips.join(listed, trips["start_station"] == listed["_listed"], "left_semi")
