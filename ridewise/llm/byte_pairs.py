@@ -82,7 +82,11 @@ class BytePairs:
 
     def encode(self, documents: DataFrame, chunk: int = CHUNK_CHARS,
                overlap: int = OVERLAP_CHARS) -> DataFrame:
-        """``documents`` with token_ids, the tokens of the whole text."""
+        """``documents`` with token_ids, the tokens of the whole text.
+
+        A column of that name is replaced.
+        """
+        documents = documents.drop("token_ids")
         n = F.coalesce(F.char_length("text"), F.lit(0))
         short = documents.filter(n <= chunk).withColumn("token_ids", self._encode("text"))
         long = keep(documents.filter(n > chunk).select(

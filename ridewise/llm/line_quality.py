@@ -86,16 +86,16 @@ def common_lines(documents: DataFrame) -> DataFrame:
 
 
 def with_verdict(documents: DataFrame) -> DataFrame:
-    """``documents`` with the struct ``quality``: the counts, base_failed and kept."""
-    common = common_lines(documents).select(F.col("source").alias("_of"), "common")
+    """``documents`` with the struct ``_quality``: the counts, base_failed and kept."""
+    common = common_lines(documents).select(F.col("source").alias("_of"), F.col("common").alias("_common"))
     text = F.coalesce("text", F.lit(""))
     words, lines = words_of(text), _lines(text)
 
     def without(characters: str) -> Column:
         return F.char_length(F.translate(text, characters, "")).cast("long")
 
-    in_common = F.when(F.col("common").isNull(), 0).otherwise(F.aggregate(
-        F.filter(lines, lambda x: F.array_contains("common", _line_hash(x))), F.lit(0),
+    in_common = F.when(F.col("_common").isNull(), 0).otherwise(F.aggregate(
+        F.filter(lines, lambda x: F.array_contains("_common", _line_hash(x))), F.lit(0),
         lambda n, x: n + F.size(words_of(x))))
     counts = F.struct(
         F.size(words).cast("long").alias("n_words"),
@@ -115,7 +115,7 @@ def with_verdict(documents: DataFrame) -> DataFrame:
             c["n_common_words"].alias("n_common_words"))
 
     return (documents.join(common, F.col("source").eqNullSafe(F.col("_of")), "left")
-            .withColumn("quality", let(counts, judged)).drop("_of", "common"))
+            .withColumn("_quality", let(counts, judged)).drop("_of", "_common"))
 
 
 def line_quality(documents: DataFrame) -> DataFrame:
@@ -124,12 +124,12 @@ def line_quality(documents: DataFrame) -> DataFrame:
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, kept and n_common_words (words in lines removed as common).
     """
-    return with_verdict(documents.select("doc_id", "source", "text")).select("doc_id", "quality.*")
+    return with_verdict(documents.select("doc_id", "source", "text")).select("doc_id", "_quality.*")
 
 
 def good_documents(documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` that the rules keep."""
-    return with_verdict(documents).filter("quality.kept").select(*documents.columns)
+    return with_verdict(documents).filter("_quality.kept").select(*documents.columns)
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

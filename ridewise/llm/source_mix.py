@@ -166,7 +166,8 @@ def mixed_documents(documents: DataFrame, block_words: int = BLOCK_WORDS) -> Dat
     words taken at least k times.  A text that is taken whole keeps its white space.
     """
     columns = documents.columns
-    packed = keep(_packed(_sized(documents)), "mix-texts")
+    sized = _sized(documents.select("doc_id", "source", "text", F.struct("*").alias("document")))
+    packed = keep(_packed(sized.drop("text")), "mix-texts")
     targets = keep(source_targets(packed.select("source", "size")), "mix-targets")
     pieces = _taken_blocks(packed, targets, block_words).groupBy("of", "begin").agg(
         F.sort_array(F.collect_list(F.struct("skip", "n", "times"))).alias("pieces"))
@@ -176,13 +177,12 @@ def mixed_documents(documents: DataFrame, block_words: int = BLOCK_WORDS) -> Dat
         F.lit(1).cast("long"), F.array_max("pieces.times")))).withColumn(
         "pieces", F.filter("pieces", lambda p: p["times"] >= F.col("turn")))
     kept = F.aggregate("pieces", F.lit(0).cast("long"), lambda n, p: n + p["n"])
-    cut = let(words_of(F.col("text")), lambda w: F.array_join(F.flatten(F.transform(
+    cut = let(words_of(F.col("document.text")), lambda w: F.array_join(F.flatten(F.transform(
         "pieces", lambda p: F.slice(w, (p["skip"] + 1).cast("int"), p["n"].cast("int")))), " "))
-    text = F.when(kept == F.col("size"), F.col("text")).otherwise(cut)
-    mixed = turns.withColumn("text", text)
-    if "n_chars" in columns:
-        mixed = mixed.withColumn("n_chars", F.char_length("text").cast("long"))
-    return mixed.select(*columns)
+    text = F.when(kept == F.col("size"), F.col("document.text")).otherwise(cut)
+    changed = {"text": F.col("mixed"), "n_chars": F.char_length("mixed").cast("long")}
+    return turns.withColumn("mixed", text).select(*[
+        changed.get(c, F.col("document")[c]).alias(c) for c in columns])
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
