@@ -8,7 +8,7 @@ Nulls form their own group and names group exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridewise.functions.arrays import rounded_ratio
@@ -44,10 +44,6 @@ def duration_stats(df: DataFrame) -> DataFrame:
     return df.agg(*duration_stat_columns())
 
 
-def count_matching(df: DataFrame, predicate: Column) -> DataFrame:
-    return df.agg(F.count_if(predicate).alias("trips"))
-
-
 def trips_by_weekday(df: DataFrame) -> DataFrame:
     return count_by(df, weekday_name("start_date"), "weekday")
 
@@ -189,3 +185,35 @@ def route_duration_percentiles(df: DataFrame, accuracy: int = 10000) -> DataFram
         F.count(F.lit(1)).alias("trips"),
         F.percentile_approx("duration", 0.5, accuracy).cast("int").alias("p50"),
         F.percentile_approx("duration", 0.9, accuracy).cast("int").alias("p90"))
+
+
+def station_dock_shortfall(df: DataFrame) -> DataFrame:
+    """Per station number and UTC hour of day: departures, arrivals and their running
+    net from midnight, which shows when a dock empties.
+
+    Each end of a trip counts on its own.  Counts per station and hour come first, so the
+    window sums 24 rows per station and never sees the trips.
+    """
+    ends = F.array(*[
+        F.struct(F.col(f"{side}_station_number").alias("station_number"),
+                 utc_time(f"{side}_date")[0].alias("hour"), F.lit(left).alias("left"))
+        for side, left in (("start", True), ("end", False))])
+    counts = (df.select(F.explode(ends).alias("e")).select("e.*").dropna()
+              .groupBy("station_number", "hour")
+              .agg(F.count_if("left").alias("departures"), F.count_if(~F.col("left")).alias("arrivals")))
+    hours = counts.select("station_number").distinct().withColumn(
+        "hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    filled = hours.join(counts, ["station_number", "hour"], "left").fillna(0, ["departures", "arrivals"])
+    so_far = Window.partitionBy("station_number").orderBy("hour")
+    return filled.withColumn("running_net", F.sum(F.col("departures") - F.col("arrivals")).over(so_far))
+
+
+def member_type_route_mix(df: DataFrame) -> DataFrame:
+    """Trips per route and membership type, and the type's share of the route.
+
+    Null names and types are values of their own.
+    """
+    route = ["start_station", "end_station"]
+    counts = df.groupBy(*route, "member_type").agg(F.count(F.lit(1)).alias("trips"))
+    whole = F.sum("trips").over(Window.partitionBy(*route))
+    return counts.withColumn("route_trips", whole).withColumn("share", F.col("trips") / F.col("route_trips"))

@@ -553,3 +553,34 @@ FROM e WHERE station IS NOT NULL AND day IS NOT NULL GROUP BY station, day
 
 def route_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.route_duration_percentiles(_trips(spark, data_dir))
+
+
+def station_dock_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.station_dock_shortfall(_trips(spark, data_dir))
+
+
+STATION_DOCK_SHORTFALL_SQL = """
+WITH e AS (
+  SELECT start_station_number AS n, start_date AS t, 1 AS d, 0 AS a FROM trip_history
+  UNION ALL SELECT end_station_number, end_date, 0, 1 FROM trip_history
+),
+k AS (SELECT n, hour(t AT TIME ZONE 'UTC') AS h, sum(d) AS d, sum(a) AS a FROM e
+      WHERE n IS NOT NULL AND t IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT n, h FROM (SELECT DISTINCT n FROM k), range(24) r(h))
+SELECT g.n AS station_number, g.h::INTEGER AS hour, coalesce(d, 0)::BIGINT AS departures,
+  coalesce(a, 0)::BIGINT AS arrivals,
+  sum(coalesce(d, 0) - coalesce(a, 0)) OVER (PARTITION BY g.n ORDER BY g.h)::BIGINT AS running_net
+FROM g LEFT JOIN k ON g.n = k.n AND g.h = k.h
+"""
+
+
+def member_type_route_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.member_type_route_mix(_trips(spark, data_dir))
+
+
+MEMBER_TYPE_ROUTE_MIX_SQL = """
+SELECT start_station, end_station, member_type, count(*) AS trips,
+  sum(count(*)) OVER (PARTITION BY start_station, end_station)::BIGINT AS route_trips,
+  count(*) / sum(count(*)) OVER (PARTITION BY start_station, end_station)::DOUBLE AS share
+FROM trip_history GROUP BY 1, 2, 3
+"""
