@@ -127,8 +127,9 @@ def drawn_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int =
 
 def _taken_blocks(packed: DataFrame, targets: DataFrame, block_words: int) -> DataFrame:
     """For each document and block of it: source, start, words before it, words in it, times."""
+    # Spark takes the few sources for the size of their slots and would broadcast these.
     times = drawn_slots(targets, block_words).groupBy("source", "block").agg(
-        F.count("*").alias("times")).withColumnRenamed("source", "of")
+        F.count("*").alias("times")).withColumnRenamed("source", "of").hint("merge")
     end = F.col("start") + F.col("size")
     return (packed.filter("size > 0").select("source", "start", "size")
             .withColumn("at", F.explode(F.sequence(
