@@ -207,10 +207,13 @@ def _unsettled_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame) ->
 
     A shingle found in no other unsettled class can't be part of a common set.
     With s shared shingles in the poorer class, two sets of sizes m and n have
-    a similarity of at most s / (m + n - s).
+    a similarity of at most s / (m + n - s).  The largest group of a bucket meets the
+    others there but never itself.
     """
-    placed = members.join(groups, "node", "left").withColumn(
-        "group", F.coalesce("component", "node"))
+    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
+    placed = members.join(groups.join(sizes, "component"), "node", "left").withColumn(
+        "group", F.struct(F.coalesce("size", F.lit(1)).alias("size"),
+                          F.coalesce("component", "node").alias("id")))
     mixed = (placed.groupBy("bucket")
              .agg(F.min("group").alias("low"), F.max("group").alias("high"))
              .filter("low != high").select("bucket"))
@@ -228,10 +231,10 @@ def _unsettled_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame) ->
     rows = (rows.join(least, "bucket")
             .filter(reaches(F.col("s"), F.col("n") + F.col("least"))).drop("least"))
     still = (rows.groupBy("bucket")
-             .agg(F.min("group").alias("low"), F.max("group").alias("high"))
-             .filter("low != high").select("bucket"))
+             .agg(F.min("group").alias("low"), F.max("group").alias("largest"))
+             .filter("low != largest").select("bucket", "largest"))
     rows = keep(rows.join(still, "bucket"), "unsettled")
-    left, right = rows.alias("l"), rows.alias("r")
+    left, right = rows.filter("group != largest").alias("l"), rows.alias("r")
     return (left.join(right, (F.col("l.bucket") == F.col("r.bucket"))
                       & (F.col("l.group") < F.col("r.group"))
                       & reaches(F.least("l.s", "r.s"), F.col("l.n") + F.col("r.n")))
