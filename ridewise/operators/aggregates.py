@@ -105,15 +105,25 @@ def latest_name(name: str = "start_station", time: str = "start_date") -> Column
     return F.max_by(F.col(name), order)
 
 
-def duration_summary(grouped_df: DataFrame, keys: list[Column | str],
+def duration_summary(grouped_df: DataFrame, keys: list[str],
                      name: str = "start_station", time: str = "start_date",
                      count_type: str = "bigint") -> DataFrame:
     """Name, average, minimum, maximum, total and count of duration per group.
 
-    The aggregate behind the watchlist window statistics: Spark supplies the
-    partial and final steps of each built-in, so nothing is buffered per group.
+    The aggregate behind the watchlist window statistics.  Choosing the latest name
+    sorts its input, so tables are first reduced to a row per group and name.  Streams
+    allow a single aggregate.
     """
     d = F.col("duration").cast("double")
+    if not grouped_df.isStreaming:
+        names = grouped_df.groupBy(*keys, name).agg(
+            F.max(time).alias(time), F.min(d).alias("low"), F.max(d).alias("high"),
+            F.sum(d).alias("total"), F.count(d).alias("durations"), F.count(F.lit(1)).alias("rows"))
+        return names.groupBy(*keys).agg(
+            latest_name(name, time).alias("start_station"),
+            F.try_divide(F.sum("total"), F.sum("durations")).alias("avg_duration"),
+            F.min("low").alias("min_duration"), F.max("high").alias("max_duration"),
+            F.sum("total").alias("total_duration"), F.sum("rows").cast(count_type).alias("count"))
     return grouped_df.groupBy(*keys).agg(
         latest_name(name, time).alias("start_station"),
         F.avg(d).alias("avg_duration"), F.min(d).alias("min_duration"),
@@ -127,7 +137,7 @@ def station_duration_summary(df: DataFrame) -> DataFrame:
     return duration_summary(rows, ["start_station_number"])
 
 
-def duration_quantiles_approx(df: DataFrame, accuracy: int = 10000) -> DataFrame:
+def duration_quantiles_approx(df: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile per start station number.
 
     ``percentile_approx`` keeps a mergeable sketch per group, so it aggregates
@@ -172,7 +182,7 @@ def station_flow_balance(df: DataFrame) -> DataFrame:
     return out.withColumn("net_departures", F.col("departures") - F.col("arrivals"))
 
 
-def route_duration_percentiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
+def route_duration_percentiles(df: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile of duration per route of start
     and end station name, with the route's trip count.
 

@@ -130,7 +130,6 @@ def test_stream_prediction_equals_batch_prediction(spark, odd, models, tmp_path)
 
 def test_unseen_bike_takes_the_next_free_index(spark, odd, models, tmp_path):
     stages, forest = model.saved_duration_model(spark, odd, models)
-    bikes = [s for s in stages.stages if getattr(s, "getInputCol", lambda: None)() == "bike_number"][0]
     # A made-up message with a bike number no training trip used.
     value = json.dumps({"Duration": 900, "Start date": "2017-03-01 08:00:00", "End date": "2017-03-01 08:15:00",
                         "Start station number": 31000, "Start station": "Made Up Station",
@@ -144,8 +143,8 @@ def test_unseen_bike_takes_the_next_free_index(spark, odd, models, tmp_path):
                                      model_folder=models)
     run_to_end(q)
     point = spark.read.schema(schema).parquet(f"{folder}/points").first()
-    assert point["bike_number"] == f"{float(len(bikes.labels))}"
-    assert point["start_station"] == f"{float(len(stages.stages[0].labels))}"
+    assert point["bike_number"] == f"{float(stages.free['bike_number'])}"
+    assert point["start_station"] == f"{float(stages.free['start_station'])}"
     assert point["prediction"] is not None
 
 

@@ -84,3 +84,28 @@ def test_learners_recover_a_learnable_rule(spark, learner):
     fitted = getattr(TR, learner)().fit(train)
     r2 = TR.regression_metrics(fitted.transform(hold_out)).first()["r2"]
     assert r2 > 0.85
+
+
+@pytest.mark.parametrize("job", ["train_duration_model", "train_linear_duration_model",
+                                 "train_tree_duration_model"])
+def test_trains_on_more_bikes_than_any_bin_limit(spark, tmp_path, job):
+    # Made-up trips, each on a bike of its own.
+    trips = spark.range(12_000).selectExpr(
+        "CAST(500 + id % 2000 AS INT) AS duration",
+        "timestamp_seconds(1456000000 + id * 60) AS start_date", "timestamp_seconds(1456001000 + id * 60) AS end_date",
+        "CAST(31000 + id % 50 AS INT) AS start_station_number", "concat('Dock ', id % 50) AS start_station",
+        "CAST(31000 + id % 40 AS INT) AS end_station_number", "concat('Dock ', id % 40) AS end_station",
+        "concat('W', id) AS bike_number", "'Member' AS member_type")
+    trips.write.parquet(str(tmp_path / "trip_history.parquet"))
+    row = getattr(model, job)(spark, str(tmp_path), str(tmp_path / "model")).first()
+    assert row["n_train"] + row["n_validation"] == 12_000
+
+
+def test_a_damaged_model_raises_and_stays_as_it_is(spark, data_dir, tmp_path):
+    model.train_duration_model(spark, data_dir, str(tmp_path))
+    metadata = next(tmp_path.glob("*/forest/metadata/part-*"))
+    metadata.write_text("damaged for this test")
+    with pytest.raises(Exception):
+        model.saved_duration_model(spark, data_dir, str(tmp_path))
+    assert metadata.read_text() == "damaged for this test"
+    assert spark.read.parquet(str(tmp_path / "versions")).count() == 1

@@ -1,6 +1,7 @@
 """Route percentiles against a brute-force rank check, and the forest's
 feature importances."""
 
+import bisect
 import math
 import os
 
@@ -39,3 +40,23 @@ def test_feature_importances_cover_the_ten_features(spark, data_root, tmp_path):
     assert [r["feature"] for r in rows] == FEATURE_COLUMNS
     assert all(r["importance"] >= 0 for r in rows)
     assert abs(sum(r["importance"] for r in rows) - 1.0) < 1e-9
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_station_quantiles_lie_near_their_rank(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    got = {r["start_station_number"]: r for r in batch.duration_quantiles_approx(spark, data_dir).collect()}
+    durations = {}
+    for station, duration in duckdb.sql(
+            f"SELECT start_station_number, duration FROM '{data_dir}/trip_history.parquet' "
+            "WHERE start_station_number IS NOT NULL AND duration IS NOT NULL ORDER BY duration").fetchall():
+        durations.setdefault(station, []).append(duration)
+    assert set(got) == set(durations)
+    for station, values in durations.items():
+        assert got[station]["trips"] == len(values)
+        for p, q in ((0.5, got[station]["p50"]), (0.9, got[station]["p90"])):
+            if len(values) < 100:
+                assert q == values[max(math.ceil(p * len(values)), 1) - 1]
+            else:
+                assert bisect.bisect_left(values, q) - 0.01 * len(values) <= p * len(values)
+                assert bisect.bisect_right(values, q) + 0.01 * len(values) >= p * len(values)
