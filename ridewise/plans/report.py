@@ -1,11 +1,9 @@
 """The batch trip report for one start station or one bike.
 
-The report row is computed in a single scan: one ``groupingSets`` aggregate
-produces the whole-table figures, the per-weekday counts and the per-station
-counts side by side (each partially aggregated before the shuffle), and a
-second, global aggregate folds those few hundred rows into one.  Beside the
-row, the report writes the weekday ranking, the ten busiest start stations
-and the hourly profile as Parquet result tables.
+The trips are scanned once, into sums per weekday, start hour and start station.
+That small table is written, and the report row and three Parquet result tables
+(the weekday ranking, the ten busiest start stations and the hourly profile) are
+derived from it.
 
 Run from the command line over a folder of trip CSV files::
 
@@ -20,8 +18,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewise.functions.dates import weekday_name
-from ridewise.operators import aggregates as A
+from ridewise.functions.arrays import rounded_ratio
+from ridewise.functions.dates import utc_time, weekday_name
 from ridewise.operators import ranking as R
 from ridewise.operators.filters import Moment, in_period
 from ridewise.plans.batch import LONG_TRIP_THRESHOLD, PERIOD_END, PERIOD_START, REPORT_BIKE, REPORT_STATION
@@ -42,42 +40,59 @@ def _busiest(value: str, gid: int) -> Column:
     return F.min_by(F.col(value), F.when(F.col("_gid") == gid, order))
 
 
-def trip_report(trips: DataFrame, key: str, value: str, start: Moment, end: Moment,
-                threshold: int = LONG_TRIP_THRESHOLD, key_rows: str = "station_rows") -> DataFrame:
-    """The one-row report over ``trips`` keyed on ``key == value``."""
+def trip_sums(trips: DataFrame, key: str, value: str, start: Moment, end: Moment, threshold: int) -> DataFrame:
+    """Counts and duration sums per weekday, start hour and start station; the last three
+    counts tell the trips with ``key == value`` from others."""
+    d = F.col("duration")
     matches = F.col(key) == F.lit(value)
-    staged = trips.select(*TRIP_COLUMNS, weekday_name("start_date").alias("weekday"))
-    sets = staged.groupingSets([[], ["weekday"], ["start_station"]], "weekday", "start_station").agg(
-        F.grouping_id().alias("_gid"),
-        F.count(F.lit(1)).alias("_n"),
-        *A.duration_stat_columns(),
-        F.count_if(matches).alias(key_rows),
+    exact = d.cast("decimal(12,0)")
+    return trips.groupBy(weekday_name("start_date").alias("weekday"), utc_time("start_date")[0].alias("hour"),
+                         "start_station").agg(
+        F.count(F.lit(1)).alias("trips"), F.count(d).alias("durations"), F.sum(d).alias("total"),
+        F.sum(exact * exact).alias("squares"), F.min(d).alias("low"), F.max(d).alias("high"),
+        F.count_if(matches).alias("key_rows"),
         F.count_if(matches & in_period("start_date", start, end)).alias("period_rows"),
-        F.count_if((F.col(key) != F.lit(value)) & (F.col("duration") > F.lit(threshold))).alias("long_other_rows"))
+        F.count_if((F.col(key) != F.lit(value)) & (d > F.lit(threshold))).alias("long_other_rows"))
+
+
+def trip_report(sums: DataFrame, key_rows: str = "station_rows") -> DataFrame:
+    """The one-row report over the result of ``trip_sums``."""
+    counts = ["trips", "durations", "total", "squares", "key_rows", "period_rows", "long_other_rows"]
+    sets = sums.groupingSets([[], ["weekday"], ["start_station"]], "weekday", "start_station").agg(
+        F.grouping_id().alias("_gid"), F.sum("trips").alias("_n"), F.min("low").alias("low"),
+        F.max("high").alias("high"), *[F.sum(c).alias(c) for c in counts])
 
     def whole(c: str) -> Column:
-        return F.max(F.when(F.col("_gid") == _ALL, F.col(c))).alias(c)
+        return F.max(F.when(F.col("_gid") == _ALL, F.col(c)))
 
     def count(c: str) -> Column:
         return F.coalesce(whole(c), F.lit(0).cast("long"))
 
+    mean = F.try_divide(whole("total"), whole("durations"))
+    spread = F.greatest(whole("squares").cast("double") - mean * whole("total"), F.lit(0.0))
     weekdays = sets.where((F.col("_gid") != _BY_WEEKDAY) | F.col("weekday").isNotNull())
     return weekdays.agg(
-        count("_n").alias("rows"),
+        count("trips").alias("rows"),
         F.lit(len(TRIP_COLUMNS)).cast("int").alias("columns"),
-        whole("min_duration"), whole("max_duration"), whole("mean_duration"), whole("stddev_duration"),
-        *[count(c).alias(c) for c in (key_rows, "period_rows", "long_other_rows")],
+        whole("low").alias("min_duration"), whole("high").alias("max_duration"), mean.alias("mean_duration"),
+        F.sqrt(F.try_divide(spread, whole("durations") - 1)).alias("stddev_duration"),
+        count("key_rows").alias(key_rows), count("period_rows").alias("period_rows"),
+        count("long_other_rows").alias("long_other_rows"),
         _busiest("weekday", _BY_WEEKDAY).alias("busiest_weekday"),
         _busiest("start_station", _BY_STATION).alias("busiest_start_station"))
 
 
-def write_result_tables(trips: DataFrame, out_dir: str) -> dict[str, str]:
+def write_result_tables(sums: DataFrame, out_dir: str) -> dict[str, str]:
     """Write the weekday ranking, top ten start stations and hourly profile."""
+    def by(key: str) -> DataFrame:
+        return sums.groupBy(key).agg(F.sum("trips").alias("trips"))
+
+    most = F.col("trips").desc()
     tables = {
-        "weekday_ranking": A.trips_by_weekday(trips).orderBy(F.col("trips").desc(),
-                                                             F.col("weekday").asc_nulls_last()),
-        "top_start_stations": R.top_start_stations(trips, 10),
-        "hourly_profile": A.hourly_ride_profile(trips).orderBy("hour"),
+        "weekday_ranking": by("weekday").orderBy(most, F.col("weekday").asc_nulls_last()),
+        "top_start_stations": R.top_k(by("start_station"), [most, F.col("start_station").asc_nulls_last()], 10),
+        "hourly_profile": by("hour").select(
+            "hour", rounded_ratio(F.col("trips"), 24).cast("double").alias("avg_rides")).orderBy("hour"),
     }
     paths = {}
     for name, df in tables.items():
@@ -89,8 +104,12 @@ def write_result_tables(trips: DataFrame, out_dir: str) -> dict[str, str]:
 
 def _run(spark: SparkSession, trips: DataFrame, key: str, value: str, start: Moment, end: Moment,
          threshold: int, key_rows: str, out_dir: str | None) -> DataFrame:
-    write_result_tables(trips, out_dir or run_dir(spark, "trip-report"))
-    return trip_report(trips, key, value, start, end, threshold, key_rows)
+    sums = trip_sums(trips, key, value, start, end, threshold)
+    path = f"{run_dir(spark, 'trip-sums')}/rows"
+    sums.write.parquet(path)
+    sums = spark.read.schema(sums.schema).parquet(path)
+    write_result_tables(sums, out_dir or run_dir(spark, "trip-report"))
+    return trip_report(sums, key_rows)
 
 
 def station_trip_report(spark: SparkSession, data_dir: str, station: str = REPORT_STATION,

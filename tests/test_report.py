@@ -26,3 +26,11 @@ def test_bike_report_counts_exact_label(spark, sf0001):
     row = report.bike_trip_report(spark, sf0001, bike="no-such-bike").collect()[0]
     assert row["bike_rows"] == 0 and row["period_rows"] == 0
     assert row["rows"] == read_trip_history(spark, sf0001).count()
+
+
+def test_report_of_an_empty_table_counts_zero(spark, sf0001, tmp_path):
+    spark.read.parquet(os.path.join(sf0001, "trip_history.parquet")).limit(0).write.parquet(
+        str(tmp_path / "trip_history.parquet"))
+    row = report.station_trip_report(spark, str(tmp_path), out_dir=str(tmp_path / "out")).first()
+    assert [row[c] for c in ("rows", "station_rows", "period_rows", "long_other_rows")] == [0, 0, 0, 0]
+    assert row["mean_duration"] is row["stddev_duration"] is row["busiest_weekday"] is None
