@@ -14,9 +14,9 @@ has fewer words.  Two texts are linked when the sets' intersection is at least
 3. Each bucket sends one edge from each member to its hub, the member that
    shares most buckets, so a bucket of n classes makes n - 1 pairs.
 4. Links that a star cannot show run between members of one bucket that are
-   still in different groups.  Those are paired as well, but only where an upper
-   bound on their similarity, from the shingles that occur in any other
-   unsettled class, allows a link.
+   still in different groups.  Those are paired as well, but only where two upper
+   bounds on their similarity allow a link: one from the shingles that occur in
+   any other unsettled class, one from comparing parity bitmaps of the sets.
 
 A link of similarity 0.75 shares a bucket with probability above 0.99999.
 Null, empty and blank texts have an empty set and stay alone.  Rows that repeat
@@ -39,6 +39,7 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 BINS = 128
 BAND_BINS = 4
+PARITY_WORDS = 16
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BIN_SHIFT = np.uint64(64 - BINS.bit_length() + 1)
@@ -48,6 +49,8 @@ _PROBES = np.argsort(np.random.default_rng(7).random((BINS, BINS)), axis=1)
 
 _SKETCH = (T.StructType().add("n", T.LongType()).add("set_a", T.LongType())
            .add("set_b", T.LongType()).add("bands", T.ArrayType(T.LongType())))
+_FULL_SET = (T.StructType().add("set_a", T.LongType()).add("set_b", T.LongType())
+             .add("shingles", T.ArrayType(T.LongType())).add("parity", T.ArrayType(T.LongType())))
 
 
 def _mix(h: np.ndarray) -> np.ndarray:
@@ -90,6 +93,22 @@ def bands(shingles: np.ndarray) -> np.ndarray:
     return key
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap that holds, per bit, whether an odd number of shingles falls on it.
+
+    Shingles common to two sets cancel out, so the bitmaps of two sets differ in at
+    most as many bits as the sets have shingles that are not common.
+    """
+    bit = (shingles & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64)
+    odd = np.bincount(bit, minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
+def _fingerprint(shingles: np.ndarray) -> tuple[int, int]:
+    raw = shingles.tobytes()
+    return xxhash.xxh64_intdigest(raw) - 2**63, xxhash.xxh64_intdigest(raw, seed=1) - 2**63
+
+
 def _signed_lists(arrays: list[np.ndarray]) -> pa.Array:
     offsets = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
     values = np.concatenate([*arrays, np.empty(0, np.uint64)]).view(np.int64)
@@ -101,20 +120,24 @@ def _sketch(texts: pa.Array) -> pa.Array:
     known, n, a, b, keys = _WordHashes(), [], [], [], []
     for text in texts:
         shingles = shingle_hashes(text.as_py(), known)
-        raw = shingles.tobytes()
+        set_a, set_b = _fingerprint(shingles)
         n.append(len(shingles))
-        a.append(xxhash.xxh64_intdigest(raw) - 2**63)
-        b.append(xxhash.xxh64_intdigest(raw, seed=1) - 2**63)
+        a.append(set_a)
+        b.append(set_b)
         keys.append(bands(shingles) if len(shingles) else shingles)
     return pa.StructArray.from_arrays(
         [pa.array(n, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()),
          _signed_lists(keys)], ["n", "set_a", "set_b", "bands"])
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
-def _shingles(texts: pa.Array) -> pa.Array:
+@F.arrow_udf(_FULL_SET)
+def _full_set(texts: pa.Array) -> pa.Array:
     known = _WordHashes()
-    return _signed_lists([shingle_hashes(text.as_py(), known) for text in texts])
+    sets = [shingle_hashes(text.as_py(), known) for text in texts]
+    a, b = zip(*map(_fingerprint, sets)) if sets else ((), ())
+    return pa.StructArray.from_arrays(
+        [pa.array(a, pa.int64()), pa.array(b, pa.int64()), _signed_lists(sets),
+         _signed_lists([parity(s) for s in sets])], ["set_a", "set_b", "shingles", "parity"])
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -163,8 +186,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         documents.select("doc_id", "text")
         .join(wanted.select("first_id").distinct(),
               F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
-        .select(_sketch("text").alias("s"), _shingles("text").alias("shingles"))
-        .select(F.xxhash64("s.set_a", "s.set_b").alias("node"), "shingles")
+        .select(_full_set("text").alias("s"))
+        .select(F.xxhash64("s.set_a", "s.set_b").alias("node"), "s.shingles", "s.parity")
         .join(central.select("node"), "node", "left_semi")
         .dropDuplicates(["node"]), "sets")
 
@@ -207,8 +230,10 @@ def _unsettled_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame) ->
 
     A shingle found in no other unsettled class can't be part of a common set.
     With s shared shingles in the poorer class, two sets of sizes m and n have
-    a similarity of at most s / (m + n - s).  The largest group of a bucket meets the
-    others there but never itself.
+    a similarity of at most s / (m + n - s).  Two sets whose parity bitmaps differ in
+    d bits have at least d shingles that are not common, hence a similarity of at most
+    (m + n - d) / (m + n + d).  The largest group of a bucket meets the others there
+    but never itself.
     """
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
     placed = members.join(groups.join(sizes, "component"), "node", "left").withColumn(
@@ -226,7 +251,7 @@ def _unsettled_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame) ->
     def reaches(s, total):
         return s * 100 >= (total - s) * SIMILARITY_PERCENT
 
-    rows = placed.join(shared, "node")
+    rows = placed.join(shared.join(sets.select("node", "parity"), "node"), "node")
     least = rows.groupBy("bucket").agg(F.min("n").alias("least"))
     rows = (rows.join(least, "bucket")
             .filter(reaches(F.col("s"), F.col("n") + F.col("least"))).drop("least"))
@@ -235,9 +260,13 @@ def _unsettled_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame) ->
              .filter("low != largest").select("bucket", "largest"))
     rows = keep(rows.join(still, "bucket"), "unsettled")
     left, right = rows.filter("group != largest").alias("l"), rows.alias("r")
+    total = F.col("l.n") + F.col("r.n")
+    differ = sum(F.bit_count(F.col("l.parity")[i].bitwiseXOR(F.col("r.parity")[i]))
+                 for i in range(PARITY_WORDS))
     return (left.join(right, (F.col("l.bucket") == F.col("r.bucket"))
                       & (F.col("l.group") < F.col("r.group"))
-                      & reaches(F.least("l.s", "r.s"), F.col("l.n") + F.col("r.n")))
+                      & reaches(F.least("l.s", "r.s"), total)
+                      & ((total - differ) * 100 >= (total + differ) * SIMILARITY_PERCENT))
             .select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct())
 
 

@@ -52,6 +52,17 @@ def test_groups_equal_all_pairs(spark, documents):
     assert sorted(r.doc_id for r in left.collect()) == [i for i, g in enumerate(group) if g == i]
 
 
+def test_parity_never_overstates_the_difference():
+    hashes = near_duplicates.shingle_hashes
+    for i in range(40):
+        text = prose(i, 10 + 40 * i)
+        a, b = (hashes(t, near_duplicates._WordHashes()) for t in (text, edited(text, range(0, i // 2, 2))))
+        bits = near_duplicates.parity(a) ^ near_duplicates.parity(b)
+        differ = sum(int(x).bit_count() for x in bits)
+        assert differ <= len(set(a.tolist()) ^ set(b.tolist()))
+        assert (differ > 0) == (i > 1)
+
+
 def test_components_of_a_chain(spark):
     pairs = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 60), (60, 50), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in connected_components(pairs).collect()}
