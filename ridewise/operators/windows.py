@@ -101,14 +101,22 @@ def leaderboard_from_counts(counts: DataFrame, n: int) -> DataFrame:
     return grouped.select("window_start", "window_end", names.alias("stations"), values.alias("counts"))
 
 
-def window_leaderboard(df: DataFrame, n: int = 5, time_col: str = "start_date", length: str = "20 seconds",
-                       slide: str = "10 seconds") -> DataFrame:
-    """Per window, the top ``n`` start station names by trip count (batch form).
+def window_leaders(counts: DataFrame, n: int) -> DataFrame:
+    """Per window, the lists of its top ``n`` stations, from trips per window and station.
 
-    Station counts are ranked per window with ``row_number``, which Spark plans
-    as a per-partition group limit before the final window, so only ``n`` rows
-    per window reach the list building step.
+    Stations are ranked with ``row_number``, which Spark plans as a per-partition
+    group limit before the final window, so only ``n`` rows per window reach the
+    list building step.
     """
+    ranked = counts.withColumn("r", F.row_number().over(
+        Window.partitionBy("window_start", "window_end")
+        .orderBy(F.col("trips").desc(), F.col("start_station").asc_nulls_last())))
+    return leaderboard_from_counts(ranked.where(F.col("r") <= n).drop("r"), n)
+
+
+def window_leaderboard(df: DataFrame, n: int = 5, time_col: str = "start_date", length: str = "20 seconds",
+                       slide: str = "10 seconds") -> DataFrame:
+    """Per window, the top ``n`` start station names by trip count (batch form)."""
     if n < 1:
         raise ValueError("n must be at least 1")
     counts = (timed(df, time_col)
@@ -116,10 +124,7 @@ def window_leaderboard(df: DataFrame, n: int = 5, time_col: str = "start_date",
               .agg(F.count(F.lit(1)).alias("trips"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "start_station", "trips"))
-    ranked = counts.withColumn("r", F.row_number().over(
-        Window.partitionBy("window_start", "window_end")
-        .orderBy(F.col("trips").desc(), F.col("start_station").asc_nulls_last())))
-    return leaderboard_from_counts(ranked.where(F.col("r") <= n).drop("r"), n)
+    return window_leaders(counts, n)
 
 
 def window_labels(df: DataFrame, time_col: str = "start_date", length: str = "20 seconds",

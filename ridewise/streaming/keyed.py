@@ -6,12 +6,12 @@ nothing else: together with the query checkpoint this gives exactly-once
 upserts on plain Parquet.  Readers see the latest row per key, the one from
 the highest batch, with one aggregate that shuffles by key.
 
-So that reads do not grow with the age of a stream, every ``compact_every``
-batches the latest rows are written once more as a snapshot, and a marker
-row is appended after the snapshot has committed.  Readers start from the
-newest marked snapshot and add only later batches; partition pruning skips
-the older batch folders, which stay on disk untouched until a retention job
-removes them.
+Every ``compact_every`` batches, a period, share a folder.  When a period ends,
+the latest rows are written once more as a snapshot, and a marker row is
+appended after the snapshot has committed.  Readers open the newest marked
+snapshot and the one period after it, so they never list older batches, which
+stay on disk untouched until a retention job removes them.  What still grows is
+one small marker file per period.
 """
 
 from __future__ import annotations
@@ -41,10 +41,15 @@ class KeyedTable:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one micro-batch, replacing an earlier attempt of
         it, and compact when the batch closes a compaction period."""
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
-        if self.compact_every and batch_id > 0 and (batch_id + 1) % self.compact_every == 0:
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
+            f"{self.period(batch_id)}/{BATCH}={batch_id}")
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact(rows.sparkSession, batch_id)
 
+    def period(self, batch_id: int) -> str:
+        """The folder of the batches between two snapshots."""
+        return f"{self.path}/period={batch_id // self.compact_every if self.compact_every else 0}"
+
     def snapshot_upto(self, spark: SparkSession, before: int | None = None) -> int | None:
         """The last batch folded into the newest committed snapshot (below ``before``)."""
         try:
@@ -71,13 +76,13 @@ class KeyedTable:
         carry the snapshot's last batch) and the batches after it, optionally
         only up to, not including, batch ``before``."""
         stored = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
+        upto = self.snapshot_upto(spark, before if snapshot_before is None else snapshot_before)
         try:
-            df = spark.read.schema(stored).parquet(self.path)
+            df = spark.read.schema(stored).parquet(self.period(0 if upto is None else upto + 1))
         except AnalysisException:
             df = spark.createDataFrame([], stored)
         if before is not None:
             df = df.where(F.col(BATCH) < before)
-        upto = self.snapshot_upto(spark, before if snapshot_before is None else snapshot_before)
         if upto is None:
             return df
         base = spark.read.schema(self.schema).parquet(f"{self.snapshots}/upto={upto}")

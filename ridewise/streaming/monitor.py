@@ -9,32 +9,36 @@ state of windows older than it, at the price of ignoring records that arrive
 later.  Sessions from ``build_session`` keep that state in the RocksDB
 state store, off the executor heap.
 
-Leaderboards keep no list of trips: they merge the groups a micro-batch
-changed with the previous leaders, which is exact because counts only grow,
-so a group that was not a leader and did not change cannot become one.
+The top station windows merge the groups a micro-batch changed with the
+previous leaders, which is exact because counts only grow, so a group that was
+not a leader and did not change cannot become one.  Leaderboards per window are
+written once, when the window closes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewise.functions.arrays import ranked_arrays
 from ridewise.functions.messages import decode_permissive, decode_strict
 from ridewise.operators import windows as W
 from ridewise.plans.messages import DECODE_MESSAGES_PERMISSIVE_SQL, DECODE_MESSAGES_STRICT_SQL
+from ridewise.session import run_dir
 from ridewise.sources.tables import read_watchlist
 from ridewise.sources.watchlist import watchlist_trips
 from ridewise.streaming.keyed import COMPACT_EVERY, KeyedTable
 from ridewise.streaming.runner import (emit_final, emit_updates, job_dir, run_to_end, start, with_arrival_time,
                                       with_lateness)
-from ridewise.streaming.topic import topic_records
+from ridewise.streaming.topic import replay_slices, stage_in_order, topic_records
 
 TIME = "timestamp"
 STATS_KEYS = ["start_station", "start_date", "end_date"]
 WATCHLIST_KEYS = ["start_station_number", "window_start", "window_end"]
 BOARD_KEYS = ["window_start", "window_end"]
 
+# Trip records arrive up to 20 minutes late; leaderboards wait a little longer.
+BOARD_LATENESS = "30 minutes"
+
 
 def _watermarked(records: DataFrame, lateness: str | None) -> DataFrame:
     return with_lateness(records, TIME, lateness)
@@ -104,16 +108,23 @@ def top_station_windows_stream(spark: SparkSession, data_dir: str, n: int = 10,
     return table.latest(spark).orderBy(*_board_order()).limit(n or 5)
 
 
+def start_station_monitor(records: DataFrame, folder: str, trigger: dict | None = None):
+    """Start the station statistics and the top windows side by side on any record stream.
+
+    Returns (query, table) of both; ``run_to_end`` on the queries stops both when one fails.
+    """
+    return (station_stats_query(records, f"{folder}/stats", trigger=trigger),
+            top_windows_query(records, f"{folder}/top", trigger=trigger))
+
+
 def station_monitor_stream(spark: SparkSession, data_dir: str, output: str | None = None,
                            files_per_trigger: int | None = None) -> DataFrame:
     """Station window statistics and top station-window counts fed side by
     side from one topic, each query with its own checkpoint; one row per
     result table with its folder and row count."""
     folder = output or job_dir(spark, data_dir, "station-monitor")
-    stats_q, stats = station_stats_query(
-        topic_records(spark, data_dir, files_per_trigger=files_per_trigger), f"{folder}/stats")
-    top_q, top = top_windows_query(
-        topic_records(spark, data_dir, files_per_trigger=files_per_trigger), f"{folder}/top")
+    records = topic_records(spark, data_dir, files_per_trigger=files_per_trigger)
+    (stats_q, stats), (top_q, top) = start_station_monitor(records, folder)
     run_to_end(stats_q, top_q)
     sizes = [t.latest(spark).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(name).alias("result"), F.lit(t.path).alias("path"), "rows") for name, t in
@@ -148,59 +159,64 @@ def watchlist_window_stats_stream(spark: SparkSession, data_dir: str, output: st
 # ------------------------------------------------------ window leaderboards
 
 def leaderboard_query(records: DataFrame, folder: str, n: int = 5, length: str = "20 seconds",
-                      slide: str = "10 seconds", lateness: str | None = None, trigger: dict | None = None,
+                      slide: str = "10 seconds", lateness: str = BOARD_LATENESS, trigger: dict | None = None,
                       compact_every: int = COMPACT_EVERY):
-    """Start the per-window leaderboard of start stations by record count."""
+    """Start the per-window leaderboard of start stations by record count.
+
+    A window is written once, when the newest record is ``lateness`` past its end.
+    """
     if n < 1:
         raise ValueError("n must be at least 1")
-    rows = _watermarked(decode_strict(records), lateness)
+    rows = with_lateness(decode_strict(records), TIME, lateness)
     counts = (rows.groupBy(W.sliding_window(TIME, length, slide).alias("w"), "start_station")
-              .agg(F.count(F.lit(1)).alias("trips"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "start_station", "trips"))
-    spark = records.sparkSession
-    board_schema = W.leaderboard_from_counts(spark.createDataFrame([], counts.schema), n).schema
-    table = KeyedTable(f"{folder}/table", BOARD_KEYS, board_schema, compact_every)
+              .agg(F.count(F.lit(1)).alias("trips")))
+    schema = W.window_leaders(_window_counts(records.sparkSession.createDataFrame([], counts.schema)), n).schema
+    table = KeyedTable(f"{folder}/table", BOARD_KEYS, schema, compact_every)
 
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        touched = changed.select(*BOARD_KEYS).distinct()
-        before = table.latest(changed.sparkSession, before=batch_id).join(touched, BOARD_KEYS, "left_semi")
-        leaders = before.select(*BOARD_KEYS, F.posexplode(F.arrays_zip("stations", "counts")).alias("p", "e")) \
-            .select(*BOARD_KEYS, F.col("e.stations").alias("start_station"), F.col("e.counts").cast("long")
-                    .alias("trips"))
-        current = (leaders.unionByName(changed)
-                   .groupBy(*BOARD_KEYS, F.col("start_station")).agg(F.max("trips").alias("trips")))
-        ranked = current.withColumn("r", F.row_number().over(
-            Window.partitionBy(*BOARD_KEYS).orderBy(F.col("trips").desc(), F.col("start_station").asc_nulls_last())))
-        table.write(W.leaderboard_from_counts(ranked.where(F.col("r") <= n).drop("r"), n), batch_id)
+    def write(closed: DataFrame, batch_id: int) -> None:
+        table.write(W.window_leaders(_window_counts(closed), n), batch_id)
 
-    writer = emit_updates(counts).foreachBatch(merge)
-    return start(writer, f"{folder}/checkpoint", trigger), table
+    return start(emit_final(counts).foreachBatch(write), f"{folder}/checkpoint", trigger), table
+
+
+def _window_counts(counts: DataFrame) -> DataFrame:
+    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                         "start_station", "trips")
+
+
+def open_leaderboards(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """Leaderboards so far of the windows that a stopped query has not closed,
+    read from its saved state."""
+    state = spark.read.format("statestore").load(f"{folder}/checkpoint")
+    counts = state.select("key.*", "value.*").toDF("w", "start_station", "trips")
+    return W.window_leaders(_window_counts(counts), n)
 
 
 def window_leaderboard_stream(spark: SparkSession, data_dir: str, n: int = 5, output: str | None = None,
                               files_per_trigger: int | None = None) -> DataFrame:
     """Per 20 s window sliding 10 s of record time, the top ``n`` start
-    station names by record count as aligned name and count lists."""
-    folder = output or job_dir(spark, data_dir, f"window-leaderboard-{n}")
+    station names by record count as aligned name and count lists.
+
+    The end of the replay closes the windows that are still open."""
+    folder = output or job_dir(spark, data_dir, f"closed-leaderboard-{n}")
     query, table = leaderboard_query(topic_records(spark, data_dir, files_per_trigger=files_per_trigger),
                                      folder, n)
     run_to_end(query)
-    return table.latest(spark)
+    return table.latest(spark).unionByName(open_leaderboards(spark, folder, n))
 
 
 # ------------------------------------------- watermarked and wall-clock forms
 
 def closed_window_stats(spark: SparkSession, data_dir: str, output: str | None = None,
-                        lateness: str = "1 minute", files_per_trigger: int | None = None) -> DataFrame:
+                        lateness: str = "1 minute") -> DataFrame:
     """Station window statistics (60 s sliding 20 s) emitted once per window
     when the watermark passes its end, appended to a Parquet table.
 
     Records later than ``lateness`` behind the newest record seen are dropped,
     and windows still open when the replay ends are not emitted yet.
     """
-    folder = output or job_dir(spark, data_dir, "closed-window-stats")
-    records = topic_records(spark, data_dir, files_per_trigger=files_per_trigger)
+    folder = output or run_dir(spark, "closed-window-stats")
+    records = replay_slices(spark, stage_in_order(spark, data_dir, f"{folder}/topic"))
     stats = W.station_window_stats(with_lateness(decode_permissive(records), TIME, lateness), TIME)
     writer = emit_final(stats).format("parquet").option("path", f"{folder}/table")
     run_to_end(start(writer, f"{folder}/checkpoint"))
@@ -208,13 +224,13 @@ def closed_window_stats(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def watermarked_window_counts(spark: SparkSession, data_dir: str, output: str | None = None,
-                              lateness: str = "1 minute", length: str = "60 seconds", slide: str = "20 seconds",
-                              files_per_trigger: int | None = None) -> DataFrame:
+                              lateness: str = "1 minute", length: str = "60 seconds", slide: str = "20 seconds"
+                              ) -> DataFrame:
     """Records per start station and window of record time, dropping records
     that arrive more than ``lateness`` behind the newest one; state of windows
     behind the watermark is dropped."""
-    folder = output or job_dir(spark, data_dir, "watermarked-window-counts")
-    records = decode_permissive(topic_records(spark, data_dir, files_per_trigger=files_per_trigger))
+    folder = output or run_dir(spark, "watermarked-window-counts")
+    records = decode_permissive(replay_slices(spark, stage_in_order(spark, data_dir, f"{folder}/topic")))
     counts = W.station_window_counts(with_lateness(records, TIME, lateness), TIME, length, slide)
     table = KeyedTable(f"{folder}/table", STATS_KEYS, counts.schema)
     writer = emit_updates(counts).foreachBatch(_upsert_into(table))

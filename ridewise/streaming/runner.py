@@ -34,11 +34,13 @@ def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None
 
 
 def run_to_end(*queries: StreamingQuery) -> None:
-    """Wait for queries started with ``availableNow``; a failed query raises."""
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+    """Wait until all queries have ended; the first that fails stops the others and raises."""
+    try:
+        while not all([q.awaitTermination(1) for q in queries]):
+            pass
+    finally:
+        for q in queries:
+            q.stop()
 
 
 def with_arrival_time(stream: DataFrame, column: str = "processed_at") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewise.schema import LIVE_TOPIC, MESSAGE_SCHEMA
-from ridewise.sources.tables import live_messages, table_path
+from ridewise.sources.tables import live_messages, read_trip_messages, table_path
 
 
 def _as_glob(path: str) -> str:
@@ -37,6 +37,30 @@ def replay_stream(spark: SparkSession, path: str, topic: str = LIVE_TOPIC,
     return live_messages(_typed(reader.parquet(_as_glob(path))), topic)
 
 
+def stage_in_order(spark: SparkSession, data_dir: str, folder: str, steps: int = 8) -> str:
+    """Store the ``trip_messages`` of a data folder as ``steps`` slices in offset order.
+
+    Each slice holds the same share of every partition, so partitions keep pace.
+
+    Replayed a slice at a time, the topic shows its late records as late, which one
+    large micro-batch cannot.  Raises if ``folder`` holds slices already, as they would
+    be replayed twice.  Returns the glob that ``replay_slices`` reads.
+    """
+    records = read_trip_messages(spark, data_dir)
+    ends = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end"))
+    placed = records.join(ends, ["topic", "partition"]).withColumn(
+        "step", F.floor(F.col("offset") * steps / F.col("end")))
+    for i in range(steps):
+        placed.where(F.col("step") == i).select(*records.columns).coalesce(1).write.parquet(f"{folder}/slice={i:04d}")
+    return f"{folder}/slice=*"
+
+
+def replay_slices(spark: SparkSession, slices: str, topic: str = LIVE_TOPIC) -> DataFrame:
+    """The slices of ``stage_in_order`` as a stream, one per micro-batch."""
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1)
+    return live_messages(_typed(reader.parquet(slices)), topic)
+
+
 def topic_records(spark: SparkSession, data_dir: str, topic: str = LIVE_TOPIC,
                   files_per_trigger: int | None = None) -> DataFrame:
     """The ``trip_messages`` records of a data folder replayed as a stream."""
@@ -44,11 +68,16 @@ def topic_records(spark: SparkSession, data_dir: str, topic: str = LIVE_TOPIC,
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str = LIVE_TOPIC,
-                 starting_offsets: str = "earliest") -> DataFrame:
+                 starting_offsets: str = "earliest", group_prefix: str | None = None,
+                 records_per_trigger: int = 50_000_000) -> DataFrame:
     """A Kafka topic as a stream of records, from ``starting_offsets`` on.
 
+    ``records_per_trigger`` bounds one micro-batch; what exceeds it waits for the next.
     Needs Spark's Kafka connector on the classpath.
     """
-    df = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-          .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
-    return _typed(df.withColumnRenamed("timestampType", "timestamp_type"))
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic).option("startingOffsets", starting_offsets)
+              .option("maxOffsetsPerTrigger", records_per_trigger))
+    if group_prefix:
+        reader = reader.option("groupIdPrefix", group_prefix)
+    return _typed(reader.load().withColumnRenamed("timestampType", "timestamp_type"))

@@ -1,16 +1,22 @@
 """The live monitors end with the same result as DuckDB over every record,
 whether the topic arrives in one batch, file by file, or across a restart."""
 
+import datetime as dt
+import glob
+import json
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ridewise.functions.messages import decode_permissive
+from ridewise.schema import MESSAGE_SCHEMA, TRIP_HEADERS
 from ridewise.sources.tables import read_trip_messages, read_watchlist
 from ridewise.streaming import monitor as M
+from ridewise.streaming.keyed import KeyedTable
 from ridewise.streaming.runner import console_sink, emit_snapshot, run_to_end, start
-from ridewise.streaming.topic import replay_stream
+from ridewise.streaming.topic import replay_stream, stage_in_order, topic_records
 from tests.compare import assert_same
 
 STREAMS = [
@@ -52,7 +58,8 @@ def test_restart_keeps_every_record_once(spark, data_root, tmp_path):
     def run():
         q1, stats = M.station_stats_query(replay_stream(spark, topic_dir, files_per_trigger=1), out)
         q2, top = M.top_windows_query(replay_stream(spark, topic_dir, files_per_trigger=1), top_out, 10)
-        q3, board = M.leaderboard_query(replay_stream(spark, topic_dir, files_per_trigger=1), board_out, 5)
+        q3, board = M.leaderboard_query(replay_stream(spark, topic_dir, files_per_trigger=1), board_out, 5,
+                                         lateness="10 days")
         q4, watch = M.watchlist_stats_query(replay_stream(spark, topic_dir, files_per_trigger=1), watchlist,
                                             watch_out)
         run_to_end(q1, q2, q3, q4)
@@ -67,10 +74,28 @@ def test_restart_keeps_every_record_once(spark, data_root, tmp_path):
     top_rows = top.latest(spark).orderBy(F.col("popularity_count").desc(), F.col("start_station").asc_nulls_last(),
                                          "start_date").limit(10)
     assert_same(top_rows, M.TOP_STATION_WINDOWS_STREAM_SQL, data_dir)
-    assert_same(board.latest(spark), M.WINDOW_LEADERBOARD_STREAM_SQL, data_dir)
+    boards = board.latest(spark).unionByName(M.open_leaderboards(spark, board_out))
+    assert_same(boards, M.WINDOW_LEADERBOARD_STREAM_SQL, data_dir)
     assert_same(watch.latest(spark), M.WATCHLIST_WINDOW_STATS_STREAM_SQL, data_dir)
 
 
+def test_leaderboards_are_written_once(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "odd")
+    records = read_trip_messages(spark, data_dir)
+    first_time = records.agg(F.min(F.unix_seconds("timestamp"))).first()[0]
+    part = F.floor((F.unix_seconds("timestamp") - first_time) / (7 * 3600))  # 36 hours in six parts
+    for first, last in ((0, 3), (3, 6)):  # the second part arrives after a restart
+        for i in range(first, last):
+            _append(records.where(part == i), str(tmp_path / "topic"), 1)
+        query, board = M.leaderboard_query(replay_stream(spark, str(tmp_path / "topic"), files_per_trigger=1),
+                                           str(tmp_path / "b"))
+        run_to_end(query)
+    written = board.history(spark)
+    assert written.count() == written.select(*M.BOARD_KEYS).distinct().count() > 0
+    boards = written.drop("batch").unionByName(M.open_leaderboards(spark, str(tmp_path / "b")))
+    assert_same(boards, M.WINDOW_LEADERBOARD_STREAM_SQL, data_dir)
+
+
 def test_rerun_after_end_changes_nothing(spark, data_root, tmp_path):
     data_dir = os.path.join(data_root, "odd")
     out = str(tmp_path / "stats")
@@ -89,20 +114,60 @@ def test_station_monitor_feeds_both_tables(spark, data_root, tmp_path):
     assert rows["station_window_stats"] == expected
 
 
-def test_watermarked_counts_never_exceed_full_counts(spark, data_root, tmp_path):
-    data_dir = os.path.join(data_root, "odd")
-    marked = M.watermarked_window_counts(spark, data_dir, output=str(tmp_path / "w"))
-    counts = marked.groupBy().agg(F.sum("popularity_count").alias("n")).first()["n"]
-    records = read_trip_messages(spark, data_dir).where(F.col("topic") == "trips-live").count()
-    # every kept record lies in three windows; late records may only be dropped
-    assert counts <= 3 * records
+@pytest.fixture
+def late_topic(spark, tmp_path):
+    """Made-up records, one every 20 s at one station, then one 30 s late and one 10 min late."""
+    start = dt.datetime(2024, 5, 1, 12, 0)
+    seconds = [*range(0, 1600, 20), 1550, 980]
+    value = json.dumps({**dict.fromkeys(TRIP_HEADERS, ""), "Duration": 60, "Start station": "Made Up", "ts": 1})
+    rows = [("trips-live", 0, i, start + dt.timedelta(seconds=s), 0, None, bytearray(value.encode()))
+            for i, s in enumerate(seconds)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "in/trip_messages.parquet"))
+    return str(tmp_path / "in")
+
+
+def test_watermarked_counts_drop_only_late_records(spark, late_topic, tmp_path):
+    # 82 records lie in three windows each; only the one ten minutes late is dropped
+    slices = stage_in_order(spark, late_topic, str(tmp_path / "slices"), steps=41)
+    assert len(glob.glob(slices)) == 41
+    counts = M.watermarked_window_counts(spark, late_topic, output=str(tmp_path / "w"))
+    assert counts.agg(F.sum("popularity_count")).first()[0] == 3 * 81
 
 
-def test_closed_windows_are_emitted_once(spark, data_root, tmp_path):
+def test_closed_windows_are_emitted_once(spark, late_topic, tmp_path):
+    closed = M.closed_window_stats(spark, late_topic, output=str(tmp_path / "c"))
+    rows = closed.select("start_date", "start_station_count").collect()
+    assert len(rows) == len({r["start_date"] for r in rows}) > 60
+    assert sum(r["start_station_count"] == 3 for r in rows) >= len(rows) - 3
+
+
+def test_monitor_runs_at_a_fixed_cadence(spark, data_root, tmp_path):
     data_dir = os.path.join(data_root, "odd")
-    closed = M.closed_window_stats(spark, data_dir, output=str(tmp_path / "c"))
-    keys = closed.groupBy("start_station", "start_date", "end_date").count()
-    assert keys.where(F.col("count") > 1).count() == 0
+    started = M.start_station_monitor(topic_records(spark, data_dir), str(tmp_path / "m"),
+                                      {"processingTime": "1 second"})
+    for query, _ in started:
+        query.processAllAvailable()
+        assert query.isActive
+        query.stop()
+    assert_same(started[0][1].latest(spark), M.STATION_WINDOW_STATS_STREAM_SQL, data_dir)
+
+
+def test_first_failure_stops_the_other_queries(spark, data_root, tmp_path):
+    records = topic_records(spark, os.path.join(data_root, "odd"))
+    live = start(records.writeStream.format("noop"), str(tmp_path / "a"), {"processingTime": "1 second"})
+    broken = start(records.select(F.raise_error(F.lit("made up"))).writeStream.format("noop"), str(tmp_path / "b"))
+    with pytest.raises(StreamingQueryException):
+        run_to_end(live, broken)
+    assert not live.isActive
+
+
+def test_reads_list_only_the_current_period(spark, tmp_path):
+    table = KeyedTable(str(tmp_path / "kt"), ["k"], spark.range(0).selectExpr("id k", "id v").schema, compact_every=10)
+    for i in range(35):
+        table.write(spark.range(i, i + 2, numPartitions=1).selectExpr("id k", f"{i}L v"), i)
+    files = table.history(spark).inputFiles()
+    assert {f.split("batch=")[1].split("/")[0] for f in files if "batch=" in f} == {"30", "31", "32", "33", "34"}
+    assert {r["k"]: r["v"] for r in table.latest(spark).collect()} == {**{i: i for i in range(35)}, 35: 34}
 
 
 def test_processing_time_windows_are_twenty_seconds_long(spark, data_root, tmp_path):
@@ -132,7 +197,7 @@ def test_compacted_monitors_match_uncompacted(spark, data_root, tmp_path):
 
     q1, stats = M.station_stats_query(stream(), str(tmp_path / "s"), compact_every=2)
     q2, top = M.top_windows_query(stream(), str(tmp_path / "t"), 10, compact_every=2)
-    q3, board = M.leaderboard_query(stream(), str(tmp_path / "b"), 5, compact_every=3)
+    q3, board = M.leaderboard_query(stream(), str(tmp_path / "b"), 5, lateness="10 days", compact_every=3)
     q4, watch = M.watchlist_stats_query(stream(), watchlist, str(tmp_path / "w"), compact_every=2)
     run_to_end(q1, q2, q3, q4)
     assert stats.snapshot_upto(spark) is not None
@@ -141,13 +206,13 @@ def test_compacted_monitors_match_uncompacted(spark, data_root, tmp_path):
     top_rows = top.latest(spark).orderBy(F.col("popularity_count").desc(), F.col("start_station").asc_nulls_last(),
                                          "start_date").limit(10)
     assert_same(top_rows, M.TOP_STATION_WINDOWS_STREAM_SQL, data_dir)
-    assert_same(board.latest(spark), M.WINDOW_LEADERBOARD_STREAM_SQL, data_dir)
+    boards = board.latest(spark).unionByName(M.open_leaderboards(spark, str(tmp_path / "b")))
+    assert_same(boards, M.WINDOW_LEADERBOARD_STREAM_SQL, data_dir)
     assert_same(watch.latest(spark), M.WATCHLIST_WINDOW_STATS_STREAM_SQL, data_dir)
 
 
 def test_replayed_batch_rewrites_its_snapshot(spark, tmp_path):
     from pyspark.sql import types as T
-    from ridewise.streaming.keyed import KeyedTable
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
     table = KeyedTable(str(tmp_path / "kt"), ["k"], schema, compact_every=2)
     batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 3), (None, 1)], [("b", 4)], [("a", 5)]]
