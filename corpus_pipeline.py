@@ -19,7 +19,7 @@ from ridewise.llm.tables import keep, read
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that fail the base rules or consist of common lines."""
+    """Removes common lines, and documents that fail the base rules or keep too little."""
     return good_documents(docs)
 
 

@@ -1,15 +1,15 @@
 """Quality rules: line frequency across documents, and repetition within one.
 
-A line that most documents of one source carry is furniture of that source, not
-prose.  Lines are compared by the hash of their lower-cased, trimmed form.  Each
-distinct text of a source counts once, so copies of a good text don't make its
-own lines look common.  Lines above the limit are removed, and a document that
-keeps too little of its words is rejected, as is one that fails the base rules:
-fewer than 10 words, or over 20 % of its words in five-word runs that it repeats.
+A line that stands in many otherwise different texts is page furniture, not prose, and
+is removed.  Lines are compared by the hash of their lower-cased, trimmed form.  Copies
+and near copies of a text share all their lines, which doesn't make those common: texts
+count as different by their smallest hash of a five-word run, which near copies mostly
+share.  A document that keeps too few of its words is rejected, as is one that fails the
+base rules: fewer than 10 words, or over 20 % of its words in five-word runs that it
+repeats.
 
 Words are what ASCII white space separates.  A null or empty text has no words,
-so it is rejected.  Documents without a source form a source of their own.
-Repeated rows get the same verdict.  Everything runs as built-in column functions.
+so it is rejected.  Repeated rows get the same verdict.  Everything runs as built-in column functions.
 """
 
 from __future__ import annotations
@@ -22,9 +22,10 @@ from ridewise.llm.tables import keep, let, read
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 RUN_WORDS = 5
-#: A line is common if at least this share, and this many, of a source's distinct texts hold it.
-COMMON_SHARE = 0.5
+#: A line is common if so many different texts hold it, and they are this share of its
+#: distinct texts at least; of near copies, about a seventh differ.
 COMMON_DOCUMENTS = 10
+LEAST_DIFFERENT = 0.25
 #: A document is depleted if less than this share of its words is left.
 LEAST_LEFT = 0.3
 
@@ -38,7 +39,14 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
 
 
-def _repeated_words(words: Column) -> Column:
+def _runs(words: Column) -> Column:
+    """Hashes of all five-word runs; a shorter text is one run."""
+    return F.when(F.size(words) <= RUN_WORDS, F.array(F.xxhash64(words))).otherwise(F.transform(
+        F.sequence(F.lit(0), F.size(words) - RUN_WORDS),
+        lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(RUN_WORDS)])))
+
+
+def _repeated_words(runs: Column) -> Column:
     """How many words lie in runs of five that occur at least twice."""
     def covered(runs: Column) -> Column:
         by_hash = F.sort_array(F.transform(runs, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
@@ -52,11 +60,7 @@ def _repeated_words(words: Column) -> Column:
             lambda a, i: F.struct((a["n"] + F.least(F.lit(RUN_WORDS), i - a["last"])).alias("n"),
                                   i.alias("last")), lambda a: a["n"])
 
-    runs = F.transform(
-        F.sequence(F.lit(0), F.size(words) - RUN_WORDS),
-        lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(RUN_WORDS)]))
-    return F.when(F.size(words) <= RUN_WORDS, 0).otherwise(let(runs, lambda r: F.when(
-        F.size(F.array_distinct(r)) == F.size(r), 0).otherwise(covered(r))))
+    return F.when(F.size(F.array_distinct(runs)) == F.size(runs), 0).otherwise(covered(runs))
 
 
 def _lines(text: Column) -> Column:
@@ -67,71 +71,91 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.lower(F.btrim(line)))
 
 
-def common_lines(documents: DataFrame) -> DataFrame:
-    """One row per source that has common lines: source and their hashes.
+def _facts(documents: DataFrame) -> DataFrame:
+    """Per row: its hash, its text's hash and mark, its distinct lines and its counts."""
+    text = F.coalesce("text", F.lit(""))
+
+    def without(characters: str) -> Column:
+        return F.char_length(F.translate(text, characters, "")).cast("long")
+
+    def of_words(words: Column) -> Column:
+        return let(_runs(words), lambda runs: F.struct(
+            F.size(words).cast("long").alias("n_words"), F.array_min(runs).alias("mark"),
+            _repeated_words(runs).cast("long").alias("n_repeat_words")))
 
-    A source has at most (mean lines of a text / COMMON_SHARE) of them.
-    """
-    rows = documents.select("source", F.xxhash64("text").alias("text_hash"), F.array_distinct(
-        F.transform(_lines(F.col("text")), _line_hash)).alias("lines"))
-    texts = rows.groupBy("source").agg(F.count_distinct("text_hash").alias("texts")).select(
-        F.col("source").alias("of"), "texts")
     return keep(
-        rows.select("source", "text_hash", F.explode("lines").alias("line"))
-        .groupBy("source", "line").agg(F.count_distinct("text_hash").alias("holders"))
-        .filter(F.col("holders") >= COMMON_DOCUMENTS)
-        .join(texts, F.col("source").eqNullSafe(F.col("of")))
-        .filter(F.col("holders") >= F.col("texts") * COMMON_SHARE)
-        .groupBy("source").agg(F.collect_list("line").alias("common")), "common-lines")
+        documents.select(
+            _row_hash().alias("row"), F.xxhash64("text").alias("text_hash"),
+            let(words_of(text), of_words).alias("w"), without(SPACES).alias("word_chars"),
+            (F.char_length(text) - without(SYMBOLS)).alias("n_symbols"),
+            let(_lines(text), lambda x: F.struct(
+                (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+                F.array_distinct(F.transform(x, _line_hash)).alias("hashes"))).alias("l"))
+        .select("row", "text_hash", "w.mark", F.col("l.hashes").alias("lines"), F.struct(
+            "w.n_words", "word_chars", "n_symbols", "l.n_dup_lines", "w.n_repeat_words").alias("counts")),
+        "line-facts")
 
 
-def with_verdict(documents: DataFrame) -> DataFrame:
-    """``documents`` with the struct ``_quality``: the counts, base_failed and kept."""
-    common = common_lines(documents).select(F.col("source").alias("_of"), F.col("common").alias("_common"))
-    text = F.coalesce("text", F.lit(""))
-    words, lines = words_of(text), _lines(text)
+def _row_hash() -> Column:
+    return F.xxhash64("doc_id", "source", "text")
+
+
+def common_lines(facts: DataFrame) -> DataFrame:
+    """Hashes of the lines that many different texts hold."""
+    return keep(
+        facts.select(F.explode("lines").alias("common"), "mark", "text_hash").distinct()
+        .groupBy("common", "mark").agg(F.count("*").alias("texts"))
+        .groupBy("common").agg(F.count("*").alias("different"), F.sum("texts").alias("texts"))
+        .filter((F.col("different") >= COMMON_DOCUMENTS)
+                & (F.col("different") >= F.col("texts") * LEAST_DIFFERENT))
+        .select("common"), "common-lines")
 
-    def without(characters: str) -> Column:
-        return F.char_length(F.translate(text, characters, "")).cast("long")
 
-    in_common = F.when(F.col("_common").isNull(), 0).otherwise(F.aggregate(
-        F.filter(lines, lambda x: F.array_contains("_common", _line_hash(x))), F.lit(0),
-        lambda n, x: n + F.size(words_of(x))))
-    counts = F.struct(
-        F.size(words).cast("long").alias("n_words"),
-        without(SPACES).alias("word_chars"),
-        (F.char_length(text) - without(SYMBOLS)).alias("n_symbols"),
-        let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        let(words, _repeated_words).cast("long").alias("n_repeat_words"),
-        in_common.cast("long").alias("n_common_words"))
-
-    def judged(c: Column) -> Column:
-        failed = (c["n_words"] < MIN_WORDS) | (
-            c["n_repeat_words"] * 100 > c["n_words"] * MAX_REPEATED_PERCENT)
-        left = c["n_words"] - c["n_common_words"] >= c["n_words"] * LEAST_LEFT
-        return F.struct(*[c[name].alias(name) for name in (
-            "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
-            failed.alias("base_failed"), (~failed & left).alias("kept"),
-            c["n_common_words"].alias("n_common_words"))
-
-    return (documents.join(common, F.col("source").eqNullSafe(F.col("_of")), "left")
-            .withColumn("_quality", let(counts, judged)).drop("_of", "_common"))
+def with_verdict(documents: DataFrame) -> DataFrame:
+    """``documents`` without common lines, and the struct ``_quality``: counts and verdict.
+
+    The counts are those of the whole text.  n_chars, where present, follows the new one.
+    """
+    facts = _facts(documents)
+    found = (facts.select("row", "counts", F.explode_outer("lines").alias("line"))
+             .join(common_lines(facts), F.col("line") == F.col("common"), "left")
+             .groupBy(F.col("row").alias("_row"))
+             .agg(F.first("counts").alias("_counts"), F.collect_set("common").alias("_common")))
+    left = F.when(F.size("_common") == 0, F.col("text")).otherwise(F.array_join(F.filter(
+        F.split("text", "\n"), lambda x: ~F.array_contains("_common", _line_hash(x))), "\n"))
+    n_words = F.col("_counts.n_words")
+    n_common = F.when(F.size("_common") == 0, 0).otherwise(n_words - F.size(words_of(F.col("_left"))))
+    failed = (n_words < MIN_WORDS) | (
+        F.col("_counts.n_repeat_words") * 100 > n_words * MAX_REPEATED_PERCENT)
+    n_left = n_words - F.col("_n_common")
+    enough = (n_left >= MIN_WORDS) & (n_left >= n_words * LEAST_LEFT)
+    rows = (documents.join(found, _row_hash() == F.col("_row")).withColumn("_left", left)
+            .withColumn("_n_common", n_common.cast("long"))
+            .withColumn("_quality", F.struct(
+                "_counts.*", failed.alias("base_failed"), (~failed & enough).alias("kept"),
+                F.col("_n_common").alias("n_common_words")))
+            .withColumn("text", F.col("_left"))
+            .drop("_row", "_counts", "_common", "_left", "_n_common"))
+    if "n_chars" in documents.columns:
+        rows = rows.withColumn("n_chars", F.char_length("text").cast("long"))
+    return rows
 
 
 def line_quality(documents: DataFrame) -> DataFrame:
-    """Counts and verdict for every row of ``documents``.
+    """Counts, verdict and remaining text for every row of ``documents``.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    base_failed, kept and n_common_words (words in lines removed as common).
+    base_failed, kept, n_common_words (words in lines removed as common) and text.
     """
-    return with_verdict(documents.select("doc_id", "source", "text")).select("doc_id", "_quality.*")
+    return with_verdict(documents.select("doc_id", "source", "text")).select(
+        "doc_id", "_quality.*", "text")
 
 
 def good_documents(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that the rules keep."""
+    """The rows of ``documents`` that the rules keep, without their common lines."""
     return with_verdict(documents).filter("_quality.kept").select(*documents.columns)
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Quality counts and verdicts of the whole ``documents`` table."""
+    """Quality counts, verdicts and remaining texts of the whole ``documents`` table."""
     return line_quality(read(spark, sf_dir, "documents"))

@@ -88,6 +88,20 @@ def test_line_quality(spark, documents):
     assert line_quality.good_documents(documents(texts)).columns == documents(texts).columns
 
 
+def test_common_lines_leave_the_text(spark, documents):
+    menu, article = "Home About Contact Help", "\n".join(prose(100 + i, 12) for i in range(10))
+    pages = [f"{menu}\n{prose(i, 40)}\n\n{prose(50 + i, 9)}" for i in range(12)]
+    near_copies = [f"{article}\ncopy {i}" for i in range(30)]
+    others = [prose(200 + i, 40) for i in range(60)]
+    df = documents(pages + near_copies + others, sources=[f"s{i % 12}" for i in range(102)])
+    good = {r.doc_id: r for r in line_quality.good_documents(df).collect()}
+    quality = {r.doc_id: r for r in line_quality.line_quality(df).collect()}
+    for i, page in enumerate(pages):
+        assert good[i].text == quality[i].text == page.removeprefix(menu + "\n")
+        assert good[i].n_chars == len(good[i].text)
+    assert all(quality[12 + i].text == text for i, text in enumerate(near_copies + others))
+
+
 def test_mix_meets_targets_and_keeps_limits(spark, documents):
     texts = [prose(i, 30 + i % 90) for i in range(300)] + ODD
     sources = [("a", "b", "b", "b", "c", None)[i % 6] for i in range(len(texts))]
