@@ -1,11 +1,16 @@
-"""Passages that repeat across documents, removed by sliding sentence spans.
+"""Passages that repeat across documents, removed by sliding spans of pieces.
 
-Sentences end at a full stop, question or exclamation mark before white space, or at a
-line break.  Every sentence opens a span of consecutive sentences that ends as soon as
-it holds 25 words, and closes one that begins as late as holds 25, so a repeated
-passage is covered to both its ends.  Spans are hashed without regard to case and
-spacing and joined globally.  The first span of each hash, by doc_id and then place,
-stays; the sentences of all others are removed.
+Texts are cut into pieces after each sentence and at word boundaries in between.  A
+sentence ends at a full stop, question or exclamation mark before white space, or at a
+line break.  Of every 12 boundaries in a row, the one with the smallest hash of the two
+words around it is a cut, so texts that share words are cut at the same places, however
+long their sentences are and wherever the shared part begins.
+
+Every piece opens a span of consecutive pieces that ends as soon as it holds 25 words,
+and closes one that begins as late as holds 25.  A repeated passage of 50 words thus
+holds a whole span, and is covered up to the outermost cuts in it.  Spans are hashed
+without regard to case and spacing and joined globally.  The first span of each hash, by
+doc_id and then place, stays; the pieces of all others are removed.
 
 A text that another one repeats whole is emptied in the later one.  Null and empty
 texts, and those under 25 words, stay as they are.  Rows that repeat both doc_id and
@@ -15,7 +20,9 @@ text are one document and get the same result.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -25,20 +32,50 @@ from pyspark.sql import types as T
 from ridewise.llm.tables import keep, read
 
 SPAN_WORDS = 25
+#: Of so many word boundaries in a row, one at least is a cut.
+CUT_WINDOW = 12
 _SENTENCE = re.compile(r"\n+|(?<=[.!?])[^\S\n]+")
+_WORD = re.compile(r"\S+")
 _SPAN = (T.StructType().add("hash", T.LongType()).add("first", T.IntegerType())
          .add("last", T.IntegerType()))
 
 
-def sentences(text: str) -> list[str]:
-    """The text cut after each sentence; joined, they give the text back."""
-    ends = [m.end() for m in _SENTENCE.finditer(text)]
+@lru_cache(1 << 16)
+def _word_hash(word: str) -> int:
+    return xxhash.xxh3_64_intdigest(word.lower().encode("utf-8", "surrogatepass"))
+
+
+def _cuts(text: str) -> list[int]:
+    """Places of the words before which the text is cut, whatever its sentences.
+
+    Between equal words there is no cut, so one word repeated stays whole.
+    """
+    words = text.split()
+    if len(words) <= CUT_WINDOW:
+        return []
+    hashes = np.fromiter(map(_word_hash, words), np.uint64, len(words))
+    before, after = hashes[:-1], hashes[1:]
+    mixed = (before * np.uint64(0x9E3779B97F4A7C15)) ^ after
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed[before == after] = np.iinfo(np.uint64).max
+    windows = np.lib.stride_tricks.sliding_window_view(mixed, CUT_WINDOW)
+    chosen = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+    chosen = chosen[before[chosen] != after[chosen]]
+    if not len(chosen):
+        return []
+    starts = [m.start() for m in _WORD.finditer(text)]
+    return [starts[i + 1] for i in chosen.tolist()]
+
+
+def pieces(text: str) -> list[str]:
+    """The text cut after each sentence and in between; joined, they give the text back."""
+    ends = sorted({m.end() for m in _SENTENCE.finditer(text)}.union(_cuts(text)))
     return [text[a:b] for a, b in zip([0, *ends], [*ends, len(text)]) if a < b]
 
 
 def spans(text: str, least: int = SPAN_WORDS) -> set[tuple[int, int, int]]:
-    """(hash, first sentence, last sentence) of every span."""
-    words = [s.lower().split() for s in sentences(text)]
+    """(hash, first piece, last piece) of every span."""
+    words = [s.lower().split() for s in pieces(text)]
     before = [0]
     for w in words:
         before.append(before[-1] + len(w))
@@ -77,7 +114,7 @@ def _without(texts: pa.Array, repeats: pa.Array) -> pa.Array:
     for text, removed in zip(texts.to_pylist(), repeats.to_pylist()):
         if removed:
             gone = {i for r in removed for i in range(r["first"], r["last"] + 1)}
-            text = "".join(s for i, s in enumerate(sentences(text)) if i not in gone)
+            text = "".join(s for i, s in enumerate(pieces(text)) if i not in gone)
         left.append(text)
     return pa.array(left, pa.string())
 

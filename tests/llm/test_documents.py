@@ -160,7 +160,20 @@ def test_repeated_passage_stays_once(spark, documents):
     got = {r.doc_id: r for r in repeated_passages.without_repeated_passages(df).collect()}
     assert got[1].text == f"{prose(22, 30)}. {prose(23, 30)}."
     assert all(got[i].text == texts[i] for i in range(len(texts)) if i != 1)
-    assert all("".join(repeated_passages.sentences(t)) == t for t in texts if t)
+    assert all("".join(repeated_passages.pieces(t)) == t for t in texts if t)
+
+
+def test_repeats_inside_unended_sentences(spark, documents):
+    passages = [prose(300 + i, 50) for i in range(20)]
+    texts = [f"{prose(400 + i, 30)} {p} {prose(500 + i, 30)}" for i, p in enumerate(passages)]
+    texts += [f"{prose(600 + i, 17)} {p} {prose(700 + i, 40)}" for i, p in enumerate(passages)]
+    rows = repeated_passages.without_repeated_passages(documents(texts)).collect()
+    got = {r.doc_id: r.text for r in rows}
+    for i in range(20):
+        assert got[i] == texts[i]
+        own = f"{prose(600 + i, 17)} ", f" {prose(700 + i, 40)}"
+        assert got[20 + i].startswith(own[0]) and got[20 + i].endswith(own[1])
+        assert len(got[20 + i].split()) <= 17 + 40 + 25
 
 
 def test_license_notices(spark, documents):
