@@ -7,6 +7,11 @@ through a keyed Feistel network over exactly the values of their format, so the
 result is valid too, and equal values get equal pseudonyms in every document.
 Mail addresses and secrets get keyed digests.
 
+Other numbers may stand right before or after a card number, such as its expiry month or
+security code.  In a run of digit groups, every part of 13 to 19 digits that begins and
+ends with a group is therefore tested.  Unless it is the whole run, its groups but the
+last have three digits at least, as on cards, so that tables of small numbers stay.
+
 Numbers that fail validation and all other text stay as they are.  Null texts stay
 null.  Everything runs as built-in column functions, row by row, without a shuffle.
 """
@@ -26,8 +31,12 @@ ADDRESS = rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\d|\.\d)"
 DATE = r"(?<!\d)(?:(?:19|20)\d\d-\d\d-\d\d|\d\d/\d\d/(?:19|20)\d\d)(?!\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"
 PHONE = r"(?<![\w+])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
-CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-PRIVATE = "|".join([SECRET, EMAIL, ADDRESS, DATE, SOCIAL, PHONE, CARD])
+PRIVATE = "|".join([SECRET, EMAIL, ADDRESS, DATE, SOCIAL, PHONE])
+#: Digit groups that may hold card numbers, and the usual forms of these.
+DIGIT_RUN = r"(?<!\d)\d(?:[ -]?\d){12,}+(?!\d)"
+CARD_FORM = r"^(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})$"
+#: So many groups of three digits or more hold 19 digits.
+_CARD_GROUPS = 7
 
 #: Days from 1900-01-01 to 2099-12-31, and two factors of that number.
 _DAYS, _DAY_FACTORS = 73049, (17, 4297)
@@ -93,6 +102,45 @@ def _card(found: Column, key: str) -> Column:
         _luhn_sum(d, 0) % 10 == 0, renumbered(d)).otherwise(found))
 
 
+def _cards_in(run: Column) -> Column:
+    """The valid card numbers in a run of digit groups; of overlapping ones, the likeliest.
+
+    Usual forms come first, then longer numbers, then earlier ones.
+    """
+    def part(groups: Column, first: Column, n: Column) -> Column:
+        start = F.length(F.array_join(F.slice(groups, 1, first - 1), ""))
+        return let(F.regexp_replace(F.array_join(F.slice(groups, first, n), ""), "[ -]$", ""),
+                   lambda text: F.struct(
+                       (~text.rlike(CARD_FORM)).alias("unusual"), (-F.length(text)).alias("longest"),
+                       start.alias("start"), (start + F.length(text)).alias("end"), text.alias("text")))
+
+    def parts(groups: Column) -> Column:
+        n = F.size(groups)
+        return F.concat(F.array(part(groups, F.lit(1), n)), F.flatten(F.transform(
+            F.sequence(F.lit(1), n), lambda first: F.transform(
+                F.sequence(F.lit(1), F.least(F.lit(_CARD_GROUPS), n - first + 1)),
+                lambda k: part(groups, first, k)))))
+
+    def valid(p: Column) -> Column:
+        shaped = p["text"].rlike(r"^(?:\d{3,}[ -])*\d+$") | (p["text"] == run)
+        return shaped & let(F.regexp_replace(p["text"], "[^0-9]", ""), lambda d: F.when(
+            F.length(d).between(13, 19), _luhn_sum(d, 0) % 10 == 0).otherwise(False))
+
+    found = F.array_sort(F.filter(let(F.split(run, "(?<=[ -])"), parts), valid))
+    return let(found, lambda cards: F.transform(F.aggregate(
+        cards, F.slice(cards, 1, 0), lambda chosen, p: F.when(
+            F.exists(chosen, lambda c: (c["start"] < p["end"]) & (p["start"] < c["end"])), chosen)
+        .otherwise(F.concat(chosen, F.array(p)))), lambda c: c["text"]))
+
+
+def _private(text: Column) -> Column:
+    """``PRIVATE``, and the card numbers that ``text`` holds."""
+    cards = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(DIGIT_RUN), F.lit(0)), _cards_in))
+    return let(cards, lambda c: F.when(F.size(c) > 0, F.concat(
+        F.lit(PRIVATE + r"|(?<!\d)(?:"), F.array_join(c, "|"), F.lit(r")(?!\d)")))
+        .otherwise(F.lit(PRIVATE)))
+
+
 def _phone(found: Column, key: str) -> Column:
     """The last ten digits change; a country code stays."""
     return let(F.regexp_replace(found, "[^0-9]", ""), lambda d: _refilled(found, F.concat(
@@ -130,7 +178,7 @@ def _secret(found: Column, key: str) -> Column:
 
 
 def pseudonym(found: Column, key: str) -> Column:
-    """The pseudonym of one match of ``PRIVATE``, or the match if it isn't valid."""
+    """The pseudonym of one match of ``_private``, or the match if it isn't valid."""
     return (F.when(found.rlike("[\"']"), _secret(found, key))
             .when(found.contains("@"), F.concat(
                 F.lit("user."), F.substring(_digest(F.lower(found), key), 1, 12),
@@ -149,18 +197,21 @@ def pseudonymised(documents: DataFrame, key: str) -> DataFrame:
     n_private counts the replaced values.  ``key`` selects the pseudonyms; keep it
     secret.  n_chars, where present, follows the new text.
     """
-    changed = let(F.regexp_extract_all("text", F.lit(PRIVATE), F.lit(0)), lambda found: F.struct(
+    pattern = F.col("_pattern")
+    changed = let(F.regexp_extract_all("text", pattern, F.lit(0)), lambda found: F.struct(
         found.alias("found"), F.transform(found, lambda m: pseudonym(m, key)).alias("new")))
     # Nothing private lacks both a digit and these signs, and most texts do.
-    rows = documents.withColumn("_private", F.when(F.col("text").rlike("[0-9@\"']"), changed))
-    between = F.split("text", PRIVATE)
+    rows = documents.withColumn("_pattern", F.when(
+        F.col("text").rlike(DIGIT_RUN), _private(F.col("text"))).otherwise(F.lit(PRIVATE)))
+    rows = rows.withColumn("_private", F.when(F.col("text").rlike("[0-9@\"']"), changed))
+    between = F.split("text", pattern)
     new = F.col("_private.new")
     text = F.when(F.size(new) > 0, F.array_join(F.flatten(F.zip_with(
         between, new, lambda gap, m: F.array(gap, F.coalesce(m, F.lit(""))))), "")
     ).otherwise(F.col("text"))
     replaced = F.size(F.filter(F.zip_with(new, "_private.found", lambda a, b: a != b), lambda x: x))
     rows = (rows.withColumn("n_private", F.when(F.size(new) > 0, replaced).otherwise(0).cast("long"))
-            .withColumn("text", text).drop("_private"))
+            .withColumn("text", text).drop("_private", "_pattern"))
     if "n_chars" in documents.columns:
         rows = rows.withColumn("n_chars", F.char_length("text").cast("long"))
     return rows

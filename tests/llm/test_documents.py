@@ -152,6 +152,21 @@ def test_pseudonyms_keep_format_and_links(spark, documents):
     assert [got[i].n_private for i in range(9)] == [1, 0, 1, 2, 2, 1, 0, 0, 0]
 
 
+def test_card_numbers_beside_other_numbers(spark, documents):
+    # Made-up card data: well-known test numbers with expiry dates, codes and other numbers.
+    card, other = "4111 1111 1111 1111", "5500-0000-0000-0004"
+    texts = [f"{card} 12/27", f"{card} 123", f"12 {card}", f"123456 {card} 12/27", f"{card} {other} 99",
+             f"{card} 12/05/2024", "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16", card]
+    got = {r.doc_id: r for r in pseudonyms.pseudonymised(documents(texts), "k").collect()}
+    new = got[7].text
+    assert new != card and re.fullmatch(r"\d{4} \d{4} \d{4} \d{4}", new)
+    assert [got[i].text for i in range(4)] == [t.replace(card, new) for t in texts[:4]]
+    assert got[4].text.startswith(new) and other not in got[4].text and got[4].text.endswith(" 99")
+    assert got[5].text.startswith(new) and "12/05/2024" not in got[5].text
+    assert got[6].text == texts[6]
+    assert [got[i].n_private for i in range(8)] == [1, 1, 1, 1, 2, 2, 0, 1]
+
+
 def test_repeated_passage_stays_once(spark, documents):
     passage = ". ".join(prose(s, 12).capitalize() for s in range(5)) + "."
     texts = [f"{prose(20, 30)}. {passage} {prose(21, 30)}.", f"{prose(22, 30)}. {passage} {prose(23, 30)}.",
