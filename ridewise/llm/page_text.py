@@ -2,17 +2,18 @@
 
 Pages of one host share a template.  Each page's tree is folded to an outline, in
 which a run of like neighbours is one node, and aligned by simple tree matching with
-the outline of one page of its host.  Over all pages of the host, nodes whose text
-never changes are template and nodes whose text varies are content slots.
+the outline of one page of its host.  Over all distinct pages of the host, nodes whose
+text never changes are template and nodes whose text varies are content slots.  Copies of
+a page count once, so they don't turn its content into template.
 
 A page's text is what its slots hold.  Menus, headers, footers, sidebars, notices,
 adverts, forms, scripts, styles and reader comments are known by tag or name and never
-count, even if they vary.  An article element is always content and, where a page has
-one, nothing outside it is, so copies of a page don't turn its article into template.
+count, even if they vary.  Only where a host has no template, or a page nothing in its
+slots, does an article or main element tell the content, if the page has one.
 
 Each block is one line, with character references decoded and white space as single
-spaces.  Null and empty pages give an empty text.  Pages without a host, or alone on
-theirs, have no template.  Repeated rows each give a row.
+spaces.  Null and empty pages give an empty text.  Pages without a host, or whose
+host has no other distinct page, have no template.  Repeated rows each give a row.
 """
 
 from __future__ import annotations
@@ -76,10 +77,11 @@ def main_text(page: str, reference: list[tuple[int, str]], constant: set[int]) -
             node.tag in _FURNITURE_TAGS and not (inside and node.tag == "header")))
         article.append(not furniture[i] and (inside or node.tag in ("article", "main")))
         slot.append(matched.get(place[i]) not in constant)
-    if any(article):
-        return dom.blocks(runs, [a and not f for a, f in zip(article, furniture)])
     plain = [not f for f in furniture]
-    return dom.blocks(runs, [p and s for p, s in zip(plain, slot)]) or dom.blocks(runs, plain)
+    text = dom.blocks(runs, [p and s for p, s in zip(plain, slot)]) if constant else ""
+    if not text and any(article):
+        text = dom.blocks(runs, [a and p for a, p in zip(article, plain)])
+    return text or dom.blocks(runs, plain)
 
 
 @F.arrow_udf(T.StringType())
@@ -97,17 +99,18 @@ def _host(url: str):
 def host_wrappers(pages: DataFrame) -> DataFrame:
     """One row per host: its reference outline and the places whose text never changes."""
     outlines = keep(pages.select(_host("url").alias("host"), _outline("html").alias("outline"))
-                    .filter("host != ''"), "page-outlines")
+                    .filter("host != ''")
+                    .withColumn("page", F.xxhash64("outline")), "page-outlines")
     # Ties don't matter: equal hashes mean equal outlines.
     references = keep(outlines.groupBy("host").agg(
-        F.min_by("outline", F.xxhash64("outline")).alias("reference"),
-        F.count("*").alias("pages")).filter("pages > 1"), "page-references")
+        F.min_by("outline", "page").alias("reference"), F.min("page").alias("one"),
+        F.max("page").alias("other")).filter("one != other"), "page-references")
     constant = (outlines.join(references, "host")
-                .select("host", F.explode(_aligned("outline", "reference")).alias("n"))
+                .select("host", "page", F.explode(_aligned("outline", "reference")).alias("n"))
                 .groupBy("host", "n.place")
                 .agg(F.min("n.text").alias("low"), F.max("n.text").alias("high"),
-                     F.count("*").alias("seen"))
-                .filter("low = high and seen > 1")
+                     F.min("page").alias("one"), F.max("page").alias("other"))
+                .filter("low = high and one != other")
                 .groupBy("host").agg(F.collect_list("place").alias("constant")))
     return keep(references.select("host", "reference").join(constant, "host"), "page-wrappers")
 

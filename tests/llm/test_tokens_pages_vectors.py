@@ -60,6 +60,18 @@ def test_page_text(spark):
     assert page_text.page_texts(pages.limit(0)).collect() == []
 
 
+def test_slots_choose_the_content(spark):
+    # Made-up pages: articles are teasers, the same on every page, and the body is a div.
+    page = "<body><article><h2>Read this too</h2></article><div id=b><p>{}</p></div></body>"
+    bodies = ["first body", "second body", "second body", "third body"]
+    rows = [(i, f"http://a.example/{i}", page.format(b)) for i, b in enumerate(bodies)]
+    rows += [(i, f"http://b.example/{i}", page.format("copied")) for i in (4, 5)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.page_texts(pages).collect()}
+    assert [got[i] for i in range(4)] == bodies
+    assert got[4] == got[5] == "Read this too"
+
+
 def test_neighbours_recall_and_ties(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(3000, 16)).astype("float32")
