@@ -11,6 +11,9 @@ almost every comparison and lose no match:
 - position: counting from the rare end, a comparison stops when the words left can't
   reach the threshold.
 
+Versions and variants of a license share nearly all words of their notices.  Where a
+template has telling words, a block must hold these too, in their order.
+
 The order comes from the corpus, for the templates' own words only, so what the
 driver reads is bounded by the templates.  Besides templates, phrases that name a
 license count wherever their words stand consecutively.
@@ -22,6 +25,7 @@ empty texts have no words, no labels and score 0.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -37,20 +41,54 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 #: Opening words of common notices, by SPDX-like label.
 TEMPLATES = {
     "apache-2.0": "Licensed under the Apache License, Version 2.0",
+    "gpl-2.0": "licensed under the GNU General Public License, version 2",
     "gpl-3.0": "licensed under the GNU General Public License, version 3",
+    "lgpl-2.0": "licensed under the GNU Library General Public License, version 2",
+    "lgpl-2.1": "licensed under the GNU Lesser General Public License, version 2.1",
+    "lgpl-3.0": "licensed under the GNU Lesser General Public License, version 3",
+    "agpl-3.0": "licensed under the GNU Affero General Public License, version 3",
     "mit-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of "
                 "this software and associated documentation files, to deal in the Software "
                 "without restriction",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are "
            "permitted provided that the following conditions are met",
+    "bsd-3-clause": "Neither the name of the copyright holder nor the names of its contributors may "
+                    "be used to endorse or promote products derived from this software",
+    "mpl-1.1": "The contents of this file are subject to the Mozilla Public License Version 1.1",
     "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with "
            "or without fee is hereby granted",
     "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    **{f"cc-by-{short}": f"This work is licensed under a Creative Commons Attribution-{name} 4.0 "
+                         "International License" for short, name in (
+        ("sa", "ShareAlike"), ("nc", "NonCommercial"), ("nd", "NoDerivatives"),
+        ("nc-sa", "NonCommercial-ShareAlike"), ("nc-nd", "NonCommercial-NoDerivatives"))},
     "unlicense": "This is free and unencumbered software released into the public domain",
 }
 CONTAINMENT = 0.8
 
+
+def _gnu(name: str, version: str) -> str:
+    """A GNU license with its version after or before the name."""
+    full, number = f"gnu {name}general public license", rf"(?:version |v ?){version}(?! \d\b)"
+    return (rf"\b{full}(?: as published by the free software foundation)?(?: either)? {number}\b"
+            rf"|\b{number}(?: or(?: any)? later(?: version)?)? of the {full}\b")
+
+
+#: Words that tell a template from those of other versions and variants.
+TELLING = {label: re.compile(words.encode()) for label, words in {
+    "apache-2.0": r"\bapache license version 2\b",
+    "gpl-2.0": _gnu("", "2(?: 0)?"), "gpl-3.0": _gnu("", "3(?: 0)?"),
+    "lgpl-2.0": _gnu("(?:library|lesser) ", "2(?: 0)?"), "lgpl-2.1": _gnu("lesser ", "2 1"),
+    "lgpl-3.0": _gnu("lesser ", "3(?: 0)?"), "agpl-3.0": _gnu("affero ", "3(?: 0)?"),
+    "mpl-1.1": r"\bmozilla public license (?:v|version) 1 1\b",
+    "mpl-2.0": r"\bmozilla public license (?:v|version) 2 0\b",
+    "cc-by": r"\battribution \d", "cc-by-sa": r"\battribution share ?alike \d",
+    "cc-by-nc": r"\battribution non ?commercial \d", "cc-by-nd": r"\battribution no ?deriv\w+ \d",
+    "cc-by-nc-sa": r"\battribution non ?commercial share ?alike \d",
+    "cc-by-nc-nd": r"\battribution non ?commercial no ?deriv\w+ \d",
+}.items()}
+
 _TO_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128
                   else 32 for c in range(256))
 _RESULT = (T.StructType().add("n_words", T.LongType()).add("n_base", T.LongType())
@@ -99,6 +137,9 @@ class TemplateIndex:
                     if spare < 0:
                         break
                 else:
+                    telling = TELLING.get(label)
+                    if telling and not telling.search(b" ".join(words[start:start + self.window])):
+                        continue
                     yield label, (needed + spare) / len(template)
 
 

@@ -202,6 +202,20 @@ def test_license_notices(spark, documents):
     assert got[3] == (0, 0, None, None, "", "", 0.0)
 
 
+def test_versions_and_variants_of_licenses():
+    index = license_notices.TemplateIndex(license_notices.TEMPLATES, {})
+    fsf = ("you can redistribute it and/or modify it under the terms of the GNU {}General Public License as "
+           "published by the Free Software Foundation; either version {} of the License, or any later version")
+    cases = {text: {label} for label, text in license_notices.TEMPLATES.items()}
+    cases |= {fsf.format("", 2): {"gpl-2.0"}, fsf.format("", 3): {"gpl-3.0"},
+              fsf.format("Lesser ", "2.1"): {"lgpl-2.1"}, fsf.format("Lesser ", 3): {"lgpl-3.0"},
+              fsf.format("Affero ", 3): {"agpl-3.0"}, "licensed under the GNU General Public License": set()}
+    for text, labels in cases.items():
+        for around in ("", prose(8, 45)):
+            words = license_notices.words_of(f"{around} {text} {around}")
+            assert {label for label, _ in index.matches(words)} == labels, text
+
+
 @pytest.mark.parametrize("job", [
     near_duplicates.near_duplicates, near_duplicates.one_of_each, line_quality.line_quality,
     line_quality.good_documents, source_mix.mixed_sizes, source_mix.mixed_documents,
