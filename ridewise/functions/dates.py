@@ -1,10 +1,12 @@
-"""Date and time expressions.  Sessions run in UTC (see ``ridewise.session``)."""
+"""Date and time expressions.  All read and write UTC, whatever the session's time zone."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ridewise.schema import DATE_FORMAT
+
 # Pattern of an English full weekday name (Monday ... Sunday).
 WEEKDAY_PATTERN = "EEEE"
 
@@ -31,16 +33,23 @@ def weekday_name(ts: Column | str) -> Column:
     return F.date_format(utc_day(ts), WEEKDAY_PATTERN)
 
 
+def utc_text(ts: Column | str) -> Column:
+    """A timestamp as ``yyyy-MM-dd HH:mm:ss`` in UTC, fractions left out."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("SECOND", F.unix_seconds(_col(ts)), epoch).cast("string")
+
+
+def parse_utc(text: Column | str, pattern: str = DATE_FORMAT) -> Column:
+    """The moment that a text of ``pattern`` names in UTC; null if it doesn't fit."""
+    return F.try_to_timestamp(F.concat(_col(text), F.lit("Z")), F.lit(f"{pattern}X"))
+
+
 def window_label(ts: Column | str) -> Column:
     """A window bound as ``yyyy-MM-ddTHH:mm``, with ``:ss`` only when the seconds are not zero."""
-    c = _col(ts)
-    return (F.when(F.second(c) == 0, F.date_format(c, "yyyy-MM-dd'T'HH:mm"))
-            .otherwise(F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")))
+    return F.regexp_replace(F.translate(utc_text(ts), " ", "T"), ":00$", "")
 
 
 def parse_day_first(text: Column | str) -> Column:
     """Parse ``d/M/yyyy H:m:s[.ffffff]`` text that may also carry a redundant AM/PM marker."""
     cleaned = F.trim(F.regexp_replace(_col(text), r"(?i)\s*[AP]M\s*$", ""))
-    with_fraction = F.try_to_timestamp(cleaned, F.lit("d/M/yyyy H:m:s.SSSSSS"))
-    without = F.try_to_timestamp(cleaned, F.lit("d/M/yyyy H:m:s"))
-    return F.coalesce(with_fraction, without)
+    return F.coalesce(parse_utc(cleaned, "d/M/yyyy H:m:s.SSSSSS"), parse_utc(cleaned, "d/M/yyyy H:m:s"))

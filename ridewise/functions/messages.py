@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridewise.schema import DATE_COLUMNS, DATE_FORMAT, NUMBER_COLUMNS, TRIP_FIELDS, TRIP_HEADERS
+from ridewise.functions.dates import parse_utc, utc_text
+from ridewise.schema import DATE_COLUMNS, NUMBER_COLUMNS, TRIP_FIELDS, TRIP_HEADERS
 
 # Record columns kept beside the decoded trip fields.
 RECORD_COLUMNS = ["partition", "offset", "timestamp"]
@@ -37,30 +38,24 @@ def value_text(value: Column | str = "value") -> Column:
     return c.cast("string")
 
 
-def _date(text: Column) -> Column:
-    return F.try_to_timestamp(text, F.lit(DATE_FORMAT))
-
-
-
 def permissive_fields_of(parsed: Column) -> list[Column]:
     """The nine typed trip columns of a message parsed with the permissive schema."""
     out = []
     for name, _, header in TRIP_FIELDS:
         field = parsed.getField(header)
         if name in DATE_COLUMNS:
-            field = _date(field)
+            field = parse_utc(field)
         out.append(field.alias(name))
     return out
 
 
-
 def strict_fields_of(parsed: Column) -> list[Column]:
     """The nine typed trip columns of a message parsed with the all-text schema."""
     out = []
     for name, _, header in TRIP_FIELDS:
         field = parsed.getField(header)
         if name in DATE_COLUMNS:
-            field = _date(field)
+            field = parse_utc(field)
         elif name in NUMBER_COLUMNS:
             field = F.when(field.rlike(_WHOLE_NUMBER), F.trim(field).try_cast("int"))
         out.append(field.alias(name))
@@ -100,14 +95,6 @@ def has_all_trip_keys(keys: Column) -> Column:
     return F.coalesce(F.size(missing) == 0, F.lit(False))
 
 
-def rejection_reason(text: Column) -> Column:
-    """Why strict decoding drops a record: ``not_object``, ``missing_key`` or null if kept."""
-    keys = message_keys(text)
-    whole = _object_of(text, _TEXT_SCHEMA)
-    return (F.when(keys.isNull() | whole.isNull(), F.lit("not_object"))
-            .when(~has_all_trip_keys(keys), F.lit("missing_key")))
-
-
 def decode_permissive(messages: DataFrame) -> DataFrame:
     """One row per record, bad ones included, with its partition, offset and timestamp."""
     parsed = _parsed(messages, _PERMISSIVE_SCHEMA, *RECORD_COLUMNS)
@@ -122,10 +109,13 @@ def decode_strict(messages: DataFrame) -> DataFrame:
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
-    """The records strict decoding drops, with value bytes unchanged and the reason."""
-    staged = messages.select(*RECORD_COLUMNS, "value",
-                             rejection_reason(value_text("value")).alias("reason"))
-    return staged.where(F.col("reason").isNotNull())
+    """The records strict decoding drops, with value bytes unchanged and the reason:
+    ``not_object`` or ``missing_key``."""
+    keys = message_keys(value_text("value"))
+    whole = _parsed(messages, _TEXT_SCHEMA, *RECORD_COLUMNS, "value").withColumn("keys", keys)
+    reason = (F.when(F.col("keys").isNull() | F.col("_m").isNull(), F.lit("not_object"))
+              .when(~has_all_trip_keys(F.col("keys")), F.lit("missing_key")))
+    return whole.select(*RECORD_COLUMNS, "value", reason.alias("reason")).where("reason IS NOT NULL")
 
 
 def encode_trip_json(sent_at: Column) -> Column:
@@ -140,7 +130,7 @@ def encode_trip_json(sent_at: Column) -> Column:
     for name, dtype, header in TRIP_FIELDS:
         c = F.col(name)
         if isinstance(dtype, T.TimestampType):
-            c = F.date_format(c, DATE_FORMAT)
+            c = utc_text(c)
         fields += [F.lit(header), c]
     fields += [F.lit("ts"), F.unix_seconds(sent_at)]
     return F.to_json(F.named_struct(*fields), {"ignoreNullFields": "false"})

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridewise.functions.dates import parse_utc, utc_text
 from ridewise.schema import DATE_FORMAT, HEADER_TO_COLUMN, TRIP_FIELDS, TRIP_HEADERS
 
 MAX_FILE_ROWS = 1_000_000
@@ -24,7 +25,7 @@ def _typed_from_text(df: DataFrame) -> DataFrame:
     for name, dtype, header in TRIP_FIELDS:
         raw = F.col(f"`{header}`")
         if isinstance(dtype, T.TimestampType):
-            value = F.try_to_timestamp(raw, F.lit(DATE_FORMAT))
+            value = parse_utc(raw)
         elif isinstance(dtype, T.IntegerType):
             value = raw.try_cast(T.IntegerType())
         else:
@@ -42,7 +43,8 @@ def read_trip_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFr
     reader = (spark.read.option("header", True).option("mode", "PERMISSIVE")
               .option("multiLine", True))
     if infer:
-        raw = reader.option("inferSchema", True).option("timestampFormat", DATE_FORMAT).csv(path)
+        raw = reader.option("inferSchema", True).option("timestampFormat", DATE_FORMAT).option(
+            "timeZone", "UTC").csv(path)
         renamed = raw.select(*[F.col(f"`{c}`").alias(HEADER_TO_COLUMN.get(c, c)) for c in raw.columns])
         return renamed.select(*[F.col(n).cast(t).alias(n) for n, t, _ in TRIP_FIELDS])
     raw = (reader.schema(_TEXT_SCHEMA).option("enforceSchema", False)
@@ -56,7 +58,7 @@ def trips_as_csv_text(df: DataFrame) -> DataFrame:
     cols = []
     for name, dtype, header in TRIP_FIELDS:
         if isinstance(dtype, T.TimestampType):
-            value = F.date_format(F.col(name), DATE_FORMAT)
+            value = utc_text(name)
         else:
             value = F.col(name).cast(T.StringType())
         cols.append(value.alias(header))
