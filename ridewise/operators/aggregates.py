@@ -110,25 +110,18 @@ def duration_summary(grouped_df: DataFrame, keys: list[str],
                      count_type: str = "bigint") -> DataFrame:
     """Name, average, minimum, maximum, total and count of duration per group.
 
-    The aggregate behind the watchlist window statistics.  Choosing the latest name
-    sorts its input, so tables are first reduced to a row per group and name.  Streams
-    allow a single aggregate.
+    Choosing the latest name sorts its input, so rows are first reduced to one per
+    group and name.
     """
     d = F.col("duration").cast("double")
-    if not grouped_df.isStreaming:
-        names = grouped_df.groupBy(*keys, name).agg(
-            F.max(time).alias(time), F.min(d).alias("low"), F.max(d).alias("high"),
-            F.sum(d).alias("total"), F.count(d).alias("durations"), F.count(F.lit(1)).alias("rows"))
-        return names.groupBy(*keys).agg(
-            latest_name(name, time).alias("start_station"),
-            F.try_divide(F.sum("total"), F.sum("durations")).alias("avg_duration"),
-            F.min("low").alias("min_duration"), F.max("high").alias("max_duration"),
-            F.sum("total").alias("total_duration"), F.sum("rows").cast(count_type).alias("count"))
-    return grouped_df.groupBy(*keys).agg(
+    names = grouped_df.groupBy(*keys, name).agg(
+        F.max(time).alias(time), F.min(d).alias("low"), F.max(d).alias("high"),
+        F.sum(d).alias("total"), F.count(d).alias("durations"), F.count(F.lit(1)).alias("rows"))
+    return names.groupBy(*keys).agg(
         latest_name(name, time).alias("start_station"),
-        F.avg(d).alias("avg_duration"), F.min(d).alias("min_duration"),
-        F.max(d).alias("max_duration"), F.sum(d).alias("total_duration"),
-        F.count(F.lit(1)).cast(count_type).alias("count"))
+        F.try_divide(F.sum("total"), F.sum("durations")).alias("avg_duration"),
+        F.min("low").alias("min_duration"), F.max("high").alias("max_duration"),
+        F.sum("total").alias("total_duration"), F.sum("rows").cast(count_type).alias("count"))
 
 
 def station_duration_summary(df: DataFrame) -> DataFrame:

@@ -43,14 +43,6 @@ def top_end_stations(df: DataFrame, k: int = 10) -> DataFrame:
     return _ranked_counts(A.trips_by_end_station(df), "end_station", k)
 
 
-def busiest_start_station(df: DataFrame) -> DataFrame:
-    return top_start_stations(df, 1)
-
-
-def busiest_end_station(df: DataFrame) -> DataFrame:
-    return top_end_stations(df, 1)
-
-
 def most_used_bikes(df: DataFrame, k: int = 5) -> DataFrame:
     return _ranked_counts(A.trips_by_bike(df), "bike_number", k)
 
@@ -74,8 +66,3 @@ def earliest_trips(df: DataFrame, k: int = 5) -> DataFrame:
     order = [F.col(c).asc_nulls_last() for c in TRIP_COLUMNS if c == "start_date"]
     order += [F.col(c).asc_nulls_last() for c in TRIP_COLUMNS if c != "start_date"]
     return top_k(df.select(*TRIP_COLUMNS), order, k)
-
-
-def preview(df: DataFrame, n: int = 5) -> DataFrame:
-    """Any ``n`` rows."""
-    return df.limit(n)

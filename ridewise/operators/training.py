@@ -20,9 +20,10 @@ SPLIT_SEED = 123
 TRAIN_SHARE = 0.8
 MODEL_SEED = 42
 
-# Learner settings of the duration models.
-FOREST = {"numTrees": 10, "maxDepth": 5, "maxBins": 256}
-TREE = {"maxDepth": 5, "maxBins": 256}
+# Learner settings of the duration models.  Bike indexes run into the thousands, so trees need
+# as many bins to tell single bikes apart.
+FOREST = {"numTrees": 10, "maxDepth": 5, "maxBins": 10_000}
+TREE = {"maxDepth": 5, "maxBins": 5_000}
 LINEAR = {"maxIter": 5}
 
 

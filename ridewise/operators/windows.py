@@ -2,9 +2,10 @@
 
 Windows are epoch-aligned: starts are whole multiples of the slide since
 1970-01-01 00:00 UTC and each window ``[start, start + length)`` is half-open.
-``F.window`` expands each row into the ``length / slide`` windows holding it
-(an ``Expand`` node, no shuffle) and the following aggregate shuffles by
-station and window.  Rows without a time belong to no window.
+Rows are added up once for each pane, the longest interval that every window holds
+whole or not at all, and panes are then combined into windows; so no row is copied for
+each window that holds it.  A stream with a watermark is grouped by window at once,
+because Spark closes windows and not panes.  Rows without a time belong to no window.
 
 The same functions serve tables and streams; ``time_col`` chooses the clock
 (a trip's start, a record's timestamp, or processing time).
@@ -12,6 +13,10 @@ The same functions serve tables and streams; ``time_col`` chooses the clock
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +30,26 @@ def sliding_window(time_col: str, length: str, slide: str) -> Column:
     return F.window(F.col(time_col), length, slide)
 
 
+def pane_length(length: str, slide: str) -> str:
+    """The greatest common divisor of a window's length and slide."""
+    return f"{math.gcd(*(pd.Timedelta(t) // pd.Timedelta(microseconds=1) for t in (length, slide)))} microseconds"
+
+
+def per_window(df: DataFrame, keys: list[str], time_col: str, length: str, slide: str,
+               parts: dict[str, tuple[Column, Callable]]) -> DataFrame:
+    """Aggregates per keys and window ``w``.
+
+    ``parts`` gives for each result the aggregate of the rows and the one that merges it.
+    """
+    whole = sliding_window(time_col, length, slide).alias("w")
+    if df.isStreaming:
+        return df.groupBy(*keys, whole).agg(*[rows.alias(name) for name, (rows, _) in parts.items()])
+    pane = F.window(time_col, pane_length(length, slide)).alias("pane")
+    panes = df.groupBy(*keys, pane).agg(*[rows.alias(name) for name, (rows, _) in parts.items()])
+    return panes.groupBy(*keys, sliding_window("pane.start", length, slide).alias("w")).agg(
+        *[merge(name).alias(name) for name, (_, merge) in parts.items()])
+
+
 def timed(df: DataFrame, time_col: str) -> DataFrame:
     return df.where(F.col(time_col).isNotNull())
 
@@ -46,21 +71,22 @@ def station_window_stats(df: DataFrame, time_col: str = "start_date", length: st
     """
     rows = timed(df, time_col).where(F.col("start_station").isNotNull())
     d = F.col("duration")
-    lo = F.min(d.cast("string")) if lexicographic else F.min(d)
-    hi = F.max(d.cast("string")) if lexicographic else F.max(d)
-    grouped = rows.groupBy("start_station", sliding_window(time_col, length, slide).alias("w"))
-    out = grouped.agg(F.avg(d).cast("double").alias("avg_duration"), lo.alias("min_duration"),
-                      hi.alias("max_duration"), F.count(F.lit(1)).alias("start_station_count"))
+    compared = d.cast("string") if lexicographic else d
+    out = per_window(rows, ["start_station"], time_col, length, slide, {
+        "total": (F.sum(d), F.sum), "durations": (F.count(d), F.sum),
+        "min_duration": (F.min(compared), F.min), "max_duration": (F.max(compared), F.max),
+        "start_station_count": (F.count(F.lit(1)), F.sum)})
     return out.select("start_station", F.col("w.start").alias("start_date"), F.col("w.end").alias("end_date"),
-                      "avg_duration", F.col("avg_duration").alias("mean_duration"),
+                      F.try_divide("total", "durations").alias("avg_duration"),
+                      F.col("avg_duration").alias("mean_duration"),
                       "min_duration", "max_duration", "start_station_count")
 
 
 def station_window_counts(df: DataFrame, time_col: str = "start_date", length: str = "60 seconds",
                           slide: str = "20 seconds") -> DataFrame:
     """Rows per start station and window; a null station is a group and counts."""
-    grouped = timed(df, time_col).groupBy("start_station", sliding_window(time_col, length, slide).alias("w"))
-    out = grouped.agg(F.count(F.lit(1)).alias("popularity_count"))
+    out = per_window(timed(df, time_col), ["start_station"], time_col, length, slide,
+                     {"popularity_count": (F.count(F.lit(1)), F.sum)})
     return out.select("start_station", F.col("w.start").alias("start_date"), F.col("w.end").alias("end_date"),
                       "popularity_count")
 
@@ -82,8 +108,16 @@ def watchlist_window_stats(df: DataFrame, time_col: str = "start_date", length:
     filter runs before the shuffle.
     """
     rows = timed(df, time_col).where(F.col("duration").isNotNull() & F.col("start_station_number").isNotNull())
-    windowed = rows.withColumn("w", sliding_window(time_col, length, slide))
-    out = A.duration_summary(windowed, ["start_station_number", "w"], time=time_col, count_type=count_type)
+    d = F.col("duration").cast("double")
+    # Per name first: choosing the latest name sorts its input.
+    names = per_window(rows, ["start_station_number", "start_station"], time_col, length, slide, {
+        "time": (F.max(time_col), F.max), "low": (F.min(d), F.min), "high": (F.max(d), F.max),
+        "total": (F.sum(d), F.sum), "rows": (F.count(F.lit(1)), F.sum)})
+    out = names.groupBy("start_station_number", "w").agg(
+        A.latest_name("start_station", "time").alias("start_station"),
+        (F.sum("total") / F.sum("rows")).alias("avg_duration"), F.min("low").alias("min_duration"),
+        F.max("high").alias("max_duration"), F.sum("total").alias("total_duration"),
+        F.sum("rows").cast(count_type).alias("count"))
     return out.select("start_station_number", F.col("w.start").alias("window_start"),
                       F.col("w.end").alias("window_end"), "start_station", "avg_duration", "min_duration",
                       "max_duration", "total_duration", "count")
@@ -119,11 +153,9 @@ def window_leaderboard(df: DataFrame, n: int = 5, time_col: str = "start_date",
     """Per window, the top ``n`` start station names by trip count (batch form)."""
     if n < 1:
         raise ValueError("n must be at least 1")
-    counts = (timed(df, time_col)
-              .groupBy(sliding_window(time_col, length, slide).alias("w"), "start_station")
-              .agg(F.count(F.lit(1)).alias("trips"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "start_station", "trips"))
+    counts = station_window_counts(df, time_col, length, slide).select(
+        F.col("start_date").alias("window_start"), F.col("end_date").alias("window_end"), "start_station",
+        F.col("popularity_count").alias("trips"))
     return window_leaders(counts, n)
 
 
