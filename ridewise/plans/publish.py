@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,15 +31,26 @@ def trip_messages(trips: DataFrame, topics=TRIP_TOPICS, sent_at: dt.datetime | N
                         encode_trip_json(sent).alias("value"), sent.alias("sent_at"))
 
 
-def as_records(messages: DataFrame) -> DataFrame:
-    """Messages as topic records: the writing task is the partition, a
-    per-task increasing id the offset and the send time the record time."""
+def as_records(messages: DataFrame, first_offset: int = 0) -> DataFrame:
+    """Messages as topic records: the writing task is the partition, a per-task
+    increasing id from ``first_offset`` on the offset and the send time the record time."""
     return messages.select(
-        "topic", F.spark_partition_id().alias("partition"), F.monotonically_increasing_id().alias("offset"),
+        "topic", F.spark_partition_id().alias("partition"),
+        (F.monotonically_increasing_id() + first_offset).alias("offset"),
         F.col("sent_at").alias("timestamp"), F.lit(0).alias("timestamp_type"),
         F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
 
 
+def _next_offset(spark: SparkSession, target: str) -> int:
+    """The first offset that no record in ``target`` has."""
+    try:
+        stored = spark.read.schema(MESSAGE_SCHEMA).parquet(target)
+    except AnalysisException:  # nothing sent yet
+        return 0
+    last = stored.agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1
+
+
 def publish_trip_messages(spark: SparkSession, data_dir: str, topics=TRIP_TOPICS,
                           sent_at: dt.datetime | None = None, output: str | None = None,
                           servers: str | None = None) -> DataFrame:
@@ -57,6 +69,6 @@ def publish_trip_messages(spark: SparkSession, data_dir: str, topics=TRIP_TOPICS
          .option("kafka.bootstrap.servers", servers).save())
         return messages.select("topic", "value")
     target = output or run_dir(spark, "trip-topics")
-    as_records(messages).write.mode("append").parquet(target)
+    as_records(messages, _next_offset(spark, target)).write.mode("append").parquet(target)
     stored = spark.read.schema(MESSAGE_SCHEMA).parquet(target)
     return stored.select("topic", F.col("value").cast("string").alias("value"))

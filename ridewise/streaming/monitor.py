@@ -1,18 +1,15 @@
 """Live station monitors: sliding-window statistics, counts and leaderboards.
 
-Every monitor reads the live topic from its first record, windows records by
-their record timestamp and keeps its aggregation state in the query's state
-store.  Monitors whose result must cover every record, late ones included,
-run without a watermark and emit changed groups each micro-batch (update
-mode) into a keyed table; the optional ``lateness`` bound lets Spark drop
-state of windows older than it, at the price of ignoring records that arrive
-later.  Sessions from ``build_session`` keep that state in the RocksDB
+Every monitor reads the live topic from its first record and windows records by their
+record timestamp.  Records are added up once for each station and pane, the longest
+interval that every window holds whole or not at all, and the result table combines panes
+into windows when it is read.  Results cover every record, late ones included, so the
+state of a pane is kept for good; sessions from ``build_session`` keep it in the RocksDB
 state store, off the executor heap.
 
-The top station windows merge the groups a micro-batch changed with the
-previous leaders, which is exact because counts only grow, so a group that was
-not a leader and did not change cannot become one.  Leaderboards per window are
-written once, when the window closes.
+Leaderboards per window, closed windows and windows of processing time don't change any
+more once the watermark has passed them.  They are written at that moment and leave the
+state.
 """
 
 from __future__ import annotations
@@ -26,47 +23,54 @@ from ridewise.plans.messages import DECODE_MESSAGES_PERMISSIVE_SQL, DECODE_MESSA
 from ridewise.session import run_dir
 from ridewise.sources.tables import read_watchlist
 from ridewise.sources.watchlist import watchlist_trips
-from ridewise.streaming.keyed import COMPACT_EVERY, KeyedTable
+from ridewise.streaming.lateness import split_by_lateness
+from ridewise.streaming.results import NAMESPACE, LiveTable
 from ridewise.streaming.runner import (emit_final, emit_updates, job_dir, run_to_end, start, with_arrival_time,
                                       with_lateness)
-from ridewise.streaming.topic import replay_slices, stage_in_order, topic_records
+from ridewise.streaming.topic import topic_records
 
 TIME = "timestamp"
-STATS_KEYS = ["start_station", "start_date", "end_date"]
-WATCHLIST_KEYS = ["start_station_number", "window_start", "window_end"]
 BOARD_KEYS = ["window_start", "window_end"]
 
 # Trip records arrive up to 20 minutes late; leaderboards wait a little longer.
 BOARD_LATENESS = "30 minutes"
 
 
-def _watermarked(records: DataFrame, lateness: str | None) -> DataFrame:
-    return with_lateness(records, TIME, lateness)
+def _panes(records: DataFrame, keys: list[str], length: str, slide: str, *aggregates: Column) -> DataFrame:
+    pane = F.window(TIME, W.pane_length(length, slide)).alias("pane")
+    return records.groupBy(*keys, pane).agg(*aggregates)
 
 
-def _upsert_into(table: KeyedTable):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, batch_id)
-    return write
+def _keep(panes: DataFrame, folder: str, trigger: dict | None):
+    """Start a query whose result is its state."""
+    return start(emit_updates(panes).format("noop"), f"{folder}/checkpoint", trigger)
 
 
 # ------------------------------------------------- station window statistics
 
 def station_stats_query(records: DataFrame, folder: str, length: str = "60 seconds", slide: str = "20 seconds",
-                        lateness: str | None = None, trigger: dict | None = None,
-                        compact_every: int = COMPACT_EVERY):
+                        trigger: dict | None = None, name: str = f"{NAMESPACE}.station_window_stats"):
     """Start the station window statistics of permissively decoded records."""
-    stats = W.station_window_stats(_watermarked(decode_permissive(records), lateness), TIME, length, slide)
-    table = KeyedTable(f"{folder}/table", STATS_KEYS, stats.schema, compact_every)
-    writer = emit_updates(stats).foreachBatch(_upsert_into(table))
-    return start(writer, f"{folder}/checkpoint", trigger), table
+    rows = decode_permissive(records).where("start_station IS NOT NULL")
+    panes = _panes(rows, ["start_station"], length, slide, F.sum("duration"), F.count("duration"),
+                   F.min("duration"), F.max("duration"), F.count(F.lit(1)))
+    return _keep(panes, folder, trigger), LiveTable(name, f"{folder}/checkpoint", f"""
+SELECT start_station, w.start AS start_date, w.end AS end_date,
+  try_divide(sum(v.total), sum(v.durations)) AS avg_duration,
+  try_divide(sum(v.total), sum(v.durations)) AS mean_duration,
+  min(v.low) AS min_duration, max(v.high) AS max_duration, sum(v.records) AS start_station_count
+FROM (SELECT key.start_station, window(key.window.start, '{length}', '{slide}') AS w,
+        CAST(value AS STRUCT<total: BIGINT, durations: BIGINT, low: INT, high: INT, records: BIGINT>) AS v
+      FROM {{state}})
+GROUP BY start_station, w
+""")
 
 
 def station_window_stats_stream(spark: SparkSession, data_dir: str, output: str | None = None,
                                 files_per_trigger: int | None = None) -> DataFrame:
     """Per start station and 60 s window sliding 20 s of record time: mean,
     min and max duration and record count, over every record of the topic."""
-    folder = output or job_dir(spark, data_dir, "station-window-stats")
+    folder = output or job_dir(spark, data_dir, "station-window-panes")
     query, table = station_stats_query(topic_records(spark, data_dir, files_per_trigger=files_per_trigger), folder)
     run_to_end(query)
     return table.latest(spark)
@@ -74,109 +78,115 @@ def station_window_stats_stream(spark: SparkSession, data_dir: str, output: str
 
 # ------------------------------------------------- top station-window counts
 
-def _board_order() -> list[Column]:
-    return [F.col("popularity_count").desc(), F.col("start_station").asc_nulls_last(), F.col("start_date").asc()]
+def _window_counts_table(name: str, folder: str, length: str, slide: str) -> LiveTable:
+    return LiveTable(name, f"{folder}/checkpoint", f"""
+SELECT start_station, sum(records) AS popularity_count, w.start AS start_date, w.end AS end_date
+FROM (SELECT key.start_station, window(key.window.start, '{length}', '{slide}') AS w, value.count AS records
+      FROM {{state}})
+GROUP BY start_station, w
+""")
 
 
-def top_windows_query(records: DataFrame, folder: str, n: int = 10, length: str = "60 seconds",
-                      slide: str = "20 seconds", lateness: str | None = None, trigger: dict | None = None,
-                      compact_every: int = COMPACT_EVERY):
-    """Start the running top ``n`` station-window counts (``n`` of 0 means 5)."""
-    n = n or 5
-    counts = W.station_window_counts(_watermarked(decode_permissive(records), lateness), TIME, length, slide)
-    counts = counts.select("start_station", "popularity_count", "start_date", "end_date")
-    table = KeyedTable(f"{folder}/table", STATS_KEYS, counts.schema, compact_every)
+def top_windows_query(records: DataFrame, folder: str, length: str = "60 seconds", slide: str = "20 seconds",
+                      trigger: dict | None = None, name: str = f"{NAMESPACE}.station_window_counts"):
+    """Start the counts of every station and window, former leaders among them."""
+    panes = _panes(decode_permissive(records), ["start_station"], length, slide, F.count(F.lit(1)))
+    return _keep(panes, folder, trigger), _window_counts_table(name, folder, length, slide)
 
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        candidates = table.latest(spark, before=batch_id).unionByName(changed)
-        current = candidates.groupBy(*STATS_KEYS).agg(F.max("popularity_count").alias("popularity_count"))
-        table.write(current.orderBy(*_board_order()).limit(n), batch_id)
 
-    writer = emit_updates(counts).foreachBatch(merge)
-    return start(writer, f"{folder}/checkpoint", trigger), table
+def top_windows(counts: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` largest counts (``n`` of 0 means 5)."""
+    return counts.orderBy(F.col("popularity_count").desc(), F.col("start_station").asc_nulls_last(),
+                          F.col("start_date").asc()).limit(n or 5)
 
 
 def top_station_windows_stream(spark: SparkSession, data_dir: str, n: int = 10, output: str | None = None,
                                files_per_trigger: int | None = None) -> DataFrame:
     """The ``n`` largest counts of records per start station (null included)
     and 60 s window sliding 20 s, over the whole topic."""
-    folder = output or job_dir(spark, data_dir, f"top-station-windows-{n}")
-    query, table = top_windows_query(topic_records(spark, data_dir, files_per_trigger=files_per_trigger),
-                                     folder, n)
+    folder = output or job_dir(spark, data_dir, "station-count-panes")
+    query, table = top_windows_query(topic_records(spark, data_dir, files_per_trigger=files_per_trigger), folder)
     run_to_end(query)
-    return table.latest(spark).orderBy(*_board_order()).limit(n or 5)
+    return top_windows(table.latest(spark), n)
 
 
 def start_station_monitor(records: DataFrame, folder: str, trigger: dict | None = None):
-    """Start the station statistics and the top windows side by side on any record stream.
+    """Start the station statistics and the window counts side by side on any record stream.
 
     Returns (query, table) of both; ``run_to_end`` on the queries stops both when one fails.
     """
-    return (station_stats_query(records, f"{folder}/stats", trigger=trigger),
-            top_windows_query(records, f"{folder}/top", trigger=trigger))
+    return (station_stats_query(records, f"{folder}/stats", trigger=trigger, name=f"{NAMESPACE}.monitor_stats"),
+            top_windows_query(records, f"{folder}/top", trigger=trigger, name=f"{NAMESPACE}.monitor_counts"))
 
 
 def station_monitor_stream(spark: SparkSession, data_dir: str, output: str | None = None,
                            files_per_trigger: int | None = None) -> DataFrame:
     """Station window statistics and top station-window counts fed side by
     side from one topic, each query with its own checkpoint; one row per
-    result table with its folder and row count."""
-    folder = output or job_dir(spark, data_dir, "station-monitor")
+    result table with its name and row count."""
+    folder = output or job_dir(spark, data_dir, "station-monitor-panes")
     records = topic_records(spark, data_dir, files_per_trigger=files_per_trigger)
     (stats_q, stats), (top_q, top) = start_station_monitor(records, folder)
     run_to_end(stats_q, top_q)
-    sizes = [t.latest(spark).agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(name).alias("result"), F.lit(t.path).alias("path"), "rows") for name, t in
-        (("station_window_stats", stats), ("top_station_windows", top))]
+    sizes = [rows.agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(result).alias("result"), F.lit(table.name).alias("table"), "rows") for result, table, rows in
+        (("station_window_stats", stats, stats.latest(spark)),
+         ("top_station_windows", top, top_windows(top.latest(spark))))]
     return sizes[0].unionByName(sizes[1])
 
 
 # ------------------------------------------------------ watchlisted stations
 
 def watchlist_stats_query(records: DataFrame, watchlist: DataFrame, folder: str, length: str = "20 seconds",
-                          slide: str = "10 seconds", lateness: str | None = None, trigger: dict | None = None,
-                          compact_every: int = COMPACT_EVERY):
+                          slide: str = "10 seconds", trigger: dict | None = None,
+                          name: str = f"{NAMESPACE}.watchlist_window_stats"):
     """Start the watchlist window statistics of strictly decoded records."""
-    trips = watchlist_trips(_watermarked(decode_strict(records), lateness), watchlist)
-    stats = W.watchlist_window_stats(trips, TIME, length, slide, count_type="int")
-    table = KeyedTable(f"{folder}/table", WATCHLIST_KEYS, stats.schema, compact_every)
-    writer = emit_updates(stats).foreachBatch(_upsert_into(table))
-    return start(writer, f"{folder}/checkpoint", trigger), table
+    trips = watchlist_trips(decode_strict(records), watchlist).dropna(subset=["duration", "start_station_number"])
+    panes = _panes(trips, ["start_station_number"], length, slide, F.sum("duration"), F.min("duration"),
+                   F.max("duration"), F.count(F.lit(1)), F.max(F.struct(TIME, "start_station")))
+    return _keep(panes, folder, trigger), LiveTable(name, f"{folder}/checkpoint", f"""
+SELECT start_station_number, w.start AS window_start, w.end AS window_end, max(v.latest).name AS start_station,
+  sum(v.total) / sum(v.records) AS avg_duration, CAST(min(v.low) AS DOUBLE) AS min_duration,
+  CAST(max(v.high) AS DOUBLE) AS max_duration, CAST(sum(v.total) AS DOUBLE) AS total_duration,
+  CAST(sum(v.records) AS INT) AS count
+FROM (SELECT key.start_station_number, window(key.window.start, '{length}', '{slide}') AS w,
+        CAST(value AS STRUCT<total: BIGINT, low: INT, high: INT, records: BIGINT,
+                             latest: STRUCT<time: TIMESTAMP, name: STRING>>) AS v
+      FROM {{state}})
+GROUP BY start_station_number, w
+""")
 
 
 def watchlist_window_stats_stream(spark: SparkSession, data_dir: str, output: str | None = None,
                                   files_per_trigger: int | None = None) -> DataFrame:
     """For watchlisted stations, per station number and 20 s window sliding
     10 s of record time: latest name, mean, min, max, total and count."""
-    folder = output or job_dir(spark, data_dir, "watchlist-window-stats")
+    folder = output or job_dir(spark, data_dir, "watchlist-window-panes")
     query, table = watchlist_stats_query(topic_records(spark, data_dir, files_per_trigger=files_per_trigger),
                                          read_watchlist(spark, data_dir), folder)
     run_to_end(query)
     return table.latest(spark)
 
 
-# ------------------------------------------------------ window leaderboards
+# ------------------------------------------------------ windows written once
 
 def leaderboard_query(records: DataFrame, folder: str, n: int = 5, length: str = "20 seconds",
-                      slide: str = "10 seconds", lateness: str = BOARD_LATENESS, trigger: dict | None = None,
-                      compact_every: int = COMPACT_EVERY):
+                      slide: str = "10 seconds", lateness: str = BOARD_LATENESS, trigger: dict | None = None):
     """Start the per-window leaderboard of start stations by record count.
 
-    A window is written once, when the newest record is ``lateness`` past its end.
+    A window is written to ``folder/boards`` once, when the newest record is ``lateness``
+    past its end.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
     rows = with_lateness(decode_strict(records), TIME, lateness)
     counts = (rows.groupBy(W.sliding_window(TIME, length, slide).alias("w"), "start_station")
               .agg(F.count(F.lit(1)).alias("trips")))
-    schema = W.window_leaders(_window_counts(records.sparkSession.createDataFrame([], counts.schema)), n).schema
-    table = KeyedTable(f"{folder}/table", BOARD_KEYS, schema, compact_every)
 
     def write(closed: DataFrame, batch_id: int) -> None:
-        table.write(W.window_leaders(_window_counts(closed), n), batch_id)
+        W.window_leaders(_window_counts(closed), n).write.mode("overwrite").parquet(f"{folder}/boards/batch={batch_id}")
 
-    return start(emit_final(counts).foreachBatch(write), f"{folder}/checkpoint", trigger), table
+    return start(emit_final(counts).foreachBatch(write), f"{folder}/checkpoint", trigger)
 
 
 def _window_counts(counts: DataFrame) -> DataFrame:
@@ -184,6 +194,12 @@ def _window_counts(counts: DataFrame) -> DataFrame:
                          "start_station", "trips")
 
 
+def closed_leaderboards(spark: SparkSession, folder: str) -> DataFrame:
+    """Leaderboards of the windows that are closed."""
+    return spark.read.schema("window_start timestamp, window_end timestamp, stations array<string>, "
+                             "counts array<int>").parquet(f"{folder}/boards").drop("batch")
+
+
 def open_leaderboards(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """Leaderboards so far of the windows that a stopped query has not closed,
     read from its saved state."""
@@ -198,44 +214,45 @@ def window_leaderboard_stream(spark: SparkSession, data_dir: str, n: int = 5, ou
     station names by record count as aligned name and count lists.
 
     The end of the replay closes the windows that are still open."""
-    folder = output or job_dir(spark, data_dir, f"closed-leaderboard-{n}")
-    query, table = leaderboard_query(topic_records(spark, data_dir, files_per_trigger=files_per_trigger),
-                                     folder, n)
-    run_to_end(query)
-    return table.latest(spark).unionByName(open_leaderboards(spark, folder, n))
+    folder = output or job_dir(spark, data_dir, f"leaderboards-{n}")
+    run_to_end(leaderboard_query(topic_records(spark, data_dir, files_per_trigger=files_per_trigger), folder, n))
+    return closed_leaderboards(spark, folder).unionByName(open_leaderboards(spark, folder, n))
 
 
-# ------------------------------------------- watermarked and wall-clock forms
+def _timely_records(spark: SparkSession, data_dir: str, folder: str, lateness: str,
+                    files_per_trigger: int | None) -> DataFrame:
+    """The topic's timely records as a stream, from the table that lateness is told in."""
+    records = decode_permissive(topic_records(spark, data_dir, files_per_trigger=files_per_trigger))
+    query, schema = split_by_lateness(records, f"{folder}/lateness", lateness)
+    run_to_end(query)
+    return spark.readStream.schema(schema).parquet(f"{folder}/lateness/records/batch=*").where("NOT late")
+
 
 def closed_window_stats(spark: SparkSession, data_dir: str, output: str | None = None,
-                        lateness: str = "1 minute") -> DataFrame:
-    """Station window statistics (60 s sliding 20 s) emitted once per window
-    when the watermark passes its end, appended to a Parquet table.
+                        lateness: str = "1 minute", files_per_trigger: int | None = None) -> DataFrame:
+    """Station window statistics (60 s sliding 20 s) of timely records, emitted once per
+    window when the watermark passes its end, appended to a Parquet table.
 
-    Records later than ``lateness`` behind the newest record seen are dropped,
-    and windows still open when the replay ends are not emitted yet.
+    Windows still open when the replay ends are not emitted yet.
     """
     folder = output or run_dir(spark, "closed-window-stats")
-    records = replay_slices(spark, stage_in_order(spark, data_dir, f"{folder}/topic"))
-    stats = W.station_window_stats(with_lateness(decode_permissive(records), TIME, lateness), TIME)
+    records = _timely_records(spark, data_dir, folder, lateness, files_per_trigger)
+    stats = W.station_window_stats(with_lateness(records, TIME, lateness), TIME)
     writer = emit_final(stats).format("parquet").option("path", f"{folder}/table")
     run_to_end(start(writer, f"{folder}/checkpoint"))
     return spark.read.schema(stats.schema).parquet(f"{folder}/table")
 
 
 def watermarked_window_counts(spark: SparkSession, data_dir: str, output: str | None = None,
-                              lateness: str = "1 minute", length: str = "60 seconds", slide: str = "20 seconds"
-                              ) -> DataFrame:
-    """Records per start station and window of record time, dropping records
-    that arrive more than ``lateness`` behind the newest one; state of windows
-    behind the watermark is dropped."""
-    folder = output or run_dir(spark, "watermarked-window-counts")
-    records = decode_permissive(replay_slices(spark, stage_in_order(spark, data_dir, f"{folder}/topic")))
-    counts = W.station_window_counts(with_lateness(records, TIME, lateness), TIME, length, slide)
-    table = KeyedTable(f"{folder}/table", STATS_KEYS, counts.schema)
-    writer = emit_updates(counts).foreachBatch(_upsert_into(table))
-    run_to_end(start(writer, f"{folder}/checkpoint"))
-    return table.latest(spark)
+                              lateness: str = "1 minute", length: str = "60 seconds", slide: str = "20 seconds",
+                              files_per_trigger: int | None = None) -> DataFrame:
+    """Records per start station and window of record time, without those that arrive more
+    than ``lateness`` after a newer one of their partition."""
+    folder = output or run_dir(spark, "timely-window-counts")
+    records = _timely_records(spark, data_dir, folder, lateness, files_per_trigger)
+    run_to_end(_keep(_panes(records, ["start_station"], length, slide, F.count(F.lit(1))), folder, None))
+    table = _window_counts_table(f"{NAMESPACE}.timely_window_counts", folder, length, slide)
+    return table.latest(spark).select("start_station", "start_date", "end_date", "popularity_count")
 
 
 def processing_time_window_counts(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -243,18 +260,19 @@ def processing_time_window_counts(spark: SparkSession, data_dir: str, output: st
     """Records per start station and 20 s window sliding 10 s of the
     wall-clock time each record is processed.
 
-    Arrival stamps only grow, so no record is ever late for its window: a
-    zero-delay watermark on the stamp lets Spark free the state of finished
-    windows without changing any count.
+    Arrival stamps only grow, so no record is ever late for its window: with a zero-delay
+    watermark each window is written once, and the state holds the open ones.
     """
-    folder = output or job_dir(spark, data_dir, "processing-time-window-counts")
+    folder = output or job_dir(spark, data_dir, "processing-time-windows")
     records = decode_permissive(topic_records(spark, data_dir, files_per_trigger=files_per_trigger))
     stamped = with_lateness(with_arrival_time(records, "processed_at"), "processed_at", "0 seconds")
     counts = W.station_window_counts(stamped, "processed_at", "20 seconds", "10 seconds")
-    table = KeyedTable(f"{folder}/table", STATS_KEYS, counts.schema)
-    writer = emit_updates(counts).foreachBatch(_upsert_into(table))
+    writer = emit_final(counts).format("parquet").option("path", f"{folder}/table")
     run_to_end(start(writer, f"{folder}/checkpoint"))
-    return table.latest(spark)
+    still_open = spark.read.format("statestore").load(f"{folder}/checkpoint").select("key.*", "value.*").toDF(
+        "start_station", "w", "popularity_count")
+    return spark.read.schema(counts.schema).parquet(f"{folder}/table").unionByName(still_open.select(
+        "start_station", F.col("w.start").alias("start_date"), F.col("w.end").alias("end_date"), "popularity_count"))
 
 
 # --------------------------------------------------- DuckDB result statements

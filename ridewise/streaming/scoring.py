@@ -12,18 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridewise.functions.dates import utc_text
 from ridewise.functions.messages import decode_permissive
 from ridewise.operators import features as FE
 from ridewise.plans.model import saved_duration_model
-from ridewise.streaming.runner import job_dir, run_to_end, start
+from ridewise.streaming.results import NAMESPACE, LiveTable
+from ridewise.streaming.runner import emit_updates, job_dir, run_to_end, start
 from ridewise.streaming.topic import topic_records
 
 # Names the time-series store gives the two point series.
 PREDICTION_MEASUREMENT = "durationPrediction"
 TRIP_MEASUREMENT = "tabela"
 
-ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
-
 
 def kept_records(decoded: DataFrame) -> DataFrame:
     """Decoded records the model scores: duration in the training band and a start date."""
@@ -43,7 +43,7 @@ def prediction_points(scored: DataFrame) -> DataFrame:
     return scored.select(
         "partition", "offset", F.lit(PREDICTION_MEASUREMENT).alias("measurement"),
         F.lit(PREDICTION_MEASUREMENT).alias("measure"), F.col("timestamp").alias("time"),
-        F.date_format("start_date", ISO_SECONDS).alias("start_datetime"),
+        F.translate(utc_text("start_date"), " ", "T").alias("start_datetime"),
         *[F.col(f"{c}_index").cast("string").alias(c) for c in FE.CATEGORIES],
         F.col(FE.LABEL).alias("duration"), F.col("prediction").cast("int").alias("prediction"))
 
@@ -93,3 +93,37 @@ def prediction_series(spark: SparkSession, data_dir: str, output: str | None = N
     points = score_trip_stream(spark, data_dir, output)
     return points.select("partition", "offset", "time", "duration", "prediction").orderBy("time", "partition",
                                                                                           "offset")
+
+
+def prediction_errors_query(spark: SparkSession, data_dir: str, records: DataFrame, folder: str,
+                            trigger: dict | None = None, model_folder: str | None = None,
+                            name: str = f"{NAMESPACE}.prediction_errors"):
+    """Start the errors of the deployed model per hour of record time.
+
+    The state holds sums of whole numbers, which add up to the same table however the
+    topic is cut into batches.  For a live topic take ``kafka_stream`` from the latest
+    offsets, a group prefix and a ``trigger``.
+    """
+    stages, forest = saved_duration_model(spark, data_dir, model_folder)
+    points = prediction_points(score_records(stages, forest, decode_permissive(records)))
+    error = (F.col("prediction") - F.col("duration")).cast("long")
+    sums = points.groupBy(F.window("time", "1 hour")).agg(
+        F.count(F.lit(1)), F.sum("duration"), F.sum("prediction"), F.sum(F.abs(error)), F.sum(error * error))
+    query = start(emit_updates(sums).format("noop"), f"{folder}/checkpoint", trigger)
+    return query, LiveTable(name, f"{folder}/checkpoint", """
+SELECT hour.start AS window_start, hour.end AS window_end, v.trips, v.actual / v.trips AS mean_duration,
+  v.predicted / v.trips AS mean_prediction, (v.predicted - v.actual) / v.trips AS bias,
+  v.absolute / v.trips AS mae, sqrt(v.squared / v.trips) AS rmse
+FROM (SELECT key.window AS hour, CAST(value AS STRUCT<trips: BIGINT, actual: BIGINT, predicted: BIGINT, absolute: BIGINT,
+                                            squared: BIGINT>) AS v FROM {state})
+""")
+
+
+def live_prediction_errors(spark: SparkSession, data_dir: str, output: str | None = None,
+                           files_per_trigger: int | None = None, model_folder: str | None = None) -> DataFrame:
+    """Per hour of the live topic, how far predicted durations lie from the actual ones."""
+    folder = output or job_dir(spark, data_dir, "prediction-errors")
+    records = topic_records(spark, data_dir, files_per_trigger=files_per_trigger)
+    query, table = prediction_errors_query(spark, data_dir, records, folder, model_folder=model_folder)
+    run_to_end(query)
+    return table.latest(spark)

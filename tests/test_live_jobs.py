@@ -75,6 +75,14 @@ def test_published_messages_decode_back_to_the_history(spark, odd, tmp_path):
     assert normalised(decoded.collect()) == normalised(history.collect())
 
 
+def test_second_send_takes_new_positions(spark, odd, tmp_path):
+    for _ in range(2):
+        publish_trip_messages(spark, odd, topics=["trips-live"], output=str(tmp_path / "topic"))
+    records = spark.read.schema(MESSAGE_SCHEMA).parquet(str(tmp_path / "topic"))
+    assert records.count() == records.select("partition", "offset").distinct().count() == 2 * read_trip_history(
+        spark, odd).count()
+
+
 def test_published_topic_replays_through_the_stream(spark, odd, tmp_path):
     out = str(tmp_path / "topics")
     publish_trip_messages(spark, odd, topics=["trips-live"], output=out)
@@ -157,3 +165,37 @@ def test_trip_points_carry_raw_fields(spark, odd, models, tmp_path):
     assert points.count() == _kept_count(spark, odd)
     assert points.where(F.col("start_epoch") != F.unix_seconds("time")).count() == 0
     assert points.where(F.col("measurement") != "tabela").count() == 0
+
+
+def test_prediction_errors_add_up_across_a_restart(spark, odd, models, tmp_path):
+    topic, folder = str(tmp_path / "topic"), str(tmp_path / "errors")
+    for part in read_trip_messages(spark, odd).randomSplit([1.0, 1.0], seed=3):
+        part.repartition(2).write.mode("append").parquet(topic)
+        query, table = scoring.prediction_errors_query(
+            spark, odd, replay_stream(spark, topic, files_per_trigger=1), folder, model_folder=models)
+        run_to_end(query)
+    stages, forest = model.saved_duration_model(spark, odd, models)
+    live = read_trip_messages(spark, odd).where(F.col("topic") == "trips-live")
+    hours = {}
+    for row in scoring.prediction_points(scoring.score_records(stages, forest, decode_permissive(live))).collect():
+        hours.setdefault(row["time"].replace(minute=0, second=0, microsecond=0), []).append(
+            (row["duration"], row["prediction"]))
+    found = {row["window_start"]: row for row in table.latest(spark).collect()}
+    assert set(found) == set(hours)
+    for hour, pairs in hours.items():
+        row, n = found[hour], len(pairs)
+        errors = [p - d for d, p in pairs]
+        assert row["trips"] == n
+        assert row["window_end"] - hour == dt.timedelta(hours=1)
+        assert row["mean_duration"] == pytest.approx(sum(d for d, _ in pairs) / n)
+        assert row["mean_prediction"] == pytest.approx(sum(p for _, p in pairs) / n)
+        assert row["bias"] == pytest.approx(sum(errors) / n)
+        assert row["mae"] == pytest.approx(sum(map(abs, errors)) / n)
+        assert row["rmse"] == pytest.approx((sum(e * e for e in errors) / n) ** 0.5)
+
+
+def test_prediction_series_is_the_points_over_time(spark, odd, tmp_path):
+    points = scoring.score_trip_stream(spark, odd, str(tmp_path / "p"))
+    expected = sorted((r["time"], r["partition"], r["offset"], r["duration"], r["prediction"]) for r in points.collect())
+    series = scoring.prediction_series(spark, odd, str(tmp_path / "p")).collect()
+    assert [(r["time"], r["partition"], r["offset"], r["duration"], r["prediction"]) for r in series] == expected != []

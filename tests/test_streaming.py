@@ -2,7 +2,6 @@
 whether the topic arrives in one batch, file by file, or across a restart."""
 
 import datetime as dt
-import glob
 import json
 import os
 
@@ -14,9 +13,11 @@ from ridewise.functions.messages import decode_permissive
 from ridewise.schema import MESSAGE_SCHEMA, TRIP_HEADERS
 from ridewise.sources.tables import read_trip_messages, read_watchlist
 from ridewise.streaming import monitor as M
-from ridewise.streaming.keyed import KeyedTable
+from ridewise.streaming import trips as T
+from ridewise.streaming.lateness import LATE_LIVE_RECORDS_SQL, late_live_records, with_newest_before
+from ridewise.streaming.results import append_result_table
 from ridewise.streaming.runner import console_sink, emit_snapshot, run_to_end, start
-from ridewise.streaming.topic import replay_stream, stage_in_order, topic_records
+from ridewise.streaming.topic import replay_stream, topic_records
 from tests.compare import assert_same
 
 STREAMS = [
@@ -24,6 +25,8 @@ STREAMS = [
     ("top_station_windows_stream", M.TOP_STATION_WINDOWS_STREAM_SQL),
     ("watchlist_window_stats_stream", M.WATCHLIST_WINDOW_STATS_STREAM_SQL),
     ("window_leaderboard_stream", M.WINDOW_LEADERBOARD_STREAM_SQL),
+    ("unique_live_trips", T.UNIQUE_LIVE_TRIPS_SQL),
+    ("bike_locations", T.BIKE_LOCATIONS_SQL),
 ]
 
 
@@ -31,7 +34,7 @@ STREAMS = [
 @pytest.mark.parametrize("name,sql", STREAMS)
 def test_stream_matches_sql(spark, data_root, tmp_path, folder, name, sql):
     data_dir = os.path.join(data_root, folder)
-    df = getattr(M, name)(spark, data_dir, output=str(tmp_path / "out"))
+    df = getattr(M if hasattr(M, name) else T, name)(spark, data_dir, output=str(tmp_path / "out"))
     assert_same(df, sql, data_dir)
 
 
@@ -53,30 +56,33 @@ def test_restart_keeps_every_record_once(spark, data_root, tmp_path):
     top_out = str(tmp_path / "top")
     board_out = str(tmp_path / "board")
     watch_out = str(tmp_path / "watch")
+    unique_out = str(tmp_path / "unique")
     watchlist = read_watchlist(spark, data_dir)
 
     def run():
         q1, stats = M.station_stats_query(replay_stream(spark, topic_dir, files_per_trigger=1), out)
-        q2, top = M.top_windows_query(replay_stream(spark, topic_dir, files_per_trigger=1), top_out, 10)
-        q3, board = M.leaderboard_query(replay_stream(spark, topic_dir, files_per_trigger=1), board_out, 5,
-                                         lateness="10 days")
+        q2, top = M.top_windows_query(replay_stream(spark, topic_dir, files_per_trigger=1), top_out)
+        q3 = M.leaderboard_query(replay_stream(spark, topic_dir, files_per_trigger=1), board_out, 5,
+                                 lateness="10 days")
         q4, watch = M.watchlist_stats_query(replay_stream(spark, topic_dir, files_per_trigger=1), watchlist,
                                             watch_out)
-        run_to_end(q1, q2, q3, q4)
-        return stats, top, board, watch
+        q5, unique = T.unique_trips_query(replay_stream(spark, topic_dir, files_per_trigger=1), unique_out)
+        run_to_end(q1, q2, q3, q4, q5)
+        return stats, top, watch, unique
 
     _append(groups[0], topic_dir, 3)
     run()
     _append(groups[1], topic_dir, 3)
-    stats, top, board, watch = run()
+    stats, top, watch, unique = run()
 
     assert_same(stats.latest(spark), M.STATION_WINDOW_STATS_STREAM_SQL, data_dir)
-    top_rows = top.latest(spark).orderBy(F.col("popularity_count").desc(), F.col("start_station").asc_nulls_last(),
-                                         "start_date").limit(10)
-    assert_same(top_rows, M.TOP_STATION_WINDOWS_STREAM_SQL, data_dir)
-    boards = board.latest(spark).unionByName(M.open_leaderboards(spark, board_out))
+    assert_same(M.top_windows(top.latest(spark)), M.TOP_STATION_WINDOWS_STREAM_SQL, data_dir)
+    boards = M.closed_leaderboards(spark, board_out).unionByName(M.open_leaderboards(spark, board_out))
     assert_same(boards, M.WINDOW_LEADERBOARD_STREAM_SQL, data_dir)
     assert_same(watch.latest(spark), M.WATCHLIST_WINDOW_STATS_STREAM_SQL, data_dir)
+    assert_same(unique.latest(spark), T.UNIQUE_LIVE_TRIPS_SQL, data_dir)
+    # The result is a table that others read by its name.
+    assert_same(spark.table("live.watchlist_window_stats"), M.WATCHLIST_WINDOW_STATS_STREAM_SQL, data_dir)
 
 
 def test_leaderboards_are_written_once(spark, data_root, tmp_path):
@@ -87,12 +93,11 @@ def test_leaderboards_are_written_once(spark, data_root, tmp_path):
     for first, last in ((0, 3), (3, 6)):  # the second part arrives after a restart
         for i in range(first, last):
             _append(records.where(part == i), str(tmp_path / "topic"), 1)
-        query, board = M.leaderboard_query(replay_stream(spark, str(tmp_path / "topic"), files_per_trigger=1),
-                                           str(tmp_path / "b"))
-        run_to_end(query)
-    written = board.history(spark)
+        run_to_end(M.leaderboard_query(replay_stream(spark, str(tmp_path / "topic"), files_per_trigger=1),
+                                       str(tmp_path / "b")))
+    written = M.closed_leaderboards(spark, str(tmp_path / "b"))
     assert written.count() == written.select(*M.BOARD_KEYS).distinct().count() > 0
-    boards = written.drop("batch").unionByName(M.open_leaderboards(spark, str(tmp_path / "b")))
+    boards = written.unionByName(M.open_leaderboards(spark, str(tmp_path / "b")))
     assert_same(boards, M.WINDOW_LEADERBOARD_STREAM_SQL, data_dir)
 
 
@@ -128,12 +133,33 @@ def late_topic(spark, tmp_path):
 
 def test_watermarked_counts_drop_only_late_records(spark, late_topic, tmp_path):
     # 82 records lie in three windows each; only the one ten minutes late is dropped
-    slices = stage_in_order(spark, late_topic, str(tmp_path / "slices"), steps=41)
-    assert len(glob.glob(slices)) == 41
     counts = M.watermarked_window_counts(spark, late_topic, output=str(tmp_path / "w"))
     assert counts.agg(F.sum("popularity_count")).first()[0] == 3 * 81
 
 
+def test_lateness_is_the_same_in_any_number_of_batches(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "sf0.001")
+    records = read_trip_messages(spark, data_dir)
+    half = records.agg(F.max("offset")).first()[0] / 2
+    for name, batches in (("one", [records]), ("two", [records.where(F.col("offset") <= half),
+                                                       records.where(F.col("offset") > half)])):
+        for batch in batches:
+            batch.coalesce(1).write.mode("append").parquet(str(tmp_path / name / "trip_messages.parquet"))
+    results = [late_live_records(spark, str(tmp_path / name), output=str(tmp_path / f"{name}-out"),
+                                 files_per_trigger=1) for name in ("one", "two")]
+    for rows in results:
+        assert rows.count() > 0
+        assert_same(rows, LATE_LIVE_RECORDS_SQL, data_dir)
+
+
+def test_newest_time_is_found_across_blocks(spark):
+    times = [5, 3, 9, 9, 1, 12, 4]
+    rows = [(0, i, dt.datetime(2024, 5, 1, 12, 0, s)) for i, s in enumerate(times)]
+    records = spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp")
+    found = {r["offset"]: r["newest_timestamp"] for r in with_newest_before(records, block=2).collect()}
+    assert [found[i] and found[i].second for i in range(7)] == [None, 5, 5, 9, 9, 9, 12]
+
+
 def test_closed_windows_are_emitted_once(spark, late_topic, tmp_path):
     closed = M.closed_window_stats(spark, late_topic, output=str(tmp_path / "c"))
     rows = closed.select("start_date", "start_station_count").collect()
@@ -141,6 +167,12 @@ def test_closed_windows_are_emitted_once(spark, late_topic, tmp_path):
     assert sum(r["start_station_count"] == 3 for r in rows) >= len(rows) - 3
 
 
+def test_result_tables_are_created_and_appended_to(spark):
+    for i in range(2):
+        append_result_table(spark.range(i, i + 1), "made_up_results.numbers")
+    assert sorted(r["id"] for r in spark.table("made_up_results.numbers").collect()) == [0, 1]
+
+
 def test_monitor_runs_at_a_fixed_cadence(spark, data_root, tmp_path):
     data_dir = os.path.join(data_root, "odd")
     started = M.start_station_monitor(topic_records(spark, data_dir), str(tmp_path / "m"),
@@ -161,20 +193,13 @@ def test_first_failure_stops_the_other_queries(spark, data_root, tmp_path):
     assert not live.isActive
 
 
-def test_reads_list_only_the_current_period(spark, tmp_path):
-    table = KeyedTable(str(tmp_path / "kt"), ["k"], spark.range(0).selectExpr("id k", "id v").schema, compact_every=10)
-    for i in range(35):
-        table.write(spark.range(i, i + 2, numPartitions=1).selectExpr("id k", f"{i}L v"), i)
-    files = table.history(spark).inputFiles()
-    assert {f.split("batch=")[1].split("/")[0] for f in files if "batch=" in f} == {"30", "31", "32", "33", "34"}
-    assert {r["k"]: r["v"] for r in table.latest(spark).collect()} == {**{i: i for i in range(35)}, 35: 34}
-
-
 def test_processing_time_windows_are_twenty_seconds_long(spark, data_root, tmp_path):
     data_dir = os.path.join(data_root, "odd")
     counts = M.processing_time_window_counts(spark, data_dir, output=str(tmp_path / "p"))
     assert counts.columns == ["start_station", "start_date", "end_date", "popularity_count"]
     assert counts.where(F.col("end_date") != F.col("start_date") + F.expr("INTERVAL 20 SECONDS")).count() == 0
+    live = read_trip_messages(spark, data_dir).where("topic = 'trips-live'").count()
+    assert counts.agg(F.sum("popularity_count")).first()[0] == 2 * live > 0
 
 
 def test_console_snapshot_runs_to_the_end(spark, data_root, tmp_path):
@@ -184,44 +209,3 @@ def test_console_snapshot_runs_to_the_end(spark, data_root, tmp_path):
     query = start(console_sink(emit_snapshot(counts), rows=5), str(tmp_path / "c"))
     run_to_end(query)
     assert sum(p["numInputRows"] for p in query.recentProgress) > 0
-
-
-def test_compacted_monitors_match_uncompacted(spark, data_root, tmp_path):
-    data_dir = os.path.join(data_root, "odd")
-    topic_dir = str(tmp_path / "topic")
-    read_trip_messages(spark, data_dir).repartition(7).write.parquet(topic_dir)
-    watchlist = read_watchlist(spark, data_dir)
-
-    def stream():
-        return replay_stream(spark, topic_dir, files_per_trigger=1)
-
-    q1, stats = M.station_stats_query(stream(), str(tmp_path / "s"), compact_every=2)
-    q2, top = M.top_windows_query(stream(), str(tmp_path / "t"), 10, compact_every=2)
-    q3, board = M.leaderboard_query(stream(), str(tmp_path / "b"), 5, lateness="10 days", compact_every=3)
-    q4, watch = M.watchlist_stats_query(stream(), watchlist, str(tmp_path / "w"), compact_every=2)
-    run_to_end(q1, q2, q3, q4)
-    assert stats.snapshot_upto(spark) is not None
-    assert board.snapshot_upto(spark) is not None
-    assert_same(stats.latest(spark), M.STATION_WINDOW_STATS_STREAM_SQL, data_dir)
-    top_rows = top.latest(spark).orderBy(F.col("popularity_count").desc(), F.col("start_station").asc_nulls_last(),
-                                         "start_date").limit(10)
-    assert_same(top_rows, M.TOP_STATION_WINDOWS_STREAM_SQL, data_dir)
-    boards = board.latest(spark).unionByName(M.open_leaderboards(spark, str(tmp_path / "b")))
-    assert_same(boards, M.WINDOW_LEADERBOARD_STREAM_SQL, data_dir)
-    assert_same(watch.latest(spark), M.WATCHLIST_WINDOW_STATS_STREAM_SQL, data_dir)
-
-
-def test_replayed_batch_rewrites_its_snapshot(spark, tmp_path):
-    from pyspark.sql import types as T
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
-    table = KeyedTable(str(tmp_path / "kt"), ["k"], schema, compact_every=2)
-    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 3), (None, 1)], [("b", 4)], [("a", 5)]]
-    for i, rows in enumerate(batches):
-        table.write(spark.createDataFrame(rows, schema), i)
-    table.write(spark.createDataFrame(batches[3], schema), 3)  # a retried batch writes again
-    expected = {}
-    for rows in batches:
-        expected.update(dict(rows))
-    assert {r["k"]: r["v"] for r in table.latest(spark).collect()} == expected
-    assert table.snapshot_upto(spark) == 3
-    assert {r["k"]: r["v"] for r in table.latest(spark, before=2).collect()} == {"a": 2, "b": 1}
