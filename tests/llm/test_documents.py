@@ -223,3 +223,35 @@ def test_versions_and_variants_of_licenses():
     lambda d: pseudonyms.pseudonymised(d, "k")])
 def test_empty_table(documents, job):
     assert job(documents([])).collect() == []
+
+
+def test_passages_equal_brute_force(spark, documents):
+    """A document loses exactly the words of spans that another one or itself has before."""
+    rnd = random.Random(8)
+    shared = [prose(800 + i, 70) for i in range(4)]
+    texts = [" ".join([prose(900 + i, rnd.randrange(40)), *rnd.choices(shared, k=rnd.randrange(3)),
+                       prose(950 + i, rnd.randrange(40))]) for i in range(40)]
+    found = {r.doc_id: r for r in repeated_passages.without_repeated_passages(documents(texts)).collect()}
+    seen = set()
+    for i, text in enumerate(texts):
+        parts, gone, own = repeated_passages.pieces(text), set(), set()
+        sizes = [len(p.split()) for p in parts]
+        runs = {(a, b) for a in range(len(parts)) for b in range(a + 1, len(parts) + 1) if sum(sizes[a:b]) >= 25
+                and (sum(sizes[a:b - 1]) < 25 or sum(sizes[a + 1:b]) < 25)}
+        for a, b in sorted(runs):
+            run = " ".join("".join(parts[a:b]).lower().split())
+            if run in seen or run in own:
+                gone.update(range(a, b))
+            own.add(run)
+        seen |= own
+        assert found[i].text == "".join(p for k, p in enumerate(parts) if k not in gone)
+        assert found[i].n_removed_chars == len(text) - len(found[i].text)
+
+
+def test_passages_with_clashing_names_and_shared_ids(spark):
+    passage = prose(30, 60)
+    rows = [(1, passage, "a", 1), (1, passage, "b", 2), (None, passage, "c", 3), (2, None, "d", 4)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, hash string, left int")
+    got = {r.hash: r for r in repeated_passages.without_repeated_passages(df).collect()}
+    assert [got[k].text for k in "abcd"] == [passage, passage, "", None]
+    assert [got[k].left for k in "abcd"] == [1, 2, 3, 4]
