@@ -94,3 +94,36 @@ def test_neighbours_recall_and_ties(spark):
     few = nearest_vectors.nearest_vectors(df.limit(4), F.col("vec_id") == 0).collect()
     assert len(few) == 3
     assert nearest_vectors.nearest_vectors(df.limit(0), F.lit(True)).collect() == []
+
+
+def test_each_length_is_searched_by_itself(spark):
+    rng = np.random.default_rng(4)
+    vectors = [rng.normal(size=8 if i % 3 else 5) for i in range(300)]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_vectors.nearest_vectors(df, F.col("vec_id") % 50 == 0).collect():
+        found.setdefault(r.query_id, {})[r.rank] = (r.vec_id, r.score)
+    assert set(found) == {0, 50, 100, 150, 200, 250}
+    for q in (0, 150):  # of the rarer length, searched whole
+        others = sorted((np.linalg.norm(vectors[q] - v), i) for i, v in enumerate(vectors) if len(v) == 5 and i != q)
+        assert [found[q][k][0] for k in range(1, 11)] == [i for _, i in others[:10]]
+    assert all(len(vectors[i]) == len(vectors[q]) for q in found for i, _ in found[q].values())
+
+
+def test_clustered_vectors_are_found_in_few_lists():
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(80, 32)) * 4
+    vectors = centres[rng.integers(0, 80, 20000)] + rng.normal(size=(20000, 32))
+    graph = nearest_vectors.CentroidGraph(vectors, 78)
+    at, met = graph.search(vectors, nearest_vectors.JOIN_WIDTH)
+    asked = vectors[::200]
+    lists, far = graph.search(asked, nearest_vectors.READ_WIDTH)
+    held, hits, read = at[:, 0], 0, 0
+    for i, query in enumerate(asked):
+        opened = lists[i][far[i] <= far[i, 0] * nearest_vectors.READ_RATIO]
+        gap = np.linalg.norm(vectors - query, axis=1)
+        near = np.argsort(gap)[1:11]
+        hits += np.isin(held[near], opened).sum()
+        read += np.isin(held, opened).sum()
+    assert hits >= 0.9 * 10 * len(asked)
+    assert read <= 0.1 * len(asked) * len(vectors)
