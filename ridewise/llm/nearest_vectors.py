@@ -208,7 +208,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, neighbours: int = NEIGH
     sought = sought.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
     def best(_, found: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-        out = [pd.DataFrame({"query_id": [], "ids": [], "score": []})]
+        out = []
         if len(found):
             base, first_id = np.stack(found["vector"].to_numpy()), found["ids"].str[0].to_numpy()
             for start in range(0, len(wanted), _BATCH):
@@ -217,7 +217,8 @@ def nearest_vectors(vectors: DataFrame, queries: Column, neighbours: int = NEIGH
                     base, first_id, np.stack(part["vector"].to_numpy()), neighbours + 1)
                 out.append(pd.DataFrame({"query_id": part["query_id"].to_numpy()[query],
                                          "ids": found["ids"].to_numpy()[vector], "score": score}))
-        return pd.concat(out[1:] or out)
+        return pd.concat(out) if out else pd.DataFrame(
+            {"query_id": [], "ids": [], "score": []}).astype({"query_id": "int64", "ids": object})
 
     near = dealt.select("list", "block", "vector", "ids").groupBy("list", "block").cogroup(
         sought.select("list", "block", "query_id", "vector").groupBy("list", "block")).applyInPandas(

@@ -127,3 +127,12 @@ def test_clustered_vectors_are_found_in_few_lists():
         read += np.isin(held, opened).sum()
     assert hits >= 0.9 * 10 * len(asked)
     assert read <= 0.1 * len(asked) * len(vectors)
+
+
+def test_vectors_without_queries_near_them(spark):
+    rng = np.random.default_rng(9)
+    # The query lies in one of two clusters, so the lists of the other are read by nobody.
+    vectors = np.vstack([rng.normal(size=(600, 8)), rng.normal(size=(4000, 8)) + 100])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_vectors.nearest_vectors(df, F.col("vec_id") == 4000).collect()
+    assert len(found) == 10 and all(r.vec_id >= 600 for r in found)
