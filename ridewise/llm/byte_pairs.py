@@ -35,6 +35,7 @@ OVERLAP_CHARS = 4096
 #: The pattern looks no further than this past a boundary.
 _LOOKAHEAD = 4
 _IDS = T.ArrayType(T.IntegerType())
+_LONG_SPACE = regex.compile(r"[^\S\x1c-\x1f]{20000,}")
 
 
 @functools.lru_cache(maxsize=2)
@@ -44,6 +45,22 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
         base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Token ids of a whole text.
+
+    The library's splitter gives up on very long white space, so that is cut out here as
+    the pattern would: all of it, but for a last character before a word.
+    """
+    found, start = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        found.append(encoding.encode_to_numpy(text[start:run.start()], disallowed_special=()))
+        found.append(np.array(encoding._encode_single_piece(text[run.start():end]), np.uint32))
+        start = end
+    found.append(encoding.encode_to_numpy(text[start:], disallowed_special=()))
+    return np.concatenate(found)
+
+
 def boundaries(text: str) -> list[int]:
     """Where pre-tokens start with a space or line break after another character.
 
@@ -66,7 +83,7 @@ class BytePairs:
         @F.arrow_udf(_IDS)
         def encode(texts: pa.Array) -> pa.Array:
             encoding = _encoding(ranks.value)
-            ids = [encoding.encode_to_numpy(t.as_py() or "", disallowed_special=()) for t in texts]
+            ids = [token_ids(encoding, t.as_py() or "") for t in texts]
             offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             values = np.concatenate([*ids, np.empty(0, np.uint32)]).astype(np.int32)
             return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))

@@ -146,9 +146,10 @@ class TemplateIndex:
 def _phrase_places(words: list[bytes]) -> Iterator[tuple[int, str]]:
     line = b" " + b" ".join(words) + b" "
     for phrase, label in PHRASES.items():
-        sought, at = f" {phrase} ".encode(), -1
+        sought, at, place, counted = f" {phrase} ".encode(), -1, 0, 0
         while (at := line.find(sought, at + 1)) >= 0:
-            yield line.count(b" ", 0, at), label
+            place, counted = place + line.count(b" ", counted, at), at
+            yield place, label
 
 
 def holders(documents: DataFrame, templates: dict[str, str]) -> dict[bytes, int]:

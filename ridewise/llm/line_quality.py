@@ -1,7 +1,8 @@
 """Quality rules: line frequency across documents, and repetition within one.
 
-A line that stands in many otherwise different texts is page furniture, not prose, and
-is removed.  Lines are compared by the hash of their lower-cased, trimmed form.  Copies
+A line that stands in many otherwise different texts of one source is page furniture, not
+prose, and is removed there.  What counts is its share of the source's texts, so neither
+other sources nor the size of the corpus change the verdict.  Lines are compared by the hash of their lower-cased, trimmed form.  Copies
 and near copies of a text share all their lines, which doesn't make those common: texts
 count as different by their smallest hash of a five-word run, which near copies mostly
 share.  A document that keeps too few of its words is rejected, as is one that fails the
@@ -9,7 +10,9 @@ base rules: fewer than 10 words, or over 20 % of its words in five-word runs tha
 repeats.
 
 Words are what ASCII white space separates.  A null or empty text has no words,
-so it is rejected.  Repeated rows get the same verdict.  Everything runs as built-in column functions.
+so it is rejected.  A null source is a source of its own.  Repeated rows get the same
+verdict, and extra columns are kept, whatever their names.  Everything runs as built-in
+column functions.
 """
 
 from __future__ import annotations
@@ -22,9 +25,11 @@ from ridewise.llm.tables import keep, let, read
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 RUN_WORDS = 5
-#: A line is common if so many different texts hold it, and they are this share of its
-#: distinct texts at least; of near copies, about a seventh differ.
+#: A line is common in a source if so many different texts there hold it, and they are this
+#: share of all different texts of the source.
 COMMON_DOCUMENTS = 10
+COMMON_SHARE = 0.02
+#: They are also this share of its distinct texts; of near copies, about a seventh differ.
 LEAST_DIFFERENT = 0.25
 #: A document is depleted if less than this share of its words is left.
 LEAST_LEFT = 0.3
@@ -67,8 +72,9 @@ def _lines(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: x.rlike(_HAS_WORD))
 
 
-def _line_hash(line: Column) -> Column:
-    return F.xxhash64(F.lower(F.btrim(line)))
+def _line_hash(line: Column, source: str = "source") -> Column:
+    """Hash of a line in its source."""
+    return F.xxhash64(F.col(source).isNull(), source, F.lower(F.btrim(line)))
 
 
 def _facts(documents: DataFrame) -> DataFrame:
@@ -85,13 +91,13 @@ def _facts(documents: DataFrame) -> DataFrame:
 
     return keep(
         documents.select(
-            _row_hash().alias("row"), F.xxhash64("text").alias("text_hash"),
+            _row_hash().alias("row"), F.xxhash64("text").alias("text_hash"), "source",
             let(words_of(text), of_words).alias("w"), without(SPACES).alias("word_chars"),
             (F.char_length(text) - without(SYMBOLS)).alias("n_symbols"),
             let(_lines(text), lambda x: F.struct(
                 (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-                F.array_distinct(F.transform(x, _line_hash)).alias("hashes"))).alias("l"))
-        .select("row", "text_hash", "w.mark", F.col("l.hashes").alias("lines"), F.struct(
+                F.array_distinct(F.transform(x, lambda line: _line_hash(line))).alias("hashes"))).alias("l"))
+        .select("row", "text_hash", "source", "w.mark", F.col("l.hashes").alias("lines"), F.struct(
             "w.n_words", "word_chars", "n_symbols", "l.n_dup_lines", "w.n_repeat_words").alias("counts")),
         "line-facts")
 
@@ -101,44 +107,38 @@ def _row_hash() -> Column:
 
 
 def common_lines(facts: DataFrame) -> DataFrame:
-    """Hashes of the lines that many different texts hold."""
-    return keep(
-        facts.select(F.explode("lines").alias("common"), "mark", "text_hash").distinct()
-        .groupBy("common", "mark").agg(F.count("*").alias("texts"))
-        .groupBy("common").agg(F.count("*").alias("different"), F.sum("texts").alias("texts"))
-        .filter((F.col("different") >= COMMON_DOCUMENTS)
-                & (F.col("different") >= F.col("texts") * LEAST_DIFFERENT))
-        .select("common"), "common-lines")
+    """Hashes of the lines that many different texts of their source hold."""
+    totals = facts.select("source", "mark").distinct().groupBy("source").agg(F.count("*").alias("total"))
+    many = (facts.select("source", F.explode("lines").alias("common"), "mark", "text_hash").distinct()
+            .groupBy("source", "common", "mark").agg(F.count("*").alias("texts"))
+            .groupBy("source", "common").agg(F.count("*").alias("different"), F.sum("texts").alias("texts"))
+            .filter((F.col("different") >= COMMON_DOCUMENTS)
+                    & (F.col("different") >= F.col("texts") * LEAST_DIFFERENT)))
+    return keep(many.join(totals, many["source"].eqNullSafe(totals["source"]))
+                .filter(F.col("different") >= F.col("total") * COMMON_SHARE).select("common"), "common-lines")
 
 
 def with_verdict(documents: DataFrame) -> DataFrame:
-    """``documents`` without common lines, and the struct ``_quality``: counts and verdict.
-
-    The counts are those of the whole text.  n_chars, where present, follows the new one.
-    """
+    """``row``, a struct of each document's columns, its ``text`` without common lines, and
+    the struct ``quality``: counts of the whole text and the verdict."""
     facts = _facts(documents)
     found = (facts.select("row", "counts", F.explode_outer("lines").alias("line"))
              .join(common_lines(facts), F.col("line") == F.col("common"), "left")
-             .groupBy(F.col("row").alias("_row"))
-             .agg(F.first("counts").alias("_counts"), F.collect_set("common").alias("_common")))
-    left = F.when(F.size("_common") == 0, F.col("text")).otherwise(F.array_join(F.filter(
-        F.split("text", "\n"), lambda x: ~F.array_contains("_common", _line_hash(x))), "\n"))
-    n_words = F.col("_counts.n_words")
-    n_common = F.when(F.size("_common") == 0, 0).otherwise(n_words - F.size(words_of(F.col("_left"))))
+             .groupBy(F.col("row").alias("row_hash"))
+             .agg(F.first("counts").alias("counts"), F.collect_set("common").alias("common")))
+    rows = documents.select(_row_hash().alias("row_hash"), F.struct("*").alias("row")).join(found, "row_hash")
+    text = F.col("row.text")
+    left = F.when(F.size("common") == 0, text).otherwise(F.array_join(F.filter(
+        F.split(text, "\n"), lambda x: ~F.array_contains("common", _line_hash(x, "row.source"))), "\n"))
+    rows = rows.select("row", "counts", "common", left.alias("text"))
+    n_words = F.col("counts.n_words")
+    n_common = F.when(F.size("common") == 0, 0).otherwise(n_words - F.size(words_of(F.col("text"))))
     failed = (n_words < MIN_WORDS) | (
-        F.col("_counts.n_repeat_words") * 100 > n_words * MAX_REPEATED_PERCENT)
-    n_left = n_words - F.col("_n_common")
+        F.col("counts.n_repeat_words") * 100 > n_words * MAX_REPEATED_PERCENT)
+    n_left = n_words - F.col("n_common_words")
     enough = (n_left >= MIN_WORDS) & (n_left >= n_words * LEAST_LEFT)
-    rows = (documents.join(found, _row_hash() == F.col("_row")).withColumn("_left", left)
-            .withColumn("_n_common", n_common.cast("long"))
-            .withColumn("_quality", F.struct(
-                "_counts.*", failed.alias("base_failed"), (~failed & enough).alias("kept"),
-                F.col("_n_common").alias("n_common_words")))
-            .withColumn("text", F.col("_left"))
-            .drop("_row", "_counts", "_common", "_left", "_n_common"))
-    if "n_chars" in documents.columns:
-        rows = rows.withColumn("n_chars", F.char_length("text").cast("long"))
-    return rows
+    return rows.withColumn("n_common_words", n_common.cast("long")).select("row", "text", F.struct(
+        "counts.*", failed.alias("base_failed"), (~failed & enough).alias("kept"), "n_common_words").alias("quality"))
 
 
 def line_quality(documents: DataFrame) -> DataFrame:
@@ -148,12 +148,17 @@ def line_quality(documents: DataFrame) -> DataFrame:
     base_failed, kept, n_common_words (words in lines removed as common) and text.
     """
     return with_verdict(documents.select("doc_id", "source", "text")).select(
-        "doc_id", "_quality.*", "text")
+        "row.doc_id", "quality.*", "text")
 
 
 def good_documents(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that the rules keep, without their common lines."""
-    return with_verdict(documents).filter("_quality.kept").select(*documents.columns)
+    """The rows of ``documents`` that the rules keep, without their common lines.
+
+    n_chars, where present, follows the remaining text.
+    """
+    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return with_verdict(documents).filter("quality.kept").select(
+        *[new.get(c, F.col("row").getField(c)).alias(c) for c in documents.columns])
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,9 +3,11 @@
 import itertools
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from ridewise.llm import (license_notices, line_quality, near_duplicates, pseudonyms,
                           repeated_passages, source_mix)
@@ -93,7 +95,7 @@ def test_common_lines_leave_the_text(spark, documents):
     pages = [f"{menu}\n{prose(i, 40)}\n\n{prose(50 + i, 9)}" for i in range(12)]
     near_copies = [f"{article}\ncopy {i}" for i in range(30)]
     others = [prose(200 + i, 40) for i in range(60)]
-    df = documents(pages + near_copies + others, sources=[f"s{i % 12}" for i in range(102)])
+    df = documents(pages + near_copies + others, sources=["site"] * 12 + ["mirror"] * 30 + ["blog"] * 60)
     good = {r.doc_id: r for r in line_quality.good_documents(df).collect()}
     quality = {r.doc_id: r for r in line_quality.line_quality(df).collect()}
     for i, page in enumerate(pages):
@@ -255,3 +257,28 @@ def test_passages_with_clashing_names_and_shared_ids(spark):
     got = {r.hash: r for r in repeated_passages.without_repeated_passages(df).collect()}
     assert [got[k].text for k in "abcd"] == [passage, passage, "", None]
     assert [got[k].left for k in "abcd"] == [1, 2, 3, 4]
+
+
+def test_common_lines_are_those_of_their_source(spark):
+    furniture = "Read more about made-up things"
+    pages = [(i, "a", f"{prose(i, 30)}\n{furniture if i % 3 else prose(i + 500, 6)}") for i in range(60)]
+    prose_line = [(100 + i, "b", f"{prose(200 + i, 30)}\n{furniture if i < 12 else prose(i + 700, 6)}")
+                  for i in range(900)]
+
+    def texts(rows):
+        df = spark.createDataFrame(rows, "doc_id long, source string, text string").withColumn("_left", F.lit(1))
+        return {r.doc_id: r.text for r in line_quality.good_documents(df).collect()}
+
+    alone, among = texts(pages), texts(pages + prose_line)
+    assert alone == {i: text for i, text in among.items() if i < 100}
+    assert all(furniture not in text for text in alone.values())
+    # Twelve of 900 texts are no furniture of their source.
+    assert all(among[i] == text for i, _, text in prose_line)
+
+
+def test_many_phrases_are_counted_in_one_pass():
+    words = b"mit license ".split() * 80_000
+    began = time.perf_counter()
+    places = [at for at, _ in license_notices._phrase_places(words)]
+    assert places == list(range(0, 160_000, 2))
+    assert time.perf_counter() - began < 5

@@ -136,3 +136,14 @@ def test_vectors_without_queries_near_them(spark):
     df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
     found = nearest_vectors.nearest_vectors(df, F.col("vec_id") == 4000).collect()
     assert len(found) == 10 and all(r.vec_id >= 600 for r in found)
+
+
+def test_very_long_white_space_is_encoded():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.VOCABULARY), "rb") as file:
+        encoding = byte_pairs._encoding(file.read())
+    for space in (" ", "\n", " \t"):
+        for before, after in (("", ""), ("one", "two"), ("one ", "\x1c"), ("", "'s")):
+            text = before + space * 20_001 + after  # short enough for the library, long enough for a cut
+            assert byte_pairs.token_ids(encoding, text).tolist() == encoding.encode_ordinary(text)
+    text = "one" + " " * 3_000_000 + "two"
+    assert encoding.decode_bytes(byte_pairs.token_ids(encoding, text).tolist()) == text.encode()
