@@ -18,12 +18,18 @@ null.  Everything runs as built-in column functions, row by row, without a shuff
 
 from __future__ import annotations
 
+import functools
+import hashlib
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewise.llm.tables import let, read
 
 ROUNDS = 10
+#: How keys look in a plan, so that Spark can hide them.
+_KEY_FORM = "pseudonym-key-[0-9a-f]{64}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 SECRET = r"""(?i:\b(?:token|secret|password|api[_-]?key)\s*[=:]\s*["'][^"'\s]{8,}["'])"""
@@ -142,9 +148,53 @@ def _private(text: Column) -> Column:
 
 
 def _phone(found: Column, key: str) -> Column:
-    """The last ten digits change; a country code stays."""
-    return let(F.regexp_replace(found, "[^0-9]", ""), lambda d: _refilled(found, F.concat(
-        F.substr(d, F.lit(1), F.length(d) - 10), _number(F.right(d, F.lit(10)), key))))
+    """The last ten digits change; a country code stays.
+
+    Area and exchange codes begin with 2 to 9 as before, or with 0 or 1 as before, so
+    valid numbers stay valid.
+    """
+    def code(digits: Column, start: int) -> Column:
+        number = F.substr(digits, F.length(digits) - start, F.lit(3)).cast("long")
+        return F.struct(number.alias("n"), F.when(number < 200, 0).otherwise(200).alias("least"),
+                        F.when(number < 200, 200).otherwise(800).cast("long").alias("size"))
+
+    def renumbered(digits: Column) -> Column:
+        line = F.right(digits, F.lit(4)).cast("long")
+        return let(F.struct(code(digits, 9).alias("a"), code(digits, 6).alias("e")), lambda c: let(feistel(
+            ((c["a"]["n"] - c["a"]["least"]) * c["e"]["size"] + c["e"]["n"] - c["e"]["least"]) * 10_000 + line,
+            c["a"]["size"] * c["e"]["size"], F.lit(10_000).cast("long"), key), lambda v: F.concat(
+                F.substr(digits, F.lit(1), F.length(digits) - 10), *[F.lpad(part.cast("string"), n, "0") for part, n in (
+                    (F.call_function("div", v, c["e"]["size"] * 10_000) + c["a"]["least"], 3),
+                    (F.call_function("div", v, F.lit(10_000)) % c["e"]["size"] + c["e"]["least"], 3), (v % 10_000, 4))])))
+
+    return let(F.regexp_replace(found, "[^0-9]", ""), lambda d: _refilled(found, renumbered(d)))
+
+
+def _social(found: Column, key: str) -> Column:
+    """Area, group and serial number stay in use, or out of use, as they were.
+
+    Out of use are the areas 000, 666 and 900 to 999, the group 00 and the serial 0000.
+    """
+    area, group, serial = (F.split(found, "-")[i].cast("long") for i in range(3))
+    used = (area != 0) & (area != 666) & (area < 900)
+    place = F.when(used, area - 1 - (area > 666).cast("long")).otherwise(
+        F.when(area == 0, 0).when(area == 666, 1).otherwise(area - 898))
+    groups, serials = F.when(group == 0, 1).otherwise(99).cast("long"), F.when(serial == 0, 1).otherwise(9999).cast("long")
+    facts = F.struct(used.alias("used"), place.alias("area"), F.greatest(group - 1, F.lit(0)).alias("group"),
+                     F.greatest(serial - 1, F.lit(0)).alias("serial"), groups.alias("groups"), serials.alias("serials"))
+
+    def renumbered(s: Column, v: Column) -> Column:
+        place = F.call_function("div", v, s["groups"] * s["serials"])
+        area = F.when(s["used"], place + 1 + (place >= 665).cast("long")).otherwise(
+            F.when(place == 0, 0).when(place == 1, 666).otherwise(place + 898))
+        group = F.call_function("div", v, s["serials"]) % s["groups"] + (s["groups"] > 1).cast("long")
+        serial = v % s["serials"] + (s["serials"] > 1).cast("long")
+        return F.concat_ws("-", *[F.lpad(x.cast("string"), n, "0") for x, n in ((area, 3), (group, 2), (serial, 4))])
+
+    return let(facts, lambda s: let(feistel(
+        (s["area"] * s["groups"] + s["group"]) * s["serials"] + s["serial"],
+        F.when(s["used"], 898).otherwise(102).cast("long") * s["groups"], s["serials"], key),
+        lambda v: renumbered(s, v)))
 
 
 def _address(found: Column, key: str) -> Column:
@@ -185,8 +235,7 @@ def pseudonym(found: Column, key: str) -> Column:
                 F.lit("@example.com")))
             .when(found.rlike(rf"^{ADDRESS}$"), _address(found, key))
             .when(found.rlike(rf"^{DATE}$"), _date(found, key))
-            .when(found.rlike(rf"^{SOCIAL}$"),
-                  _refilled(found, _number(F.regexp_replace(found, "-", ""), key)))
+            .when(found.rlike(rf"^{SOCIAL}$"), _social(found, key))
             .when(found.rlike(rf"^{PHONE}$"), _phone(found, key))
             .otherwise(_card(found, key)))
 
@@ -217,9 +266,21 @@ def pseudonymised(documents: DataFrame, key: str) -> DataFrame:
     return rows
 
 
+@functools.lru_cache(maxsize=None)
+def _drawn_key(application: str) -> str:
+    return secrets.token_hex(32)
+
+
 def key_of(spark: SparkSession) -> str:
-    """The pseudonym key from the setting ``spark.ridewise.pseudonymKey``."""
-    return spark.conf.get("spark.ridewise.pseudonymKey", "change-me")
+    """The key of the setting ``spark.ridewise.pseudonymKey``, or one drawn for this application.
+
+    Plans and event logs show a mark in its place.
+    """
+    chosen = spark.conf.get("spark.ridewise.pseudonymKey", None) or _drawn_key(spark.sparkContext.applicationId)
+    hidden = spark.conf.get("spark.sql.redaction.string.regex", None)
+    if _KEY_FORM not in (hidden or ""):
+        spark.conf.set("spark.sql.redaction.string.regex", f"{hidden}|{_KEY_FORM}" if hidden else _KEY_FORM)
+    return "pseudonym-key-" + hashlib.sha256(chosen.encode()).hexdigest()
 
 
 def private_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

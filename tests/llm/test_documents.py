@@ -282,3 +282,26 @@ def test_many_phrases_are_counted_in_one_pass():
     places = [at for at, _ in license_notices._phrase_places(words)]
     assert places == list(range(0, 160_000, 2))
     assert time.perf_counter() - began < 5
+
+
+def test_pseudonyms_of_valid_numbers_are_valid(spark, documents):
+    rnd = random.Random(12)
+    # Made-up numbers, valid by form alone.
+    phones = [f"{rnd.randrange(200, 1000)}-{rnd.randrange(200, 1000)}-{rnd.randrange(10000):04}" for _ in range(2000)]
+    areas = [n for n in range(1, 900) if n != 666]
+    social = [f"{rnd.choice(areas):03}-{rnd.randrange(1, 100):02}-{rnd.randrange(1, 10000):04}" for _ in range(2000)]
+    odd = ["000-00-0000", "666-12-0000", "950-00-1234", "123-045-6789"]
+    rows = pseudonyms.pseudonymised(documents([*phones, *social, *odd]), "k").collect()
+    new = [r.text for r in sorted(rows, key=lambda r: r.doc_id)]
+    assert all(re.fullmatch(r"[2-9]\d\d-[2-9]\d\d-\d{4}", n) for n in new[:2000])
+    assert all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", n) for n in new[2000:4000])
+    for old, changed in ((phones, new[:2000]), (social, new[2000:4000])):
+        assert len(set(changed)) == len(set(old)) and sum(a == b for a, b in zip(old, changed)) < 5
+    assert [len(n) for n in new[4000:]] == [len(n) for n in odd]
+
+
+def test_pseudonym_key_is_hidden(spark, documents):
+    key = pseudonyms.key_of(spark)
+    assert key == pseudonyms.key_of(spark) != "change-me"
+    plan = pseudonyms.pseudonymised(documents(["a@example.org"]), key)._jdf.queryExecution().toString()
+    assert "sha2" in plan and key not in plan
