@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import html
 import re
 from dataclasses import dataclass, field
@@ -89,13 +90,13 @@ def blocks(runs: list[tuple[int, str]], wanted: list[bool]) -> str:
 
 
 def outline(nodes: list[Node]) -> tuple[list[tuple[int, str, int]], list[int]]:
-    """The tree with like neighbours folded into one, and each element's place in it.
+    """The tree with like siblings folded into one, and each element's place in it.
 
-    An outline node is (parent, name, hash of its texts), in page order.  Inline
-    elements belong to the block around them.
+    An outline node is (parent, name, hash of its texts), parents first.  No two children
+    of a node have the same name.  Inline elements belong to the block around them.
     """
-    folded: list[list] = [[-1, "", xxhash.xxh64()]]
-    place, latest = [0] * len(nodes), {}
+    folded: list[tuple] = [(-1, "", xxhash.xxh64())]
+    place, named = [0] * len(nodes), {}
     for i, node in enumerate(nodes):
         if i:
             parent = place[node.parent]
@@ -103,41 +104,67 @@ def outline(nodes: list[Node]) -> tuple[list[tuple[int, str, int]], list[int]]:
                 place[i] = parent
             else:
                 name = f"{node.tag} {node.names}".strip()
-                last = latest.get(parent)
-                if last is None or folded[last][1] != name:
-                    folded.append([parent, name, xxhash.xxh64()])
-                    last = latest[parent] = len(folded) - 1
-                place[i] = last
+                place[i] = named.setdefault((parent, name), len(folded))
+                if place[i] == len(folded):
+                    folded.append((parent, name, xxhash.xxh64()))
         for text in node.text:
             folded[place[i]][2].update(text.encode("utf-8", "surrogatepass"))
     return [(parent, name, text.intdigest() - 2**63) for parent, name, text in folded], place
 
 
-def tree_matching(one: list[tuple[int, str]], two: list[tuple[int, str]]) -> dict[int, int]:
-    """Simple tree matching: the largest top-down, order-keeping match of two trees.
+def _heaviest_in_order(pairs: list[tuple[int, int, int]]) -> list[int]:
+    """Of (left, right, weight) with rising left places, the heaviest choice with rising right ones.
 
-    Trees are (parent, name) in page order with the root first.  Returns matched
-    places of ``one`` with those of ``two``.
+    ``ends`` holds right places with the best weight of a choice that ends there or before,
+    both rising, so each pair is placed by bisection.
     """
-    def below(tree):
-        children: list[list[int]] = [[] for _ in tree]
-        for i, (parent, _) in enumerate(tree[1:], 1):
-            children[parent].append(i)
-        return children
+    ends: list[int] = []
+    best: list[tuple[int, int]] = []
+    before = []
+    for i, (_, right, weight) in enumerate(pairs):
+        at = bisect.bisect_left(ends, right)
+        total, last = best[at - 1] if at else (0, -1)
+        before.append(last)
+        beaten = at
+        while beaten < len(ends) and best[beaten][0] <= total + weight:
+            beaten += 1
+        ends[at:beaten] = [right]
+        best[at:beaten] = [(total + weight, i)]
+    chosen, i = [], best[-1][1] if best else -1
+    while i >= 0:
+        chosen.append(i)
+        i = before[i]
+    return chosen
+
 
-    if [x[:2] for x in one] == [x[:2] for x in two]:
+def tree_matching(one: list[tuple[int, str]], two: list[tuple[int, str]]) -> dict[int, int]:
+    """Simple tree matching: the largest top-down, order-keeping match of two outlines.
+
+    Outlines are (parent, name), parents first.  As siblings have different names, a node
+    has one possible partner below its parent's.  Pairs are weighed from the leaves up and
+    chosen from the root down, without recursion.  Returns places of ``one`` with those of ``two``.
+    """
+    if one == two:
         return {i: i for i in range(len(one))}
-    left, right = below(one), below(two)
-
-    def match(a: int, b: int) -> list[tuple[int, int]]:
-        if one[a][1] != two[b][1]:
-            return []
-        row: list[list[tuple[int, int]]] = [[] for _ in range(len(right[b]) + 1)]
-        for x in left[a]:
-            new = [[]]
-            for k, y in enumerate(right[b]):
-                new.append(max(new[k], row[k + 1], row[k] + match(x, y), key=len))
-            row = new
-        return [(a, b), *row[-1]]
-
-    return dict(match(0, 0))
+    if not one or not two:
+        return {}
+    places = {node: i for i, node in enumerate(two)}
+    partner = {0: 0}
+    below: dict[int, list[int]] = {}
+    for i, (parent, name) in enumerate(one[1:], 1):
+        other = places.get((partner.get(parent, -1), name))
+        if other:
+            partner[i] = other
+            below.setdefault(parent, []).append(i)
+    weights, chosen = {}, {}
+    for i in reversed(partner):
+        children = below.get(i, [])
+        pairs = [(child, partner[child], weights[child]) for child in children]
+        chosen[i] = [children[k] for k in _heaviest_in_order(pairs)]
+        weights[i] = 1 + sum(weights[child] for child in chosen[i])
+    matched, waiting = {}, [0]
+    while waiting:
+        i = waiting.pop()
+        matched[i] = partner[i]
+        waiting += chosen[i]
+    return matched

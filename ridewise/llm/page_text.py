@@ -1,12 +1,15 @@
 """Main text of web pages by wrapper induction.
 
 Pages of one host share a template.  Each page's tree is folded to an outline, in
-which a run of like neighbours is one node, and aligned by simple tree matching with
+which like siblings are one node, and aligned by simple tree matching with
 the outline of one page of its host.  Over all distinct pages of the host, nodes whose
 text never changes are template and nodes whose text varies are content slots.  Copies of
 a page count once, so they don't turn its content into template.
 
-A page's text is what its slots hold.  Menus, headers, footers, sidebars, notices,
+The slots choose the content: it is the smallest container that holds nine tenths of
+their text, or the article or main element around it.  All text in there counts, headings
+and sentences that every page repeats included, and so do slots elsewhere.  Where only the
+whole body holds that much, its parts without slots are template.  Menus, headers, footers, sidebars, notices,
 adverts, forms, scripts, styles and reader comments are known by tag or name and never
 count, even if they vary.  Only where a host has no template, or a page nothing in its
 slots, does an article or main element tell the content, if the page has one.
@@ -35,6 +38,8 @@ _FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|banner|promo\w*|sidebar|menu|nav\w*|header|footer|"
     r"breadcrumbs?|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|"
     r"comments?|disqus\w*|contentinfo|complementary|search)(?:$|[\s_-])")
+_CONTAINERS = frozenset(["", "html", "body", "div", "td", "article", "main"])
+_ARTICLES = frozenset(["article", "main"])
 _OUTLINE = T.ArrayType(T.StructType().add("parent", T.IntegerType()).add("name", T.StringType())
                        .add("text", T.LongType()))
 _ARROW_OUTLINE = pa.list_(pa.struct([("parent", pa.int32()), ("name", pa.string()),
@@ -63,6 +68,30 @@ def _aligned(outlines: pa.Array, references: pa.Array) -> pa.Array:
     return pa.array(rows, pa.list_(pa.struct([("place", pa.int32()), ("text", pa.int64())])))
 
 
+def _content(nodes: list[dom.Node], runs: list[tuple[int, str]], slot: list[bool]) -> list[bool]:
+    """Which elements lie in the region that the slots choose, or are slots."""
+    held = [0] * len(nodes)
+    for node, text in runs:
+        if node >= 0 and slot[node]:
+            held[node] += len(text.strip())
+    for i in range(len(nodes) - 1, 0, -1):
+        held[nodes[i].parent] += held[i]
+    if not held[0]:
+        return slot
+    region = max(i for i, node in enumerate(nodes)
+                 if node.tag in _CONTAINERS and 10 * held[i] >= 9 * held[0])
+    up = region
+    while up > 0:
+        region = up if nodes[up].tag in _ARTICLES else region
+        up = nodes[up].parent
+    whole = nodes[region].tag in ("", "html", "body")
+    inside = [region == 0]
+    for i, node in enumerate(nodes[1:], 1):
+        template = whole and node.tag in _CONTAINERS and not held[i]
+        inside.append(i == region or (inside[node.parent] and not template))
+    return [a or b for a, b in zip(inside, slot)]
+
+
 def main_text(page: str, reference: list[tuple[int, str]], constant: set[int]) -> str:
     """One page's text, given its host's reference tree and the constant places in it."""
     nodes, runs = dom.parse(page)
@@ -75,10 +104,13 @@ def main_text(page: str, reference: list[tuple[int, str]], constant: set[int]) -
                      and _FURNITURE_NAMES.search(node.names))
         furniture.append(furniture[node.parent] or named or (
             node.tag in _FURNITURE_TAGS and not (inside and node.tag == "header")))
-        article.append(not furniture[i] and (inside or node.tag in ("article", "main")))
+        article.append(not furniture[i] and (inside or node.tag in _ARTICLES))
         slot.append(matched.get(place[i]) not in constant)
     plain = [not f for f in furniture]
-    text = dom.blocks(runs, [p and s for p, s in zip(plain, slot)]) if constant else ""
+    text = ""
+    if constant:
+        content = _content(nodes, runs, [p and s for p, s in zip(plain, slot)])
+        text = dom.blocks(runs, [p and c for p, c in zip(plain, content)])
     if not text and any(article):
         text = dom.blocks(runs, [a and p for a, p in zip(article, plain)])
     return text or dom.blocks(runs, plain)

@@ -1,5 +1,6 @@
 """Tokenizers, page text and vector search against direct computation on made-up rows."""
 
+import itertools
 import os
 import random
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ridewise.llm import byte_pairs, nearest_vectors, page_text, token_counts
+from ridewise.llm import byte_pairs, dom, nearest_vectors, page_text, token_counts
 
 PIECES = [" ", "  ", "\n", "a", "b'll", "'re", "12", "é", "日", "!", "...", "\t", "xyz", " \n ",
           "<|endoftext|>", "՘", "\x85", "\U0001F600"]
@@ -72,6 +73,62 @@ def test_slots_choose_the_content(spark):
     assert got[4] == got[5] == "Read this too"
 
 
+def test_articles_stay_whole(spark):
+    # Made-up pages: heading and closing sentence are the same on every page, as is the frame.
+    page = ("<body><div id=top>Welcome</div><{0} id=x><h2>Summary</h2><p>{1}</p><div>Thanks for reading.</div></{0}>"
+            "<div id=legal>All rights reserved</div></body>")
+    rows = [(10 * i + k, f"http://{tag}.example/{k}", page.format(tag, f"body number {k} of the page"))
+            for i, tag in enumerate(["div", "article", "section"]) for k in range(3)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.page_texts(pages).collect()}
+    for k in range(3):
+        whole = f"Summary\nbody number {k} of the page\nThanks for reading."
+        assert got[k] == got[10 + k] == whole
+        assert f"body number {k}" in got[20 + k] and "Welcome" not in got[20 + k]
+
+
+def test_deep_and_long_pages(spark):
+    # Made-up pages: 5,000 nested elements, and 2,000 sections with names of their own.
+    deep = "<body>" + "<div>" * 5000 + "<p>{}</p>" + "</div>" * 5000
+    long = "<body><article>{}</article></body>"
+    rows = [(i, f"http://deep.example/{i}", deep.format(f"text {i}")) for i in range(2)]
+    for i in (2, 3):
+        sections = "".join(f"<section id=s{k}><h2>Part</h2><p>text {i} {k}</p></section>"
+                           for k in range(0, 2000 * (i - 1), i - 1))
+        rows.append((i, f"http://long.example/{i}", long.format(sections)))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.page_texts(pages).collect()}
+    assert got[0] == "text 0" and got[1] == "text 1"
+    for i in (2, 3):
+        assert got[i] == "\n".join(f"Part\ntext {i} {k}" for k in range(0, 2000 * (i - 1), i - 1))
+
+
+def _largest_match(one, two, a=0, b=0):
+    """Size of the largest match by trying every choice of children."""
+    if one[a][1] != two[b][1]:
+        return 0
+    left = [i for i, n in enumerate(one) if n[0] == a]
+    right = [i for i, n in enumerate(two) if n[0] == b]
+    return 1 + max(sum(_largest_match(one, two, x, y) for x, y in zip(xs, ys))
+                   for k in range(min(len(left), len(right)) + 1)
+                   for xs in itertools.combinations(left, k) for ys in itertools.combinations(right, k))
+
+
+def test_tree_matching_finds_the_largest_match():
+    rnd = random.Random(5)
+    for _ in range(60):
+        trees = []
+        for _ in range(2):
+            tree = [(-1, "")]
+            for _ in range(rnd.randrange(9)):
+                node = (rnd.randrange(len(tree)), rnd.choice("abcd"))
+                tree += [node] if node not in tree else []
+            trees.append(tree)
+        matched = dom.tree_matching(*trees)
+        assert len(matched) == _largest_match(*trees)
+        assert all(trees[0][a][1] == trees[1][b][1] for a, b in matched.items())
+
+
 def test_neighbours_recall_and_ties(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(3000, 16)).astype("float32")
