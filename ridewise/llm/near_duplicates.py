@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridewise.llm.components import connected_components
-from ridewise.llm.tables import keep, read
+from ridewise.llm.tables import keep, read, unused
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -213,16 +213,17 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 def one_of_each(documents: DataFrame) -> DataFrame:
     """One row of ``documents`` for each group, and every text without words."""
+    text, doc, chosen_text = (unused(documents, name) for name in ("text_hash", "chosen_id", "chosen_text"))
     found = near_duplicates(documents.select("doc_id", "text")).filter("kept")
     chosen = (found.filter("group is not null").groupBy("group")
               .agg(F.min(F.struct("doc_id", "text_hash")).alias("row")).select("row.*")
               .unionByName(found.filter("group is null").select("doc_id", "text_hash"))
-              .distinct().select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")))
+              .distinct().select(F.col("doc_id").alias(doc), F.col("text_hash").alias(chosen_text)))
     columns = documents.columns
-    return (documents.withColumn("_text", F.xxhash64("text"))
-            .join(chosen, F.col("doc_id").eqNullSafe(F.col("_id"))
-                  & (F.col("_text") == F.col("_hash")), "left_semi")
-            .dropDuplicates(["doc_id", "_text"]).select(*columns))
+    return (documents.withColumn(text, F.xxhash64("text"))
+            .join(chosen, F.col("doc_id").eqNullSafe(F.col(doc))
+                  & (F.col(text) == F.col(chosen_text)), "left_semi")
+            .dropDuplicates(["doc_id", text]).select(*columns))
 
 
 def _unsettled_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewise.llm.tables import let, read
+from ridewise.llm.tables import let, read, unused
 
 ROUNDS = 10
 #: How keys look in a plan, so that Spark can hide them.
@@ -244,23 +244,25 @@ def pseudonymised(documents: DataFrame, key: str) -> DataFrame:
     """``documents`` with personal data in ``text`` replaced, and n_private added.
 
     n_private counts the replaced values.  ``key`` selects the pseudonyms; keep it
-    secret.  n_chars, where present, follows the new text.
+    secret.  n_chars, where present, follows the new text, an earlier n_private is replaced,
+    and other columns stay.  Repeated rows stay repeated.
     """
-    pattern = F.col("_pattern")
+    forms, private = unused(documents, "forms"), unused(documents, "private")
+    pattern = F.col(forms)
     changed = let(F.regexp_extract_all("text", pattern, F.lit(0)), lambda found: F.struct(
         found.alias("found"), F.transform(found, lambda m: pseudonym(m, key)).alias("new")))
     # Nothing private lacks both a digit and these signs, and most texts do.
-    rows = documents.withColumn("_pattern", F.when(
+    rows = documents.withColumn(forms, F.when(
         F.col("text").rlike(DIGIT_RUN), _private(F.col("text"))).otherwise(F.lit(PRIVATE)))
-    rows = rows.withColumn("_private", F.when(F.col("text").rlike("[0-9@\"']"), changed))
+    rows = rows.withColumn(private, F.when(F.col("text").rlike("[0-9@\"']"), changed))
     between = F.split("text", pattern)
-    new = F.col("_private.new")
+    new = F.col(private)["new"]
     text = F.when(F.size(new) > 0, F.array_join(F.flatten(F.zip_with(
         between, new, lambda gap, m: F.array(gap, F.coalesce(m, F.lit(""))))), "")
     ).otherwise(F.col("text"))
-    replaced = F.size(F.filter(F.zip_with(new, "_private.found", lambda a, b: a != b), lambda x: x))
+    replaced = F.size(F.filter(F.zip_with(new, F.col(private)["found"], lambda a, b: a != b), lambda x: x))
     rows = (rows.withColumn("n_private", F.when(F.size(new) > 0, replaced).otherwise(0).cast("long"))
-            .withColumn("text", text).drop("_private", "_pattern"))
+            .withColumn("text", text).drop(private, forms))
     if "n_chars" in documents.columns:
         rows = rows.withColumn("n_chars", F.char_length("text").cast("long"))
     return rows

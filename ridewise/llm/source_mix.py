@@ -6,7 +6,8 @@ shards.  Every source has a number of slots in the mix, from its target.  A
 pseudorandom permutation scatters all slots over the shards: the counts per shard
 are multinomial draws, held to the total of each source, so no source strays from
 its target by more than a block.  A second permutation, per source and pass, maps
-the source's slots to its blocks, and blocks join documents by their index.
+the source's slots to its blocks.  Blocks join slots by their index and are written by
+shard and position; what the mix takes of each document is read from these rows.
 
 Sources, in code-point order with null last, weigh 5, 2, 1 and so on in turn.
 Targets stop at three times the source's size; the excess goes to the others by
@@ -125,20 +126,35 @@ def drawn_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int =
                     "source", block.alias("block")))
 
 
-def _taken_blocks(packed: DataFrame, targets: DataFrame, block_words: int) -> DataFrame:
-    """For each document and block of it: source, start, words before it, words in it, times."""
-    # Spark takes the few sources for the size of their slots and would broadcast these.
-    times = drawn_slots(targets, block_words).groupBy("source", "block").agg(
-        F.count("*").alias("times")).withColumnRenamed("source", "of").hint("merge")
+def mixed_blocks(packed: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The output shards: shard, position, source, block and the pieces of documents in it.
+
+    A piece names its document by where that starts in its source, with the words before
+    the piece and in it.  Each shard is written by one task, in order of position; its
+    length is fixed, so that task doesn't grow with the input.
+    """
     end = F.col("start") + F.col("size")
-    return (packed.filter("size > 0").select("source", "start", "size")
-            .withColumn("at", F.explode(F.sequence(
-                F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))))
-            .withColumn("from", F.greatest("start", F.col("at") * block_words))
-            .withColumn("n", F.least(end, (F.col("at") + 1) * block_words) - F.col("from"))
-            .join(times, F.col("source").eqNullSafe(F.col("of")) & (F.col("at") == F.col("block")))
-            .select(F.col("source").alias("of"), F.col("start").alias("begin"),
-                    (F.col("from") - F.col("start")).alias("skip"), "n", "times"))
+    first = F.col("at") * block_words
+    blocks = (packed.filter("size > 0").select("source", "start", "size")
+              .withColumn("at", F.explode(F.sequence(
+                  F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))))
+              .groupBy(F.col("source").alias("of"), "at").agg(F.sort_array(F.collect_list(F.struct(
+                  "start", (F.greatest("start", first) - F.col("start")).alias("skip"),
+                  (F.least(end, first + block_words) - F.greatest("start", first)).alias("n")))).alias("pieces")))
+    # Spark takes the few sources for the size of their slots and would broadcast these.
+    slots = drawn_slots(targets, block_words).hint("merge")
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return keep(slots.join(blocks, F.col("source").eqNullSafe(F.col("of")) & (F.col("at") == F.col("block")))
+                .select("shard", "position", "source", "block", "pieces")
+                .repartition(tasks, "shard").sortWithinPartitions("shard", "position"), "mix-shards")
+
+
+def _taken_pieces(packed: DataFrame, targets: DataFrame, block_words: int) -> DataFrame:
+    """What the shards hold of each document: source, start, words before, words in it, times."""
+    return (mixed_blocks(packed, targets, block_words)
+            .select(F.col("source").alias("of"), F.explode("pieces").alias("piece"))
+            .groupBy("of", F.col("piece.start").alias("begin"), "piece.skip", "piece.n")
+            .agg(F.count("*").alias("times")))
 
 
 def _sized(documents: DataFrame) -> DataFrame:
@@ -150,8 +166,9 @@ def mixed_sizes(documents: DataFrame, block_words: int = BLOCK_WORDS) -> DataFra
     sizes = keep(_sized(documents).select("doc_id", "source", "size"), "mix-sizes")
     targets = keep(source_targets(sizes), "mix-targets")
     packed = keep(_packed(sizes), "mix-packed")
-    taken = _taken_blocks(packed, targets, block_words).groupBy("of", "begin").agg(
-        F.sum(F.col("n") * F.col("times")).alias("taken"))
+    taken = (mixed_blocks(packed, targets, block_words)
+             .select(F.col("source").alias("of"), F.explode("pieces").alias("piece"))
+             .groupBy("of", F.col("piece.start").alias("begin")).agg(F.sum("piece.n").alias("taken")))
     whole = packed.join(taken, F.col("source").eqNullSafe(F.col("of"))
                         & (F.col("start") == F.col("begin")) & (F.col("size") > 0), "left").drop("of")
     named = targets.withColumnRenamed("source", "of")
@@ -170,7 +187,7 @@ def mixed_documents(documents: DataFrame, block_words: int = BLOCK_WORDS) -> Dat
     sized = _sized(documents.select("doc_id", "source", "text", F.struct("*").alias("document")))
     packed = keep(_packed(sized.drop("text")), "mix-texts")
     targets = keep(source_targets(packed.select("source", "size")), "mix-targets")
-    pieces = _taken_blocks(packed, targets, block_words).groupBy("of", "begin").agg(
+    pieces = _taken_pieces(packed, targets, block_words).groupBy("of", "begin").agg(
         F.sort_array(F.collect_list(F.struct("skip", "n", "times"))).alias("pieces"))
     turns = packed.join(pieces, F.col("source").eqNullSafe(F.col("of"))
                         & (F.col("start") == F.col("begin")) & (F.col("size") > 0))

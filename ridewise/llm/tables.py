@@ -35,3 +35,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     every element that the lambda visits.
     """
     return F.transform(F.array(value), body)[0]
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -130,6 +130,31 @@ def test_mix_meets_targets_and_keeps_limits(spark, documents):
     assert sorted(source_mix.mixed_sizes(df).collect(), key=str) == sorted(rows, key=str)
 
 
+def test_shards_hold_whole_blocks(spark):
+    sizes = {"a": [100, 3, 1, 250], None: [64, 64]}
+    rows = [(s, sum(n[:i]), n[i]) for s, n in sizes.items() for i in range(len(n))]
+    packed = spark.createDataFrame(rows, "source string, start long, size long")
+    targets = spark.createDataFrame([("a", 354, 300.0), (None, 128, 182.0)],
+                                    "source string, source_size long, target double")
+    blocks = source_mix.mixed_blocks(packed, targets, block_words=10).collect()
+    assert sorted((b.shard, b.position) for b in blocks) == [(0, i) for i in range(len(blocks))]
+    owner = {s: [start for of, start, size in rows if of == s for _ in range(size)] for s in sizes}
+    for b in blocks:
+        places = range(b.block * 10, min(b.block * 10 + 10, len(owner[b.source])))
+        held = [(p.start, p.start + p.skip + k) for p in b.pieces for k in range(p.n)]
+        assert held == [(owner[b.source][i], i) for i in places]
+
+
+def test_internal_names_do_not_clash(documents):
+    # Made-up rows whose columns have names that the operators use themselves.
+    df = documents(["call 212-555-0143 or write", "call 212-555-0143 or write", None])
+    names = ["forms", "private", "Text_Hash", "chosen_id", "chosen_text"]
+    df = df.select("*", *[F.lit(name).alias(name) for name in names])
+    for result in (near_duplicates.one_of_each(df), pseudonyms.pseudonymised(df, "k").drop("n_private")):
+        assert result.columns == df.columns
+        assert all([r[name] for name in names] == names for r in result.collect())
+
+
 def test_permutation_visits_every_index_once(spark):
     from pyspark.sql import functions as F
     for n in (1, 2, 7, 100):
