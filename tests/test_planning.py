@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from ridewise.operators.features import FEATURE_COLUMNS
-from ridewise.plans import batch, model
+from ridewise.plans import batch, demand, model
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -60,3 +60,16 @@ def test_station_quantiles_lie_near_their_rank(spark, data_root, folder):
             else:
                 assert bisect.bisect_left(values, q) - 0.01 * len(values) <= p * len(values)
                 assert bisect.bisect_right(values, q) + 0.01 * len(values) >= p * len(values)
+
+
+def test_forecast_is_closer_than_last_week(spark, data_root):
+    rows = demand.station_demand_forecast(spark, os.path.join(data_root, "sf0.01")).collect()
+    assert rows and len(rows) % 168 == 0
+    assert (sum((r["forecast"] - r["departures"]) ** 2 for r in rows)
+            < sum((r["last_week"] - r["departures"]) ** 2 for r in rows))
+
+
+def test_demand_jobs_without_rows(spark, data_root):
+    none = batch.read_trip_history(spark, os.path.join(data_root, "sf0.001")).limit(0)
+    for job in (demand.peak_use, demand.silences, demand.demand_forecast):
+        assert job(none).collect() == []

@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from ridewise.plans import batch, files, fleet, messages, model, report, windows
+from ridewise.plans import batch, demand, files, fleet, messages, model, report, windows
 from tests.compare import assert_same
 
-MODULES = {"batch": batch, "fleet": fleet, "windows": windows, "messages": messages, "files": files,
+MODULES = {"batch": batch, "demand": demand, "fleet": fleet, "windows": windows, "messages": messages, "files": files,
            "report": report, "model": model}
 
 PAIRS = sorted((m, name) for m, mod in MODULES.items() for name in dir(mod)
