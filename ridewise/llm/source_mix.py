@@ -100,7 +100,10 @@ def _packed(documents: DataFrame) -> DataFrame:
 
 
 def drawn_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int = SEED) -> DataFrame:
-    """The mix itself: shard, position, source and block of every slot."""
+    """The mix itself: shard, position, source, turn and block of every slot.
+
+    A source's slots take each of its blocks once per turn, the last turn some of them.
+    """
     blocks = F.ceil(F.col("source_size") / block_words)
     # The last block may be short, so slots follow the mean length of a block.
     plan = (targets.filter("source_size > 0").withColumn("blocks", blocks)
@@ -123,11 +126,11 @@ def drawn_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int =
     return (slots.withColumn("place", place)
             .select(F.floor(F.col("place") / SHARD_BLOCKS).alias("shard"),
                     (F.col("place") % SHARD_BLOCKS).alias("position"),
-                    "source", block.alias("block")))
+                    "source", turn.alias("turn"), block.alias("block")))
 
 
 def mixed_blocks(packed: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The output shards: shard, position, source, block and the pieces of documents in it.
+    """The output shards: shard, position, source, turn, block and the pieces of documents in it.
 
     A piece names its document by where that starts in its source, with the words before
     the piece and in it.  Each shard is written by one task, in order of position; its
@@ -145,16 +148,14 @@ def mixed_blocks(packed: DataFrame, targets: DataFrame, block_words: int = BLOCK
     slots = drawn_slots(targets, block_words).hint("merge")
     tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return keep(slots.join(blocks, F.col("source").eqNullSafe(F.col("of")) & (F.col("at") == F.col("block")))
-                .select("shard", "position", "source", "block", "pieces")
+                .select("shard", "position", "source", "turn", "block", "pieces")
                 .repartition(tasks, "shard").sortWithinPartitions("shard", "position"), "mix-shards")
 
 
-def _taken_pieces(packed: DataFrame, targets: DataFrame, block_words: int) -> DataFrame:
-    """What the shards hold of each document: source, start, words before, words in it, times."""
-    return (mixed_blocks(packed, targets, block_words)
-            .select(F.col("source").alias("of"), F.explode("pieces").alias("piece"))
-            .groupBy("of", F.col("piece.start").alias("begin"), "piece.skip", "piece.n")
-            .agg(F.count("*").alias("times")))
+def _pieces(blocks: DataFrame) -> DataFrame:
+    """One row per piece of a document in the mix: source, start, turn, words before, words in it."""
+    return blocks.select(F.col("source").alias("of"), "turn", F.explode("pieces").alias("piece")).select(
+        "of", F.col("piece.start").alias("begin"), "turn", "piece.skip", "piece.n")
 
 
 def _sized(documents: DataFrame) -> DataFrame:
@@ -166,9 +167,8 @@ def mixed_sizes(documents: DataFrame, block_words: int = BLOCK_WORDS) -> DataFra
     sizes = keep(_sized(documents).select("doc_id", "source", "size"), "mix-sizes")
     targets = keep(source_targets(sizes), "mix-targets")
     packed = keep(_packed(sizes), "mix-packed")
-    taken = (mixed_blocks(packed, targets, block_words)
-             .select(F.col("source").alias("of"), F.explode("pieces").alias("piece"))
-             .groupBy("of", F.col("piece.start").alias("begin")).agg(F.sum("piece.n").alias("taken")))
+    taken = _pieces(mixed_blocks(packed, targets, block_words)).groupBy("of", "begin").agg(
+        F.sum("n").alias("taken"))
     whole = packed.join(taken, F.col("source").eqNullSafe(F.col("of"))
                         & (F.col("start") == F.col("begin")) & (F.col("size") > 0), "left").drop("of")
     named = targets.withColumnRenamed("source", "of")
@@ -187,13 +187,10 @@ def mixed_documents(documents: DataFrame, block_words: int = BLOCK_WORDS) -> Dat
     sized = _sized(documents.select("doc_id", "source", "text", F.struct("*").alias("document")))
     packed = keep(_packed(sized.drop("text")), "mix-texts")
     targets = keep(source_targets(packed.select("source", "size")), "mix-targets")
-    pieces = _taken_pieces(packed, targets, block_words).groupBy("of", "begin").agg(
-        F.sort_array(F.collect_list(F.struct("skip", "n", "times"))).alias("pieces"))
+    pieces = _pieces(mixed_blocks(packed, targets, block_words)).groupBy("of", "begin", "turn").agg(
+        F.sort_array(F.collect_list(F.struct("skip", "n"))).alias("pieces"))
     turns = packed.join(pieces, F.col("source").eqNullSafe(F.col("of"))
                         & (F.col("start") == F.col("begin")) & (F.col("size") > 0))
-    turns = turns.withColumn("turn", F.explode(F.sequence(
-        F.lit(1).cast("long"), F.array_max("pieces.times")))).withColumn(
-        "pieces", F.filter("pieces", lambda p: p["times"] >= F.col("turn")))
     kept = F.aggregate("pieces", F.lit(0).cast("long"), lambda n, p: n + p["n"])
     cut = let(words_of(F.col("document.text")), lambda w: F.array_join(F.flatten(F.transform(
         "pieces", lambda p: F.slice(w, (p["skip"] + 1).cast("int"), p["n"].cast("int")))), " "))
