@@ -8,6 +8,8 @@ pass per metric.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import PCA, StandardScaler, StandardScalerModel
 from pyspark.ml.regression import (DecisionTreeRegressionModel, DecisionTreeRegressor, LinearRegression,
                                    LinearRegressionModel, RandomForestRegressionModel, RandomForestRegressor)
@@ -26,6 +28,9 @@ FOREST = {"numTrees": 10, "maxDepth": 5, "maxBins": 10_000}
 TREE = {"maxDepth": 5, "maxBins": 5_000}
 LINEAR = {"maxIter": 5}
 
+# Most training rows for one task, about 150 MB as a forest keeps them.
+TASK_ROWS = 1_000_000
+
 
 def with_side(rows: DataFrame, share: float = TRAIN_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
     """Add ``is_train``: true with probability ``share``, independently per row.
@@ -43,6 +48,19 @@ def split(rows: DataFrame, share: float = TRAIN_SHARE, seed: int = SPLIT_SEED) -
             sided.where(~F.col("is_train")).drop("is_train"))
 
 
+def spread(rows: DataFrame, most: int = TASK_ROWS) -> DataFrame:
+    """Deal ``rows`` out to more tasks if one of them has more than ``most``.
+
+    Learners keep each task's rows and read them again in every step.  Files hold so many
+    trips per megabyte that their splits alone don't keep a task small.
+    """
+    sizes = rows.groupBy(F.spark_partition_id().alias("task")).count().agg(
+        F.max("count").alias("largest"), F.sum("count").alias("total")).first()
+    if (sizes["largest"] or 0) <= most:
+        return rows
+    return rows.repartition(math.ceil(sizes["total"] / most), F.rand(MODEL_SEED))
+
+
 def side_counts(rows: DataFrame, share: float = TRAIN_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
     """Rows on each side of the split: ``train`` and ``validation``."""
     sided = with_side(rows, share, seed)

@@ -159,7 +159,7 @@ def _train(spark: SparkSession, data_dir: str, kind: str, estimator, directory:
     rows = _rows(spark, data_dir)
     stages = FE.fit_feature_stages(rows, f"{directory}/{version}/indexes")
     train, _ = TR.split(rows)
-    TR.save(estimator.fit(stages.transform(train)), f"{directory}/{version}/{kind}")
+    TR.save(estimator.fit(stages.transform(TR.spread(train))), f"{directory}/{version}/{kind}")
     _deploy(spark, directory, version)
 
     stages, learner = _load(spark, directory, version, kind)

@@ -101,6 +101,31 @@ def test_trains_on_more_bikes_than_any_bin_limit(spark, tmp_path, job):
     assert row["n_train"] + row["n_validation"] == 12_000
 
 
+def test_no_task_holds_most_training_rows(spark):
+    rows = spark.range(10_000, numPartitions=1)
+    spread = TR.spread(rows, 1000)
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 1300
+    assert spread.distinct().count() == 10_000
+    assert TR.spread(rows) is rows
+
+
+@pytest.mark.parametrize("job", ["train_duration_model", "train_linear_duration_model",
+                                 "train_tree_duration_model"])
+def test_training_deals_out_large_tasks(spark, data_dir, tmp_path, monkeypatch, job):
+    fitted = []
+    learner = {"train_duration_model": "forest", "train_linear_duration_model": "linear",
+               "train_tree_duration_model": "decision_tree"}[job]
+    estimator = getattr(TR, learner)()
+    fit = estimator.fit
+    estimator.fit = lambda rows: fitted.append(rows) or fit(rows)
+    monkeypatch.setattr(TR, learner, lambda: estimator)
+    monkeypatch.setattr(TR.spread, "__defaults__", (100,))
+    getattr(model, job)(spark, data_dir, str(tmp_path / job))
+    sizes = [r["count"] for r in fitted[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 1 and max(sizes) < 200
+
+
 def test_a_damaged_model_raises_and_stays_as_it_is(spark, data_dir, tmp_path):
     model.train_duration_model(spark, data_dir, str(tmp_path))
     metadata = next(tmp_path.glob("*/forest/metadata/part-*"))
