@@ -65,13 +65,13 @@ def trips_as_csv_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_trip_csv(df: DataFrame, path: str) -> None:
-    """Write trips as a headed CSV dataset, replacing any earlier one.
+def write_trip_csv(df: DataFrame, path: str, compression: str = "none") -> None:
+    """Write trips as a headed CSV dataset, replacing any earlier one.  Readers unpack compressed files.
 
     Names may hold line breaks, so a reader can't split a file; files stay small instead.
     """
     (trips_as_csv_text(df).write.mode("overwrite")
-     .option("header", True).option("escapeQuotes", True)
+     .option("header", True).option("escapeQuotes", True).option("compression", compression)
      .option("maxRecordsPerFile", MAX_FILE_ROWS)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,19 +30,28 @@ def _stored(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], _STORED)
 
 
+def _month() -> Column:
+    return F.coalesce(F.substring(utc_day("start_date").cast("string"), 1, 7), F.lit(UNDATED))
+
+
+def new_rows(trips: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each of ``trips`` that isn't ``stored``, once.
+
+    Grouping both together drops repeats and finds stored rows in a single shuffle.
+    """
+    both = trips.select(*TRIP_COLUMNS, F.lit(False).alias("known")).union(
+        stored.select(*TRIP_COLUMNS, F.lit(True).alias("known")))
+    return both.groupBy(*TRIP_COLUMNS).agg(F.max("known").alias("known")).where(~F.col("known")).drop("known")
+
+
 def add_delivery(trips: DataFrame, store: str) -> None:
     """Add what is new in ``trips`` to ``store/trips`` and ``store/incomplete``."""
     spark = trips.sparkSession
-    rows = trips.select(*TRIP_COLUMNS).distinct().withColumn(
-        "month", F.coalesce(F.substring(utc_day("start_date").cast("string"), 1, 7), F.lit(UNDATED)))
-    months = [r[0] for r in rows.select("month").distinct().collect()]  # as many as months are covered
+    months = [r[0] for r in trips.select(_month()).distinct().collect()]  # as many as months are covered
     complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in TRIP_COLUMNS])
     for path, wanted in ((f"{store}/trips", complete), (f"{store}/incomplete", ~complete)):
-        known = _stored(spark, path).where(F.col("month").isin(months)).alias("known")
-        same = reduce(lambda a, b: a & b, [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in _STORED.names])
-        added = rows.where(wanted).alias("new").join(known, same, "left_anti")
-        added.repartition("month", F.pmod(F.hash(*TRIP_COLUMNS), F.lit(16))).write.mode("append").partitionBy(
-            "month").parquet(path)
+        added = new_rows(trips.where(wanted), _stored(spark, path).where(F.col("month").isin(months)))
+        added.withColumn("month", _month()).write.mode("append").partitionBy("month").parquet(path)
 
 
 def stored_trips(spark: SparkSession, store: str) -> DataFrame:

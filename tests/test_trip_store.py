@@ -4,7 +4,7 @@ import datetime as dt
 
 from ridewise.schema import TRIP_SCHEMA
 from ridewise.sources.points import import_points
-from ridewise.sources.trip_store import add_delivery, stored_trips
+from ridewise.sources.trip_store import add_delivery, new_rows, stored_trips
 
 
 def _trip(day: int, bike: str | None = "W1", month: int = 1) -> tuple:
@@ -40,6 +40,13 @@ def test_stopped_delivery_is_completed(spark, tmp_path):
     assert _contents(spark, store) == EXPECTED
 
 
+def test_a_delivery_is_shuffled_once(spark):
+    delivered, stored = (spark.createDataFrame(rows, TRIP_SCHEMA) for rows in DELIVERIES)
+    added = new_rows(delivered, stored)
+    assert added._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {tuple(r) for r in added.collect()} == {t for t in DELIVERIES[0] if t not in DELIVERIES[1]}
+
+
 def test_empty_store(spark, tmp_path):
     assert stored_trips(spark, str(tmp_path / "none")).count() == 0
 
