@@ -26,28 +26,69 @@ from ridewise.operators import aggregates as A
 from ridewise.operators.ranking import top_k
 
 
+_DAY = 86_400_000_000
+
+
 def sliding_window(time_col: str, length: str, slide: str) -> Column:
     return F.window(F.col(time_col), length, slide)
 
 
+def _micros(interval: str) -> int:
+    return pd.Timedelta(interval) // pd.Timedelta(microseconds=1)
+
+
 def pane_length(length: str, slide: str) -> str:
     """The greatest common divisor of a window's length and slide."""
-    return f"{math.gcd(*(pd.Timedelta(t) // pd.Timedelta(microseconds=1) for t in (length, slide)))} microseconds"
+    return f"{math.gcd(_micros(length), _micros(slide))} microseconds"
+
+
+def _total(values: Column) -> Column:
+    return F.reduce(F.slice(values, 2, F.size(values)), F.get(values, F.lit(0)), lambda a, b: a + b)
+
+
+def _whole(moment: Column, unit: int) -> Column:
+    """The last multiple of ``unit`` up to ``moment``."""
+    return moment - F.pmod(moment, F.lit(unit))
 
 
 def per_window(df: DataFrame, keys: list[str], time_col: str, length: str, slide: str,
                parts: dict[str, tuple[Column, Callable]]) -> DataFrame:
     """Aggregates per keys and window ``w``.
 
-    ``parts`` gives for each result the aggregate of the rows and the one that merges it.
+    ``parts`` gives for each result the aggregate of the rows and the one that merges a list of them.
     """
-    whole = sliding_window(time_col, length, slide).alias("w")
     if df.isStreaming:
-        return df.groupBy(*keys, whole).agg(*[rows.alias(name) for name, (rows, _) in parts.items()])
-    pane = F.window(time_col, pane_length(length, slide)).alias("pane")
-    panes = df.groupBy(*keys, pane).agg(*[rows.alias(name) for name, (rows, _) in parts.items()])
-    return panes.groupBy(*keys, sliding_window("pane.start", length, slide).alias("w")).agg(
-        *[merge(name).alias(name) for name, (_, merge) in parts.items()])
+        return df.groupBy(*keys, sliding_window(time_col, length, slide).alias("w")).agg(
+            *[rows.alias(name) for name, (rows, _) in parts.items()])
+    span, step = _micros(length), _micros(slide)
+    width = math.gcd(span, step)
+    panes = df.groupBy(*keys, _whole(F.unix_micros(time_col), width).alias("pane")).agg(
+        *[rows.alias(name) for name, (rows, _) in parts.items()])
+    return _merged_panes(panes, keys, span, step, width, {name: merge for name, (_, merge) in parts.items()})
+
+
+def _merged_panes(panes: DataFrame, keys: list[str], span: int, step: int, width: int,
+                  merges: dict[str, Callable]) -> DataFrame:
+    """Panes combined into windows of ``span`` every ``step`` microseconds.
+
+    Panes are read in order of time, a day at a time, and each window is made once, at its
+    first pane.  So no task has to hold the windows, which outnumber the panes.  A pane that
+    windows of the day before reach into is in both days.
+    """
+    day = -(-max(span, _DAY) // step) * step
+    pane, start = F.col("pane"), F.col("start")
+    in_order = Window.partitionBy(*keys, "day").orderBy("pane")
+    days = F.array_distinct(F.array(_whole(pane, day), _whole(pane - (span - width), day)))
+    first = F.greatest(F.lag("pane").over(in_order) + 1, pane - (span - 1), F.col("day"))
+    last = _whole(F.least(pane, F.col("day") + (day - 1)), step)
+    ahead = panes.withColumn("day", F.explode(days)).select(
+        *keys, (first + F.pmod(-first, F.lit(step))).alias("first"), last.alias("last"),
+        F.collect_list(F.struct("pane", *merges)).over(in_order.rangeBetween(0, span - width)).alias("panes"))
+    windows = ahead.where("first <= last").withColumn("start", F.explode(F.sequence("first", "last", F.lit(step))))
+    inside = windows.withColumn("panes", F.filter("panes", lambda p: p["pane"] < start + span))
+    return inside.select(
+        *keys, F.struct(F.timestamp_micros(start).alias("start"), F.timestamp_micros(start + span).alias("end")).alias("w"),
+        *[merge(F.array_compact(F.col(f"panes.{name}"))).alias(name) for name, merge in merges.items()])
 
 
 def timed(df: DataFrame, time_col: str) -> DataFrame:
@@ -73,9 +114,9 @@ def station_window_stats(df: DataFrame, time_col: str = "start_date", length: st
     d = F.col("duration")
     compared = d.cast("string") if lexicographic else d
     out = per_window(rows, ["start_station"], time_col, length, slide, {
-        "total": (F.sum(d), F.sum), "durations": (F.count(d), F.sum),
-        "min_duration": (F.min(compared), F.min), "max_duration": (F.max(compared), F.max),
-        "start_station_count": (F.count(F.lit(1)), F.sum)})
+        "total": (F.sum(d), _total), "durations": (F.count(d), _total),
+        "min_duration": (F.min(compared), F.array_min), "max_duration": (F.max(compared), F.array_max),
+        "start_station_count": (F.count(F.lit(1)), _total)})
     return out.select("start_station", F.col("w.start").alias("start_date"), F.col("w.end").alias("end_date"),
                       F.try_divide("total", "durations").alias("avg_duration"),
                       F.col("avg_duration").alias("mean_duration"),
@@ -86,7 +127,7 @@ def station_window_counts(df: DataFrame, time_col: str = "start_date", length: s
                           slide: str = "20 seconds") -> DataFrame:
     """Rows per start station and window; a null station is a group and counts."""
     out = per_window(timed(df, time_col), ["start_station"], time_col, length, slide,
-                     {"popularity_count": (F.count(F.lit(1)), F.sum)})
+                     {"popularity_count": (F.count(F.lit(1)), _total)})
     return out.select("start_station", F.col("w.start").alias("start_date"), F.col("w.end").alias("end_date"),
                       "popularity_count")
 
@@ -111,8 +152,8 @@ def watchlist_window_stats(df: DataFrame, time_col: str = "start_date", length:
     d = F.col("duration").cast("double")
     # Per name first: choosing the latest name sorts its input.
     names = per_window(rows, ["start_station_number", "start_station"], time_col, length, slide, {
-        "time": (F.max(time_col), F.max), "low": (F.min(d), F.min), "high": (F.max(d), F.max),
-        "total": (F.sum(d), F.sum), "rows": (F.count(F.lit(1)), F.sum)})
+        "time": (F.max(time_col), F.array_max), "low": (F.min(d), F.array_min), "high": (F.max(d), F.array_max),
+        "total": (F.sum(d), _total), "rows": (F.count(F.lit(1)), _total)})
     out = names.groupBy("start_station_number", "w").agg(
         A.latest_name("start_station", "time").alias("start_station"),
         (F.sum("total") / F.sum("rows")).alias("avg_duration"), F.min("low").alias("min_duration"),
