@@ -34,15 +34,13 @@ def relocations(trips: DataFrame) -> DataFrame:
     ordered = rows.select(
         "bike_number", "day", F.col("end_station_number").alias("from_station_number"),
         F.row_number().over(in_order).alias("place"), F.lead(F.lit(True)).over(in_order).alias("followed"),
-        F.lead("start_station_number").over(in_order).alias("next_start"),
+        F.lead("start_station_number").over(in_order).alias("to_station_number"),
         F.col("start_station_number").alias("start"))
-    firsts = ordered.where("place = 1").select("bike_number", "day", "start")
-    next_day = firsts.select("bike_number", "day", F.lead("start").over(
-        Window.partitionBy("bike_number").orderBy("day")).alias("next_day_start"))
-    within = ordered.where("followed").select("bike_number", "from_station_number", "next_start")
-    across = ordered.where("followed IS NULL").join(next_day, ["bike_number", "day"]).select(
-        "bike_number", "from_station_number", "next_day_start")
-    moves = within.union(across).withColumnRenamed("next_start", "to_station_number").where(
+    # After a day's last trip comes the first one of the bike's next day.  Both parts read the
+    # same columns under the same conditions, so Spark shuffles the trips once for both.
+    ends = ordered.where("place = 1 OR followed IS NULL").withColumn("to_station_number", F.lead("start").over(
+        Window.partitionBy("bike_number").orderBy("day", "place")))
+    moves = ordered.where("followed").union(ends.where("followed IS NULL").select(ordered.columns)).where(
         "from_station_number <> to_station_number")
     # Once per bike first, so counting distinct bikes needs no second copy of the moves.
     return (moves.groupBy("from_station_number", "to_station_number", "bike_number")

@@ -1,11 +1,15 @@
-"""Jobs whose work must not outgrow the trips: windows are made from panes in order."""
+"""Jobs whose work must not outgrow the trips: windows are made from panes in order, and
+moves between docks are found without a second shuffle of all trips."""
 
 import collections
+import datetime as dt
 import random
 
 import pytest
 
 from ridewise.operators import windows as W
+from ridewise.plans import fleet
+from ridewise.schema import TRIP_SCHEMA
 
 
 def _plan(df) -> str:
@@ -38,3 +42,15 @@ def test_windows_of_panes(spark, length, slide):
         k: (pytest.approx(sum(d) / len(d)), min(d), max(d)) if d else (None, None, None) for k, d in known.items()}
     # Windows, of which there are more than panes, are never held in a hash table.
     assert _plan(counts).count("HashAggregate") == 2
+
+
+def test_moves_need_no_join(spark):
+    def trip(day, hour, start, end, bike="w1"):
+        at = dt.datetime(2016, 1, day, hour)
+        return 600, at, at + dt.timedelta(seconds=600), start, "Made Up", end, "Other", bike, "Member"
+
+    trips = [trip(1, 8, 1, 2), trip(1, 8, 1, 2), trip(1, 9, 3, 4), trip(2, 9, 5, 6, "W1"), trip(5, 9, 6, 1),
+             trip(6, 7, 2, None), trip(6, 8, 9, 9), trip(7, 8, 9, 9), trip(1, 8, 2, 2, "w2"), trip(9, 8, 3, 3, "w2")]
+    moves = fleet.relocations(spark.createDataFrame(trips, TRIP_SCHEMA))
+    assert sorted(map(tuple, moves.collect())) == [(1, 2, 1, 1), (2, 3, 2, 2), (4, 5, 1, 1)]
+    assert "Join" not in _plan(moves)
