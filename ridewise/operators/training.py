@@ -28,8 +28,8 @@ FOREST = {"numTrees": 10, "maxDepth": 5, "maxBins": 10_000}
 TREE = {"maxDepth": 5, "maxBins": 5_000}
 LINEAR = {"maxIter": 5}
 
-# Most training rows for one task, about 150 MB as a forest keeps them.
-TASK_ROWS = 1_000_000
+# Most training rows for one task, about 90 MB as a forest keeps them.
+TASK_ROWS = 500_000
 
 
 def with_side(rows: DataFrame, share: float = TRAIN_SHARE, seed: int = SPLIT_SEED) -> DataFrame:

@@ -110,6 +110,13 @@ def test_no_task_holds_most_training_rows(spark):
     assert TR.spread(rows) is rows
 
 
+def test_training_tasks_stay_below_a_hundred_megabytes(spark):
+    # A forest keeps up to 180 bytes a row.
+    rows = TR.spread(spark.range(900_000, numPartitions=1))
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 900_000 and max(sizes) * 180 < 100_000_000
+
+
 @pytest.mark.parametrize("job", ["train_duration_model", "train_linear_duration_model",
                                  "train_tree_duration_model"])
 def test_training_deals_out_large_tasks(spark, data_dir, tmp_path, monkeypatch, job):
